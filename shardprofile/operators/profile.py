@@ -145,3 +145,47 @@ def record_count(df: DataFrame, group_by: Sequence[str] | str | None = None) ->
     keys = _names(group_by)
     agg = F.count(F.lit(1)).alias("record_count")
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
+
+
+def empty_string_summary() -> str:
+    return "".join(
+        p + v for p, v in zip(render.STRING_SUMMARY_PARTS, ("", "0", "0"))
+    )
+
+
+def empty_numeric_summary() -> str:
+    return "".join(
+        p + v for p, v in zip(render.NUMERIC_SUMMARY_PARTS, ("0.00", "0.00", "null", "null", "0"))
+    )
+
+
+def with_empty_groups(
+    groups: DataFrame,
+    result: DataFrame,
+    keys: Sequence[str],
+    strings: Sequence[str] = (),
+    numerics: Sequence[str] = (),
+    summaries: bool = False,
+) -> DataFrame:
+    """Give every group of ``groups`` a row, groups without rows the empty profile.
+
+    ``groups`` has one row per wanted group; ``result`` the profiles of the
+    groups that have rows.  Both are one row per group, so the join is small.
+    """
+    joined = groups.select(*keys).join(result, list(keys), "left")
+    out: list[Column] = [F.col(k) for k in keys]
+    if summaries:
+        out += [F.coalesce(F.col(f"{s}_agg"), F.lit(empty_string_summary())).alias(f"{s}_agg") for s in strings]
+        out += [F.coalesce(F.col(f"{n}_agg"), F.lit(empty_numeric_summary())).alias(f"{n}_agg") for n in numerics]
+        return joined.select(*out)
+    for s in strings:
+        out += [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in string_figure_names(s)]
+    for n in numerics:
+        out += [
+            F.coalesce(F.col(f"{n}_sum"), F.lit(0.0)).alias(f"{n}_sum"),
+            F.coalesce(F.col(f"{n}_avg"), F.lit(0.0)).alias(f"{n}_avg"),
+            F.col(f"{n}_min"),
+            F.col(f"{n}_max"),
+            F.coalesce(F.col(f"{n}_count"), F.lit(0)).cast("bigint").alias(f"{n}_count"),
+        ]
+    return joined.select(*out)
