@@ -224,7 +224,8 @@ _HPOS = (
     "d.f[nullif(list_position(h.h, 'salary'), 0)] AS salary FROM data d LEFT JOIN hpos h USING (file_id))"
 )
 _FILES = "files AS (SELECT file_id, dataset_id FROM source_files WHERE file_id IN (SELECT file_id FROM csv_lines))"
-_WITH = f"WITH {_LINES}, {_DATA}, {_SCAN}, {_HEADERS}, {_HPOS}, {_FILES} "
+SCAN_WITH = f"WITH {_LINES}, {_DATA}, {_SCAN}, {_HEADERS}, {_HPOS}, {_FILES} "
+_WITH = SCAN_WITH
 
 
 def _typed(source: str) -> str:
@@ -297,3 +298,57 @@ PEOPLE_DATASET_PROFILE_SQL = (
     + _typed("(SELECT file_id, name, age, salary FROM person_records UNION ALL SELECT file_id, name, age, salary FROM scan)")
     + ") JOIN (SELECT file_id, dataset_id FROM source_files) USING (file_id) GROUP BY dataset_id"
 )
+
+
+def folder_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a CSV landing folder laid out as dataset_id=D/file_id=F/*.csv."""
+    from shardprofile.sources.csv_files import read_csv_folder, with_read_order
+
+    return with_read_order(read_csv_folder(spark, root))
+
+
+def folder_summaries(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+    """Per dataset folder under ``root``: name_agg, age_agg, salary_agg in one pass.
+
+    ``groups`` lists the dataset_ids to report; one whose files hold no data
+    rows gets the empty summaries.
+    """
+    rows = folder_rows(spark, root)
+    order = ["file_id", "__block", "__seq"]
+    result = profile_summaries(rows, STRINGS, NUMERICS, order_by=order, group_by="dataset_id")
+    return with_empty_groups(groups, result, ["dataset_id"], STRINGS, NUMERICS, summaries=True)
+
+
+def folder_report(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+    """Per dataset folder: the three-line report merged from per-file partials."""
+    rows = folder_rows(spark, root)
+    files = rows.select("file_id", "dataset_id").distinct()
+    shards = partial_profiles(rows, "file_id", STRINGS, NUMERICS)
+    figures = merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
+    pieces = ordered_concat(rows, "name", ["__block", "__seq"], group_by=["file_id", "dataset_id"], out="piece")
+    text = ordered_concat(pieces, "piece", ["file_id"], group_by=["dataset_id"], out="name__text")
+    summaries = figures.join(text, "dataset_id", "left").select(
+        "dataset_id", summary_of("name", "string"), summary_of("age", "numeric"), summary_of("salary", "numeric")
+    )
+    filled = with_empty_groups(groups, summaries, ["dataset_id"], STRINGS, NUMERICS, summaries=True)
+    return filled.select("dataset_id", people_report_column().alias("report"))
+
+
+def folder_typed_profiles(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+    """Per dataset folder: typed figures of name, age and salary."""
+    figures = profile(folder_rows(spark, root), STRINGS, NUMERICS, group_by="dataset_id")
+    return with_empty_groups(groups, figures, ["dataset_id"], STRINGS, NUMERICS)
+
+
+def folder_record_counts(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+    """Per dataset folder: rows read, rows full of nulls included."""
+    counts = folder_rows(spark, root).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("record_count"))
+    joined = groups.select("dataset_id").join(counts, "dataset_id", "left")
+    return joined.select("dataset_id", F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"))
+
+
+def folder_scan_by_first_header(spark: SparkSession, root: str) -> DataFrame:
+    """A plain header-based read of the folder: column names from one file's header."""
+    from shardprofile.sources.csv_files import read_csv_folder
+
+    return read_csv_folder(spark, root, columns=None)

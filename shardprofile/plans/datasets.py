@@ -54,9 +54,11 @@ def datasets_in_scope(spark: SparkSession, folder: str) -> DataFrame:
     return datasets(spark, folder).join(busy, "dataset_id", "left_anti")
 
 
-def unique_cells(spark: SparkSession, folder: str) -> DataFrame:
+def unique_cells(spark: SparkSession, folder: str, cells: DataFrame | None = None) -> DataFrame:
     """Cells once each, with their file's dataset and a lower-cased name key."""
-    cells = field_cells(spark, folder).dropDuplicates(["file_id", "line_no", "column_name"])
+    if cells is None:
+        cells = field_cells(spark, folder)
+    cells = cells.dropDuplicates(["file_id", "line_no", "column_name"])
     files = source_files(spark, folder).select("file_id", "dataset_id")
     return cells.join(files, "file_id").withColumn("key", F.lower("column_name"))
 
@@ -124,16 +126,21 @@ def column_profiles(cells: DataFrame, listed: DataFrame, targets: DataFrame, gro
     return finish_columns(frame, [*groups, *COLUMN_KEYS])
 
 
-def _scoped(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _scoped(spark: SparkSession, folder: str, cells: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(listed columns of datasets in scope, unique cells of those datasets)."""
     listed = listed_columns(datasets_in_scope(spark, folder))
-    cells = unique_cells(spark, folder).join(listed.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    cells = unique_cells(spark, folder, cells).join(listed.select("dataset_id").distinct(), "dataset_id", "left_semi")
     return listed, cells
 
 
 def dataset_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of every listed column of every dataset in scope, also with no rows."""
-    listed, cells = _scoped(spark, folder)
+    return dataset_column_profiles_of(spark, folder, None)
+
+
+def dataset_column_profiles_of(spark: SparkSession, folder: str, cells: DataFrame | None) -> DataFrame:
+    """dataset_column_profiles over the given cells (the folder's by default)."""
+    listed, cells = _scoped(spark, folder, cells)
     targets = listed.select("dataset_id", *COLUMN_KEYS)
     return column_profiles(cells, listed, targets, ["dataset_id"]).select(*OUTPUT)
 

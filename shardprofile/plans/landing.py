@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.operators.partials import finish_partials, partial_profiles
-from shardprofile.plans.people import NUMERICS, STRINGS, people_figures
+from shardprofile.plans import reference_sql as sql
+from shardprofile.plans.people import NUMERICS, PEOPLE_PROFILE_BY_FILE_SQL, STRINGS, people_figures
 from shardprofile.sources.tables import csv_lines, field_cells, person_records, source_files
 
 # Landing batches are six-hour periods counted from 2025-01-01 00:00 UTC,
@@ -119,3 +120,36 @@ def profile_upsert_by_path(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*order)
 
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LATE_FILES_SQL = (
+    "SELECT file_id, batch_id, due_batch, (batch_id - due_batch)::BIGINT AS delay FROM ("
+    f"SELECT file_id, batch_id, (1 + floor((epoch_us(landed_at) - {BATCH_EPOCH_MICROS}) / {BATCH_MICROS}))::BIGINT "
+    "AS due_batch FROM source_files) WHERE batch_id > due_batch"
+)
+ORPHAN_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT file_id, '{t}' AS source, count(*)::BIGINT AS n_rows FROM {t} "
+    "WHERE file_id NOT IN (SELECT file_id FROM source_files) GROUP BY file_id"
+    for t in ("person_records", "csv_lines", "field_cells")
+)
+_GROUPS = (
+    "contents AS (SELECT file_id, list_sort(list(DISTINCT {'l': line_no, 'n': name, 'a': age, 's': salary})) AS content "
+    "FROM person_records GROUP BY file_id), "
+    "groups AS (SELECT content, min(file_id) AS group_file_id, count(*) AS n_files FROM contents "
+    "GROUP BY content HAVING count(*) > 1), "
+    "members AS (SELECT c.file_id, g.group_file_id, g.n_files::BIGINT AS n_files FROM contents c "
+    "JOIN groups g ON c.content IS NOT DISTINCT FROM g.content)"
+)
+IDENTICAL_FILE_GROUPS_SQL = f"WITH {_GROUPS} SELECT * FROM members"
+DISTINCT_CONTENT_PROFILE_SQL = (
+    f"WITH {_GROUPS}, kept AS (SELECT * FROM person_records WHERE file_id NOT IN "
+    "(SELECT file_id FROM members WHERE file_id <> group_file_id) "
+    "QUALIFY row_number() OVER (PARTITION BY record_id) = 1) "
+    f"SELECT {sql.people_figures()} FROM (SELECT *, {sql.typed_inputs(list(NUMERICS))} FROM kept)"
+)
+PROFILE_UPSERT_BY_PATH_SQL = (
+    "WITH cur AS (SELECT path, file_id FROM source_files WHERE file_id IN (SELECT file_id FROM person_records) "
+    "QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1) "
+    f"SELECT cur.path, p.* FROM cur JOIN ({PEOPLE_PROFILE_BY_FILE_SQL}) p USING (file_id)"
+)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +34,35 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Highest committed version of a versioned table, None if it has none."""
+    try:
+        rows = spark.read.parquet(f"{table}/_commits").agg({"version": "max"}).collect()
+    except AnalysisException:
+        return None
+    return rows[0][0]
+
+
+def read_version(spark: SparkSession, table: str, version: int):
+    return spark.read.parquet(f"{table}/v={version}")
+
+
+def commit_version(spark: SparkSession, table: str, df) -> int:
+    """Write ``df`` as the next version of ``table`` and record the commit.
+
+    A version folder becomes visible only once its commit row is written,
+    so a run stopped half-way leaves the previous version current.
+    """
+    current = latest_version(spark, table)
+    version = 0 if current is None else current + 1
+    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{table}/_commits")
+    return version
+
+
+def read_current(spark: SparkSession, table: str):
+    """The current version of a versioned table, None if it has none."""
+    version = latest_version(spark, table)
+    return None if version is None else read_version(spark, table, version)
