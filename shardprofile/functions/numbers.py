@@ -9,8 +9,9 @@ more (``12d``, ``0x1p3``), so the pattern is checked before the cast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Plain decimal notation: sign, digits, optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -23,9 +24,49 @@ EXACT_SCALE = 9
 EXACT_TYPE = f"decimal(38,{EXACT_SCALE})"
 
 
+# White space trimmed from number texts and header names: space, tab, line
+# feed, carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+# Kinds of number text, as computed once per value by ``number_kind``.
+NOT_A_NUMBER, SPECIAL, DECIMAL = 0, 1, 2
+
+
 def trimmed(text: Column) -> Column:
     """The text without leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
+def number_kind(t: Column) -> Column:
+    """DECIMAL, SPECIAL or NOT_A_NUMBER for an already trimmed text."""
+    return (
+        F.when(t.rlike(DECIMAL_TEXT), F.lit(DECIMAL))
+        .when(t.rlike(SPECIAL_TEXT), F.lit(SPECIAL))
+        .otherwise(F.lit(NOT_A_NUMBER))
+    )
+
+
+def with_number_parts(df: DataFrame, names) -> DataFrame:
+    """Add ``__t_<c>`` (trimmed text) and ``__k_<c>`` (its kind) for text columns.
+
+    Computing them once in a projection keeps the aggregates that read a
+    column's number, exact decimal and finiteness from trimming and matching
+    the same text several times per row.
+    """
+    text = [n for n in names if isinstance(df.schema[n].dataType, T.StringType) and f"__k_{n}" not in df.columns]
+    if not text:
+        return df
+    df = df.select("*", *[trimmed(F.col(n)).alias(f"__t_{n}") for n in text])
+    return df.select("*", *[number_kind(F.col(f"__t_{n}")).alias(f"__k_{n}") for n in text])
+
+
+def parts_inputs(t: Column, kind: Column) -> tuple[Column, Column, Column]:
+    """(double value, exact decimal, is-finite flag) from trimmed text and kind."""
+    return (
+        F.when(kind != NOT_A_NUMBER, t.try_cast("double")),
+        F.when(kind == DECIMAL, t.try_cast(EXACT_TYPE)),
+        kind == DECIMAL,
+    )
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -42,7 +83,7 @@ def is_number_text(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The nearest double of a number text, null where the text is no number."""
     t = trimmed(text)
-    return F.when(t.rlike(DECIMAL_TEXT) | t.rlike(SPECIAL_TEXT), t.try_cast("double"))
+    return F.when(number_kind(t) != NOT_A_NUMBER, t.try_cast("double"))
 
 
 def exact_decimal(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardprofile.functions import render
+from shardprofile.functions.numbers import with_number_parts
 from shardprofile.operators.aggregates import (
     finish_numeric,
     numeric_figure_names,
@@ -58,6 +59,7 @@ def profile(
     for an empty input.
     """
     keys = _names(group_by)
+    df = with_number_parts(df, numerics)
     aggs: list[Column] = []
     for s in strings:
         aggs += string_counts(F.col(s), s)
@@ -103,6 +105,7 @@ def profile_summaries(
     concatenated text of a column is a single cell and must fit one task.
     """
     keys = _names(group_by)
+    df = with_number_parts(df, numerics)
     aggs: list[Column] = []
     order_cols = [F.col(c) for c in (order_by or [])]
     for s in strings:

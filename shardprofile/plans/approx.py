@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardprofile.functions.numbers import with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, numeric_state
 from shardprofile.operators.distinct import approx_unique, merge_sketches, null_flag, sketch, sketch_estimate
 from shardprofile.sources.tables import person_records, source_files
@@ -49,7 +50,7 @@ def approx_people_profile(spark: SparkSession, folder: str) -> DataFrame:
     Without an exact distinct count the aggregation needs no shuffle by
     name: every task folds its rows into one sketch and one numeric state.
     """
-    df = person_records(spark, folder)
+    df = with_number_parts(person_records(spark, folder), NUMERICS)
     aggs = [approx_unique(F.col("name")).alias("name_unique_count"), F.count(F.lit(1)).alias("name_total_count")]
     for n in NUMERICS:
         aggs += numeric_state(df, n)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.functions import render
-from shardprofile.functions.numbers import exact_decimal, is_bad_number_text, is_decimal_text, parse_number
-from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, numeric_state_from_values
+from shardprofile.functions.numbers import is_bad_number_text, with_number_parts
+from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, numeric_state
 from shardprofile.operators.distinct import sketch, sketch_estimate
 from shardprofile.operators.profile import ordered_join
 from shardprofile.plans import reference_sql as sql
@@ -69,12 +69,9 @@ def matched_cells(cells: DataFrame, listed: DataFrame) -> DataFrame:
     return cells.join(lst, ["dataset_id", "key"]).drop("column_name").withColumnRenamed("listed_name", "column_name")
 
 
-def column_state(value: Column) -> list[Column]:
+def column_state(cells: DataFrame) -> list[Column]:
     """Aggregates of a listed column's cells: non-null counts and numeric state."""
-    return [
-        F.count(value).alias("nn_count"),
-        *numeric_state_from_values("x", parse_number(value), exact_decimal(value), is_decimal_text(value)),
-    ]
+    return [F.count("raw_value").alias("nn_count"), *numeric_state(cells, "raw_value", "x")]
 
 
 def finish_columns(frame: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,7 +104,8 @@ def column_partials(cells: DataFrame, listed: DataFrame, groups: list[str]) -> t
     the row count per group.
     """
     matched = matched_cells(cells, listed)
-    states = matched.groupBy(*groups, *COLUMN_KEYS).agg(*column_state(F.col("raw_value")))
+    parsed = with_number_parts(matched, ["raw_value"])
+    states = parsed.groupBy(*groups, *COLUMN_KEYS).agg(*column_state(parsed))
     values = matched.where(F.col("raw_value").isNotNull()).select(*groups, *COLUMN_KEYS, "raw_value").distinct()
     row_keys = list(dict.fromkeys([*groups, "file_id", "line_no"]))
     rows = cells.select(*row_keys).distinct().groupBy(*groups).agg(F.count(F.lit(1)).alias("total_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shardprofile.functions import render
 from shardprofile.plans import reference_sql as sql
-from shardprofile.functions.numbers import is_bad_number_text, is_number_text, parse_number
+from shardprofile.functions.numbers import is_bad_number_text, is_number_text, parse_number, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, numeric_state, state_columns, string_counts
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
 from shardprofile.operators.partials import merge_profiles, partial_profiles, regroup
@@ -219,7 +219,7 @@ def partition_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
     distinct names (an array bounded by the partition's size), which are
     exactly what a merge of partitions needs.
     """
-    df = person_records(spark, folder).withColumn("partition_id", F.spark_partition_id())
+    df = with_number_parts(person_records(spark, folder).withColumn("partition_id", F.spark_partition_id()), NUMERICS)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for n in NUMERICS:
         aggs += numeric_state(df, n)
