@@ -13,7 +13,7 @@ from shardprofile.plans.csv_jobs import SCAN_WITH as CSV_WITH
 from shardprofile.plans.csv_jobs import typed_people_rows
 from shardprofile.plans.people import NUMERICS, STRINGS
 from shardprofile.sources import csv_text
-from shardprofile.sources.storage import commit_version, fresh_path, read_current
+from shardprofile.sources.storage import commit_version, fresh_path, read_current, read_version
 from shardprofile.sources.tables import csv_lines, person_records, source_files
 
 PROFILE_COLUMNS = [
@@ -91,7 +91,8 @@ def restartable_profile(
     the step's last batch; a restarted run reads the commits and resumes
     after the last finished batch, so no file counts twice and none is
     skipped.  Partials of steps that never committed are ignored.  The final
-    profile is merged from the committed partials and written as a table.
+    profile is merged from the committed partials and written as a new
+    version of the profile table, so results of earlier runs stay readable.
     ``stop_after_steps`` stops the run after that many new steps.
     """
     commits = f"{state_dir}/commits"
@@ -133,8 +134,8 @@ def _final_profile(spark: SparkSession, state_dir: str, write: bool, records: Da
         values = spark.read.parquet(f"{state_dir}/values").join(committed, "step", "left_semi")
         profile = merge_profiles(PartialProfiles(states, values, ["step"], list(STRINGS), list(NUMERICS)))
     if write:
-        profile.write.mode("overwrite").parquet(f"{state_dir}/profile")
-        return spark.read.parquet(f"{state_dir}/profile").select(*PROFILE_COLUMNS)
+        version = commit_version(spark, f"{state_dir}/profile", profile.select(*PROFILE_COLUMNS))
+        return read_version(spark, f"{state_dir}/profile", version)
     return profile.select(*PROFILE_COLUMNS)
 
 
