@@ -265,6 +265,7 @@ def _filled_typed(keys_sql: str, key: str, figures_sql: str) -> str:
 
 CSV_SCAN_SQL = _WITH + "SELECT * FROM scan"
 CSV_HEADER_CHECK_SQL = _WITH + "SELECT * FROM checks"
+CSV_REFUSED_FILES_SQL = _WITH + "SELECT file_id, header FROM checks WHERE NOT passes"
 CSV_SCAN_CHECKED_HEADERS_SQL = _WITH + "SELECT * FROM scan WHERE file_id IN (SELECT file_id FROM checks WHERE passes)"
 CSV_IRREGULAR_LINES_SQL = (
     _WITH + "SELECT file_id, line_no, len(raw)::BIGINT AS n_fields, text AS line FROM data WHERE len(raw) <> 3"

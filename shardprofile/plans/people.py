@@ -15,7 +15,7 @@ from shardprofile.plans import reference_sql as sql
 from shardprofile.functions.numbers import is_bad_number_text, is_number_text, parse_number, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, numeric_state, state_columns, string_counts
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
-from shardprofile.operators.partials import merge_profiles, partial_profiles, regroup
+from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
 from shardprofile.operators.profile import profile, profile_summaries, record_count
 from shardprofile.sources.tables import person_records, source_files
 
@@ -261,6 +261,7 @@ PEOPLE_PROFILE_EXACT_SQL = (
 DEDUP_PEOPLE_PROFILE_SQL = f"SELECT {sql.people_figures()} FROM ({_TYPED_DEDUP})"
 PEOPLE_PROFILE_BY_FILE_SQL = f"SELECT file_id, {sql.people_figures()} FROM ({_TYPED}) GROUP BY file_id"
 MERGE_FILE_PROFILES_SQL = PEOPLE_PROFILE_SQL
+MERGE_PARTITION_PROFILES_SQL = PEOPLE_PROFILE_SQL
 PEOPLE_PROFILE_BY_BATCH_SQL = _BY_FILE_ATTR.format(key="batch_id", attr="f.batch_id")
 DAILY_LANDING_PROFILE_SQL = _BY_FILE_ATTR.format(key="land_date", attr="(f.landed_at AT TIME ZONE 'UTC')::DATE")
 FOLDER_PROFILES_SQL = _BY_FILE_ATTR.format(key="folder", attr="regexp_extract(f.path, '^(.*)/[^/]*$', 1)")
@@ -299,3 +300,19 @@ PEOPLE_TEXT_COLUMN_PROFILES_SQL = " UNION ALL ".join(
     "FROM person_records"
     for c in (*STRINGS, *NUMERICS)
 )
+
+
+def merge_partition_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of all person records merged from per-partition partials.
+
+    Numeric states add and combine; the partitions' distinct names are
+    exploded back into rows and counted distinct across partitions, so no
+    task ever holds the union of all names in one array.
+    """
+    partials = partition_partial_profiles(spark, folder)
+    states = partials.select("partition_id", F.col("name_total_count").alias("rows"),
+                             *[c for n in NUMERICS for c in state_columns(n)])
+    names = partials.select("partition_id", F.explode("name_values").alias("value"))
+    nulls = partials.where("name_has_null").select("partition_id", F.lit(None).cast("string").alias("value"))
+    values = names.unionByName(nulls).select("partition_id", F.lit("name").alias("column"), "value")
+    return merge_profiles(PartialProfiles(states, values, ["partition_id"], list(STRINGS), list(NUMERICS)))
