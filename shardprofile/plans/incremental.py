@@ -77,6 +77,38 @@ def incremental_people_profile(spark: SparkSession, folder: str) -> DataFrame:
     return running_profiles(batch_partials(spark, folder), "batch_id")
 
 
+def _max_committed(spark: SparkSession, path: str, column: str):
+    try:
+        return spark.read.parquet(path).agg(F.max(column)).collect()[0][0]
+    except AnalysisException:
+        return None
+
+
+def stage_by_batch(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
+    """Person rows tagged with their file's batch, staged once, partitioned by batch.
+
+    Batches beyond the last staged one are staged in one pass (rows whose
+    file is not in the manifest drop out) and committed; a pass stopped
+    half-way is redone, replacing only its own batch partitions.  Each step
+    of a run then reads only its batches' partitions instead of the whole
+    person table.
+    """
+    staged, commits = f"{state_dir}/staged", f"{state_dir}/staged_commits"
+    upto = _max_committed(spark, commits, "upto_batch")
+    files = source_files(spark, folder).select("file_id", "batch_id")
+    if upto is not None:
+        files = files.where(F.col("batch_id") > F.lit(upto))
+    newest = files.agg(F.max("batch_id")).collect()[0][0]
+    if newest is not None:
+        rows = person_records(spark, folder).join(files, "file_id")
+        (
+            rows.hint("rebalance", "batch_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staged)
+        )
+        spark.createDataFrame([(newest,)], "upto_batch bigint").write.mode("append").parquet(commits)
+    return spark.read.parquet(staged)
+
+
 def restartable_profile(
     spark: SparkSession,
     folder: str,
@@ -90,29 +122,26 @@ def restartable_profile(
     time.  Each step writes its partial profile, then commits a row naming
     the step's last batch; a restarted run reads the commits and resumes
     after the last finished batch, so no file counts twice and none is
-    skipped.  Partials of steps that never committed are ignored.  The final
-    profile is merged from the committed partials and written as a new
-    version of the profile table, so results of earlier runs stay readable.
-    ``stop_after_steps`` stops the run after that many new steps.
+    skipped.  Partials of steps that never committed are ignored.  Rows are
+    staged by batch first (``stage_by_batch``), so a step reads only its own
+    batches.  The final profile is merged from the committed partials and
+    written as a new version of the profile table, so results of earlier
+    runs stay readable.  ``stop_after_steps`` stops the run after that many
+    new steps.
     """
     commits = f"{state_dir}/commits"
-    try:
-        last = spark.read.parquet(commits).agg(F.max("last_batch")).collect()[0][0]
-    except AnalysisException:
-        last = None
-    files = source_files(spark, folder).select("file_id", "batch_id")
-    pending = files.select("batch_id").distinct()
+    last = _max_committed(spark, commits, "last_batch")
+    records = stage_by_batch(spark, folder, state_dir)
+    pending = records.select("batch_id").distinct()
     if last is not None:
         pending = pending.where(F.col("batch_id") > F.lit(last))
     batch_ids = [r[0] for r in pending.orderBy("batch_id").collect()]
     steps = [batch_ids[i:i + batches_per_step] for i in range(0, len(batch_ids), batches_per_step)]
-    records = person_records(spark, folder)
     for n, step in enumerate(steps):
         if stop_after_steps is not None and n >= stop_after_steps:
             return _final_profile(spark, state_dir, False, records)
         first, final = step[0], step[-1]
-        chosen = files.where(F.col("batch_id").between(first, final)).select("file_id")
-        rows = records.join(chosen, "file_id", "left_semi")
+        rows = records.where(F.col("batch_id").between(first, final))
         parts = partial_profiles(rows.withColumn("step", F.lit(first).cast("bigint")), "step", STRINGS, NUMERICS)
         parts.states.drop("step").write.mode("overwrite").parquet(f"{state_dir}/states/step={first}")
         parts.values.drop("step").write.mode("overwrite").parquet(f"{state_dir}/values/step={first}")
@@ -149,12 +178,14 @@ def load_people_table(spark: SparkSession, folder: str, table: str | None = None
 
     Only the partitions of the datasets read are replaced (dynamic partition
     overwrite), so loading the same input again leaves the same table and
-    other datasets' partitions are untouched.
+    other datasets' partitions are untouched.  Rows are rebalanced by dataset
+    before writing; adaptive execution splits a dataset too large for one
+    writer, so a dominant dataset does not land on one task.
     """
     table = table or fresh_path(spark, "people-table")
     rows = typed_people_rows(spark, folder)
     (
-        rows.repartition("dataset_id").write.mode("overwrite")
+        rows.hint("rebalance", "dataset_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dataset_id")
         .parquet(table)

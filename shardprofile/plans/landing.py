@@ -70,7 +70,10 @@ def file_content_groups(records: DataFrame) -> DataFrame:
     reps = fp.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("size"))
     candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep", "n")
     member_rows = content.join(candidates, "file_id").select("file_id", "rep", "n", *cols)
-    rep_rows = content.select(F.col("file_id").alias("rep"), *[F.col(c).alias(f"r_{c}") for c in cols])
+    rep_ids = candidates.select(F.col("rep").alias("file_id")).distinct()
+    rep_rows = content.join(rep_ids, "file_id", "left_semi").select(
+        F.col("file_id").alias("rep"), *[F.col(c).alias(f"r_{c}") for c in cols]
+    )
     cond = [member_rows["rep"] == rep_rows["rep"]] + [member_rows[c].eqNullSafe(rep_rows[f"r_{c}"]) for c in cols]
     matched = member_rows.join(rep_rows, cond, "left").groupBy(member_rows["file_id"], member_rows["rep"], "n").agg(
         F.count(rep_rows["rep"]).alias("matched")
