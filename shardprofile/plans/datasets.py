@@ -44,14 +44,21 @@ def listed_columns(catalogue: DataFrame) -> DataFrame:
 
 
 def datasets_in_scope(spark: SparkSession, folder: str) -> DataFrame:
-    """Datasets none of whose files occur in person_records or csv_lines."""
+    """Datasets none of whose files occur in person_records or csv_lines.
+
+    The catalogue has a fixed handful of rows, so the ids of the datasets in
+    scope are computed once and kept as a literal filter; the row tables are
+    scanned for that once per job, not once per use.
+    """
     used = (
         person_records(spark, folder).select("file_id")
         .unionByName(csv_lines(spark, folder).select("file_id"))
         .distinct()
     )
     busy = source_files(spark, folder).join(used, "file_id", "left_semi").select("dataset_id").distinct()
-    return datasets(spark, folder).join(busy, "dataset_id", "left_anti")
+    catalogue = datasets(spark, folder)
+    ids = [r[0] for r in catalogue.join(busy, "dataset_id", "left_anti").select("dataset_id").collect()]
+    return catalogue.where(F.col("dataset_id").isin(ids))
 
 
 def unique_cells(spark: SparkSession, folder: str, cells: DataFrame | None = None) -> DataFrame:
