@@ -23,6 +23,8 @@ mergeable string state is kept as rows of distinct values (see ``partials``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,20 +95,25 @@ def state_columns(prefix: str) -> list[str]:
 
 
 def finish_numeric(prefix: str, out: str | None = None, specials: str = "propagate") -> list[Column]:
-    """Figures of a numeric state: sum, avg, min, max, count.
+    """Figures of a numeric state stored in columns ``<prefix>__<part>``.
+
+    Returns sum, avg, min, max and count aliased ``<out>_<figure>``; see
+    ``finish_numeric_from``.
+    """
+    return finish_numeric_from(lambda k: F.col(f"{prefix}__{k}"), out or prefix, specials)
+
+
+def finish_numeric_from(s: Callable[[str], Column], out: str | None, specials: str = "propagate") -> list[Column]:
+    """Figures sum, avg, min, max, count from state parts given by ``s``.
 
     The sum is the exact decimal sum rounded to the nearest double whenever
     every finite value fit the decimal type, so it does not depend on how
     rows were split; otherwise it is the plain double sum.  With
     ``specials="propagate"`` a NaN makes sum, avg, min and max NaN and
     infinities follow double arithmetic; with ``specials="null"`` the sum and
-    average of a column holding NaN or infinity are null.
+    average of a column holding NaN or infinity are null.  Figures are
+    aliased ``<out>_<figure>``, or just ``<figure>`` when ``out`` is None.
     """
-    out = out or prefix
-
-    def s(k: str) -> Column:
-        return F.col(f"{prefix}__{k}")
-
     n = F.coalesce(s("n"), F.lit(0)).cast("bigint")
     has_nan = F.coalesce(F.isnan(s("max")), F.lit(False))
     pos_inf = F.coalesce(s("max") == _INF, F.lit(False))
@@ -131,12 +138,16 @@ def finish_numeric(prefix: str, out: str | None = None, specials: str = "propaga
         raise ValueError(f"unknown specials mode {specials!r}")
     avg = F.when(n == 0, F.lit(0.0)).otherwise(total / n)
     lo = F.when(has_nan, F.lit(float("nan"))).otherwise(s("min"))
+
+    def name(k: str) -> str:
+        return f"{out}_{k}" if out else k
+
     return [
-        total.alias(f"{out}_sum"),
-        avg.alias(f"{out}_avg"),
-        lo.alias(f"{out}_min"),
-        s("max").alias(f"{out}_max"),
-        n.alias(f"{out}_count"),
+        total.alias(name("sum")),
+        avg.alias(name("avg")),
+        lo.alias(name("min")),
+        s("max").alias(name("max")),
+        n.alias(name("count")),
     ]
 
 

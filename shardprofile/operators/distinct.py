@@ -29,8 +29,13 @@ def exact_unique(c: Column) -> Column:
 
 
 def sketch(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
-    """Aggregate: HLL sketch of the non-null values."""
-    return F.hll_sketch_agg(c, lg_k)
+    """Aggregate: HLL sketch of the non-null values.
+
+    The sketch skips empty strings, so every value enters it behind a fixed
+    one-character prefix: the mapping is one to one, and the empty text
+    counts like any other value.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_k)
 
 
 def merge_sketches(s: Column) -> Column:

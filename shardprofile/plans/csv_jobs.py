@@ -22,6 +22,7 @@ from shardprofile.operators.profile import (
 )
 from shardprofile.plans.people import NUMERICS, STRINGS, people_report_column
 from shardprofile.sources import csv_text
+from shardprofile.sources.storage import fresh_path, write_table
 from shardprofile.sources.tables import csv_lines, source_files
 
 FILE_ORDER = ("file_id", "line_no")
@@ -47,9 +48,10 @@ def csv_refused_files(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.refused_files(csv_lines(spark, folder))
 
 
-def csv_irregular_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines with other than three fields."""
-    return csv_text.irregular_lines(csv_lines(spark, folder))
+def csv_irregular_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Data lines with other than three fields, written as a quarantine table."""
+    target = out or fresh_path(spark, "irregular-lines")
+    return write_table(spark, csv_text.irregular_lines(csv_lines(spark, folder)), target)
 
 
 def csv_file_row_counts(spark: SparkSession, folder: str) -> DataFrame:

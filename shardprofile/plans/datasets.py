@@ -26,6 +26,7 @@ from shardprofile.operators.aggregates import finish_numeric, merge_numeric_stat
 from shardprofile.operators.distinct import sketch, sketch_estimate
 from shardprofile.operators.profile import ordered_join
 from shardprofile.plans import reference_sql as sql
+from shardprofile.sources.storage import fresh_path, write_table
 from shardprofile.sources.tables import csv_lines, datasets, field_cells, person_records, source_files
 
 OUTPUT = ["dataset_id", "column_name", "kind", "total_count", "unique_count", "count", "sum", "avg", "min", "max"]
@@ -304,12 +305,20 @@ def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def numeric_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_cell_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Cells of numeric listed columns whose text is present but no number.
 
     The text test runs before the cells meet the manifest, so only suspect
-    cells are joined and de-duplicated.
+    cells are joined and de-duplicated.  The rejects are written as a
+    quarantine table (under ``out``, by default a fresh folder under the
+    session's checkpoint folder) and returned.
     """
+    target = out or fresh_path(spark, "numeric-cell-rejects")
+    return write_table(spark, numeric_rejects(spark, folder), target)
+
+
+def numeric_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows numeric_cell_rejects writes."""
     cells = field_cells(spark, folder).where(is_bad_number_text(F.col("raw_value")))
     files = source_files(spark, folder).select("file_id", "dataset_id")
     numeric = listed_columns(datasets(spark, folder)).where(F.col("kind") == "numeric").select("dataset_id", "key").distinct()

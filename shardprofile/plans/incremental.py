@@ -11,6 +11,7 @@ from shardprofile.operators.partials import PartialProfiles, merge_profiles, par
 from shardprofile.plans import reference_sql as sql
 from shardprofile.plans.csv_jobs import SCAN_WITH as CSV_WITH
 from shardprofile.plans.csv_jobs import typed_people_rows
+from shardprofile.plans.landing import latest_per_path
 from shardprofile.plans.people import NUMERICS, STRINGS
 from shardprofile.sources import csv_text
 from shardprofile.sources.storage import commit_version, fresh_path, read_current, read_version
@@ -209,8 +210,7 @@ def merge_by_path(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     lacks disappear.  The result does not depend on merge order.
     """
     both = incoming if existing is None else existing.unionByName(incoming)
-    current = both.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
-    return both.join(current, ["path", "file_id"], "left_semi").dropDuplicates(["path", "line_no"])
+    return latest_per_path(both).dropDuplicates(["path", "line_no"])
 
 
 def upsert_into(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:

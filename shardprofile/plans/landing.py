@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardprofile.operators.partials import finish_partials, partial_profiles
 from shardprofile.plans import reference_sql as sql
 from shardprofile.plans.people import NUMERICS, PEOPLE_PROFILE_BY_FILE_SQL, STRINGS, people_figures
+from shardprofile.sources.storage import commit_version, fresh_path, read_current
 from shardprofile.sources.tables import csv_lines, field_cells, person_records, source_files
 
 # Landing batches are six-hour periods counted from 2025-01-01 00:00 UTC,
@@ -96,33 +97,43 @@ def distinct_content_profile(spark: SparkSession, folder: str) -> DataFrame:
     return people_figures(kept)
 
 
-def current_file_per_path(files: DataFrame) -> DataFrame:
-    """For each path, the delivery with the latest landed_at (ties: larger file_id)."""
-    return files.groupBy("path").agg(
-        F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
-    )
+def latest_per_path(rows: DataFrame) -> DataFrame:
+    """Keep, for each path, the rows of its delivery with the latest landed_at.
+
+    Ties go to the larger file_id.  Every delivery of a path carries its own
+    landed_at, so the outcome does not depend on the order deliveries are
+    merged in.
+    """
+    current = rows.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    return rows.join(current, ["path", "file_id"], "left_semi")
 
 
-def profile_upsert_rows(per_file: DataFrame, files: DataFrame) -> DataFrame:
-    """Upsert per-file profiles into a table keyed by path.
+def upsert_profiles(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Upsert per-file profile rows (with path and landed_at) into a table keyed by path.
 
-    ``per_file`` holds one profile row per file_id, ``files`` the deliveries
-    (file_id, path, landed_at).  Whatever order deliveries arrive in, each
-    path keeps only the profile of its current file.
+    The table is versioned: the merge of its current version with the
+    incoming rows is committed as the next version, so a failed run leaves
+    the previous version in place.
     """
-    delivered = per_file.join(files.select("file_id", "path", "landed_at"), "file_id")
-    current = current_file_per_path(delivered.select("path", "file_id", "landed_at"))
-    return delivered.join(current, ["path", "file_id"]).drop("landed_at")
+    existing = read_current(spark, table)
+    both = incoming if existing is None else existing.unionByName(incoming)
+    merged = latest_per_path(both).dropDuplicates(["path"])
+    commit_version(spark, table, merged)
+    return read_current(spark, table)
 
 
-def profile_upsert_by_path(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-path table of file profiles; a re-delivered path replaces its profile."""
-    per_file = finish_partials(partial_profiles(person_records(spark, folder), "file_id", STRINGS, NUMERICS))
-    table = profile_upsert_rows(per_file, source_files(spark, folder))
-    order = ["path", "file_id"] + [c for c in per_file.columns if c != "file_id"]
-    return table.select(*order)
-
+def profile_upsert_by_path(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Per-path table of file profiles; a re-delivered path replaces its profile.
 
+    Files are profiled from per-file partials, joined to the manifest (only
+    files in both count) and upserted by path.
+    """
+    per_file = finish_partials(partial_profiles(person_records(spark, folder), "file_id", STRINGS, NUMERICS))
+    files = source_files(spark, folder).select("file_id", "path", "landed_at")
+    deliveries = per_file.join(files, "file_id")
+    out = upsert_profiles(spark, table or fresh_path(spark, "profiles-by-path"), deliveries)
+    figures = [c for c in per_file.columns if c != "file_id"]
+    return out.select("path", "file_id", *figures)
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

@@ -17,6 +17,7 @@ from shardprofile.operators.aggregates import finish_numeric, numeric_state, sta
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
 from shardprofile.operators.profile import profile, profile_summaries, record_count
+from shardprofile.sources.storage import fresh_path, write_table
 from shardprofile.sources.tables import person_records, source_files
 
 STRINGS = ("name",)
@@ -171,9 +172,14 @@ def distinct_names_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return person_records(spark, folder).groupBy("file_id", "name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def invalid_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """age or salary text that is present but no number, once per record."""
-    return bad_number_fields(person_records(spark, folder))
+def invalid_numeric_fields(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """age or salary text that is present but no number, once per record.
+
+    The quarantine is written as its own table (under ``out``, by default a
+    fresh folder under the session's checkpoint folder) and returned.
+    """
+    target = out or fresh_path(spark, "invalid-numeric-fields")
+    return write_table(spark, bad_number_fields(person_records(spark, folder)), target)
 
 
 def bad_number_fields(df: DataFrame) -> DataFrame:

@@ -66,3 +66,9 @@ def read_current(spark: SparkSession, table: str):
     """The current version of a versioned table, None if it has none."""
     version = latest_version(spark, table)
     return None if version is None else read_version(spark, table, version)
+
+
+def write_table(spark: SparkSession, df, path: str):
+    """Write ``df`` as a Parquet table at ``path`` and return the written table."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -177,3 +177,26 @@ def test_counts_are_64_bit(spark):
     assert types["name_unique_count"] == "bigint"
     assert types["name_total_count"] == "bigint"
     assert types["age_count"] == "bigint"
+
+
+def test_profile_column_functions_mix_in_one_aggregation(spark):
+    from shardprofile.functions.profiles import numeric_profile, numeric_summary, string_profile, string_summary
+
+    df = spark.createDataFrame(
+        [(1, "Ada", "30", 1000.5), (2, "Bo", "n/a", 2000.0), (3, "Ada", "50", None)],
+        "k long, name string, age string, salary double",
+    )
+    row = df.agg(
+        string_profile("name", order_by=["k"]).alias("name"),
+        numeric_profile("age").alias("age"),
+        numeric_profile("salary", text=False).alias("salary"),
+        string_summary("name", order_by=["k"]).alias("name_agg"),
+        numeric_summary("age").alias("age_agg"),
+        F.count(F.lit(1)).alias("rows"),
+    ).collect()[0]
+    assert tuple(row["name"]) == ("Ada, Bo, Ada", 2, 3)
+    assert tuple(row["age"]) == (80.0, 40.0, 30.0, 50.0, 2)
+    assert tuple(row["salary"]) == (3000.5, 1500.25, 1000.5, 2000.0, 2)
+    assert row["name_agg"] == "Concatenated: Ada, Bo, Ada | Unique Count: 2 | Total Count: 3"
+    assert row["age_agg"] == "Sum: 80.00 | Avg: 40.00 | Min: 30.00 | Max: 50.00 | Count: 2"
+    assert row["rows"] == 3

@@ -130,3 +130,8 @@ def test_profile_plan_is_one_scan_with_partial_aggregation(spark, sf001):
     assert plan.count("FileScan parquet") == 1
     assert "partial_count" in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_estimate_counts_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), (None,), ("",)], "v string")
+    assert df.agg(approx_unique(F.col("v"))).collect()[0][0] == 3
