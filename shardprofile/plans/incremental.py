@@ -85,26 +85,38 @@ def _max_committed(spark: SparkSession, path: str, column: str):
         return None
 
 
+# Landing batches per partition of the staged rows.
+BATCHES_PER_BLOCK = 64
+
+
+def batch_block(batch_id: F.Column) -> F.Column:
+    return F.floor(batch_id / F.lit(BATCHES_PER_BLOCK)).cast("bigint")
+
+
 def stage_by_batch(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
-    """Person rows tagged with their file's batch, staged once, partitioned by batch.
+    """Person rows tagged with their file's batch, staged once, partitioned by blocks of batches.
 
     Batches beyond the last staged one are staged in one pass (rows whose
     file is not in the manifest drop out) and committed; a pass stopped
-    half-way is redone, replacing only its own batch partitions.  Each step
-    of a run then reads only its batches' partitions instead of the whole
-    person table.
+    half-way is redone, replacing only its own partitions.  A round starts
+    at the block of the first unstaged batch and rewrites that block whole,
+    so a block is never left holding only part of its batches.  Each step
+    of a run then reads only the blocks covering its batches instead of the
+    whole person table.
     """
     staged, commits = f"{state_dir}/staged", f"{state_dir}/staged_commits"
     upto = _max_committed(spark, commits, "upto_batch")
     files = source_files(spark, folder).select("file_id", "batch_id")
     if upto is not None:
-        files = files.where(F.col("batch_id") > F.lit(upto))
+        files = files.where(batch_block(F.col("batch_id")) >= F.lit((upto + 1) // BATCHES_PER_BLOCK))
     newest = files.agg(F.max("batch_id")).collect()[0][0]
+    if upto is not None and newest is not None and newest <= upto:
+        newest = None
     if newest is not None:
-        rows = person_records(spark, folder).join(files, "file_id")
+        rows = person_records(spark, folder).join(files, "file_id").withColumn("batch_block", batch_block(F.col("batch_id")))
         (
-            rows.hint("rebalance", "batch_id").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staged)
+            rows.hint("rebalance", "batch_block").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_block").parquet(staged)
         )
         spark.createDataFrame([(newest,)], "upto_batch bigint").write.mode("append").parquet(commits)
     return spark.read.parquet(staged)
@@ -114,7 +126,7 @@ def restartable_profile(
     spark: SparkSession,
     folder: str,
     state_dir: str,
-    batches_per_step: int = 256,
+    batches_per_step: int = 512,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
     """Profile person records step by step with durable progress.
@@ -142,7 +154,8 @@ def restartable_profile(
         if stop_after_steps is not None and n >= stop_after_steps:
             return _final_profile(spark, state_dir, False, records)
         first, final = step[0], step[-1]
-        rows = records.where(F.col("batch_id").between(first, final))
+        in_blocks = F.col("batch_block").between(first // BATCHES_PER_BLOCK, final // BATCHES_PER_BLOCK)
+        rows = records.where(in_blocks & F.col("batch_id").between(first, final))
         parts = partial_profiles(rows.withColumn("step", F.lit(first).cast("bigint")), "step", STRINGS, NUMERICS)
         parts.states.drop("step").write.mode("overwrite").parquet(f"{state_dir}/states/step={first}")
         parts.values.drop("step").write.mode("overwrite").parquet(f"{state_dir}/values/step={first}")
