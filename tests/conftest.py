@@ -51,6 +51,15 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """sf0.01, and the small copy with nulls, repeated rows and keys when present."""
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables are not present")
+    return folder
+
+
 TABLES = ("datasets", "source_files", "person_records", "csv_lines", "field_cells")
 
 

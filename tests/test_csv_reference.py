@@ -1,4 +1,4 @@
-"""CSV line jobs against their reference SQL at sf0.01."""
+"""CSV line jobs against their reference SQL at sf0.01 and on the odd copy."""
 
 from __future__ import annotations
 
@@ -26,5 +26,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_matches_reference_sql(spark, tables, job, sql):
+    assert_same(job(spark, tables), duck(tables), sql)
