@@ -135,3 +135,23 @@ def test_profile_plan_is_one_scan_with_partial_aggregation(spark, sf001):
 def test_estimate_counts_empty_text(spark):
     df = spark.createDataFrame([("",), ("a",), (None,), ("",)], "v string")
     assert df.agg(approx_unique(F.col("v"))).collect()[0][0] == 3
+
+
+def test_stream_scan_drops_repeated_captures_across_batches(spark):
+    from shardprofile.sources import csv_text
+    from shardprofile.streaming.profiles import append_rows
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    cols = "file_id long, line_no long, line string"
+    first = [(1, 1, "Name,age,salary"), (1, 2, "Ada,1,2"), (1, 3, '"Bo, Jr",3,4'), (2, 1, "Name,age,salary")]
+    second = [(1, 2, "Ada,1,2"), (1, 4, ""), (1, 5, "Cy,5,6\r"), (2, 1, "Name,age,salary"), (2, 2, ",7,8")]
+    spark.createDataFrame(first, cols).write.parquet(f"{folder}/in/part=0")
+    spark.createDataFrame(second, cols).write.parquet(f"{folder}/in/part=1")
+    schema = spark.createDataFrame(first, cols).schema
+    stream = folder_stream(spark, f"{folder}/in/*", schema, files_per_batch=1)
+    rows = csv_text.scan_lines(stream)
+    run_to_end(append_rows(rows, f"{folder}/out", f"{folder}/cp"))
+    got = sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(f"{folder}/out").collect())
+    batch = csv_text.scan_lines(spark.createDataFrame(first + second, cols))
+    assert got == sorted(tuple(r) for r in batch.collect())
+    assert got == [(1, 2, "Ada", "1", "2"), (1, 3, "Bo, Jr", "3", "4"), (1, 5, "Cy", "5", "6"), (2, 2, None, "7", "8")]
