@@ -46,6 +46,14 @@ def number_kind(t: Column) -> Column:
     )
 
 
+def field_type(df: DataFrame, name: str) -> T.DataType:
+    """Type of column ``name``, found ignoring case as Spark resolves names."""
+    for f in df.schema.fields:
+        if f.name.lower() == name.lower():
+            return f.dataType
+    raise KeyError(f"no column {name!r} among {df.columns}")
+
+
 def with_number_parts(df: DataFrame, names) -> DataFrame:
     """Add ``__t_<c>`` (trimmed text) and ``__k_<c>`` (its kind) for text columns.
 
@@ -53,7 +61,7 @@ def with_number_parts(df: DataFrame, names) -> DataFrame:
     column's number, exact decimal and finiteness from trimming and matching
     the same text several times per row.
     """
-    text = [n for n in names if isinstance(df.schema[n].dataType, T.StringType) and f"__k_{n}" not in df.columns]
+    text = [n for n in names if isinstance(field_type(df, n), T.StringType) and f"__k_{n}" not in df.columns]
     if not text:
         return df
     df = df.select("*", *[trimmed(F.col(n)).alias(f"__t_{n}") for n in text])

@@ -29,7 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardprofile.functions.numbers import EXACT_TYPE, exact_decimal, is_decimal_text, parse_number, parts_inputs
+from shardprofile.functions.numbers import (
+    EXACT_TYPE,
+    exact_decimal,
+    field_type,
+    is_decimal_text,
+    parse_number,
+    parts_inputs,
+)
 
 NUMERIC_FIGURES = ("sum", "avg", "min", "max", "count")
 STRING_FIGURES = ("unique_count", "total_count")
@@ -44,9 +51,8 @@ def numeric_inputs(df: DataFrame, name: str) -> tuple[Column, Column, Column]:
     Text columns use the ``__t_``/``__k_`` parts of ``with_number_parts``
     when ``df`` has them.
     """
-    field = df.schema[name]
     c = F.col(name)
-    if isinstance(field.dataType, T.StringType):
+    if isinstance(field_type(df, name), T.StringType):
         if f"__k_{name}" in df.columns:
             return parts_inputs(F.col(f"__t_{name}"), F.col(f"__k_{name}"))
         return parse_number(c), exact_decimal(c), is_decimal_text(c)

@@ -200,3 +200,31 @@ def test_profile_column_functions_mix_in_one_aggregation(spark):
     assert row["name_agg"] == "Concatenated: Ada, Bo, Ada | Unique Count: 2 | Total Count: 3"
     assert row["age_agg"] == "Sum: 80.00 | Avg: 40.00 | Min: 30.00 | Max: 50.00 | Count: 2"
     assert row["rows"] == 3
+
+
+def test_column_names_resolve_ignoring_case(spark, tmp_path):
+    path = tmp_path / "people"
+    path.mkdir()
+    (path / "people (1).csv").write_text("Name,age,salary\nAda Reed,30,1000.5\nBo O'Neil,40,2000\n")
+    (path / "people (2).csv").write_text("Name,age,salary\nAda Reed,50,3000\n")
+    from shardprofile.sources.csv_files import read_csv_folder
+
+    df = spark.read.option("header", True).csv(str(path))
+    assert "Name" in df.columns
+    row = profile(df, ["name"], ["AGE", "salary"]).collect()[0]
+    assert (row.name_unique_count, row.name_total_count, row.AGE_sum, row.salary_max) == (2, 3, 120.0, 3000.0)
+    positional = read_csv_folder(spark, str(path))
+    assert positional.columns == ["name", "age", "salary"]
+    assert positional.count() == 3
+
+
+def test_checked_headers_reject_a_reordered_file(spark, tmp_path):
+    path = tmp_path / "mixed"
+    path.mkdir()
+    (path / "a.csv").write_text("Name,age,salary\nAda,30,1000\n")
+    (path / "b.csv").write_text("Name,salary,age\nBo,2000,40\n")
+    from shardprofile.sources.csv_files import read_csv_folder
+
+    assert read_csv_folder(spark, str(path)).count() == 2
+    with pytest.raises(Exception):
+        read_csv_folder(spark, str(path), check_headers=True).collect()
