@@ -63,18 +63,24 @@ def datasets_in_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_cells(spark: SparkSession, folder: str, cells: DataFrame | None = None) -> DataFrame:
-    """Cells once each, with their file's dataset and a lower-cased name key."""
+    """Cells with their file's dataset and a lower-cased name key.
+
+    Repeated captures are not removed here: cells of listed columns are
+    de-duplicated once matched (``matched_cells``), and row counts use
+    distinct (file_id, line_no), so unlisted cells and their text are never
+    shuffled for de-duplication.
+    """
     if cells is None:
         cells = field_cells(spark, folder)
-    cells = cells.dropDuplicates(["file_id", "line_no", "column_name"])
     files = source_files(spark, folder).select("file_id", "dataset_id")
     return cells.join(files, "file_id").withColumn("key", F.lower("column_name"))
 
 
 def matched_cells(cells: DataFrame, listed: DataFrame) -> DataFrame:
-    """Cells of listed columns, named as listed, with the column's kind and position."""
+    """Cells of listed columns once each, named as listed, with kind and position."""
     lst = listed.select("dataset_id", "key", F.col("column_name").alias("listed_name"), "kind", "pos").distinct()
-    return cells.join(lst, ["dataset_id", "key"]).drop("column_name").withColumnRenamed("listed_name", "column_name")
+    matched = cells.join(lst, ["dataset_id", "key"]).dropDuplicates(["file_id", "line_no", "column_name", "listed_name"])
+    return matched.drop("column_name").withColumnRenamed("listed_name", "column_name")
 
 
 def column_state(cells: DataFrame) -> list[Column]:

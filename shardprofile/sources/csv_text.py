@@ -101,9 +101,14 @@ def header_text(line: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file_id in ``lines``: its cleaned header (null if uncaptured)."""
-    first = F.when(F.col("line_no") == 1, header_text(F.col("line")))
-    return lines.groupBy("file_id").agg(F.max(first).alias("header"))
+    """One row per file_id in ``lines``: its cleaned header (null if uncaptured).
+
+    Only line 1 is read for its text (the filter reaches the Parquet scan);
+    the other lines contribute just their file_id.
+    """
+    first = lines.where(F.col("line_no") == 1).dropDuplicates(["file_id", "line_no"])
+    texts = first.select("file_id", header_text(F.col("line")).alias("header"))
+    return lines.select("file_id").distinct().join(texts, "file_id", "left")
 
 
 def header_check(lines: DataFrame) -> DataFrame:
