@@ -17,7 +17,6 @@ from shardprofile.functions import render
 from shardprofile.functions.numbers import with_number_parts
 from shardprofile.operators.aggregates import (
     finish_numeric,
-    numeric_figure_names,
     numeric_state,
     string_counts,
     string_figure_names,
@@ -35,15 +34,6 @@ def _names(cols: Sequence[str] | str | None) -> list[str]:
     return list(cols)
 
 
-def figure_names(strings: Sequence[str], numerics: Sequence[str]) -> list[str]:
-    out: list[str] = []
-    for s in strings:
-        out += string_figure_names(s)
-    for n in numerics:
-        out += numeric_figure_names(n)
-    return out
-
-
 def profile(
     df: DataFrame,
     strings: Sequence[str] = (),

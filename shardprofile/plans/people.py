@@ -16,7 +16,7 @@ from shardprofile.functions.numbers import is_bad_number_text, is_number_text, p
 from shardprofile.operators.aggregates import finish_numeric, numeric_state, state_columns, string_counts
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
-from shardprofile.operators.profile import profile, profile_summaries, record_count
+from shardprofile.operators.profile import profile, record_count
 from shardprofile.sources.storage import fresh_path, write_table
 from shardprofile.sources.tables import person_records, source_files
 
@@ -31,10 +31,6 @@ def people_figures(df: DataFrame, group_by=None, specials: str = "propagate") ->
     return profile(df, STRINGS, NUMERICS, group_by=group_by, specials=specials)
 
 
-def people_summaries(df: DataFrame, group_by=None, order_by=ROW_ORDER) -> DataFrame:
-    """name_agg, age_agg and salary_agg summary strings."""
-    return profile_summaries(df, STRINGS, NUMERICS, order_by=list(order_by), group_by=group_by)
-
 
 def people_report_column(prefix: str = "") -> F.Column:
     """The three-line labelled report from the *_agg columns."""
@@ -109,10 +105,6 @@ def merge_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return merge_profiles(per_file)
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return source_files(spark, folder)
-
-
 def profile_by_file_attribute(spark: SparkSession, folder: str, key: str, attribute: F.Column) -> DataFrame:
     """Profile per attribute of the source file (batch, landing day, folder).
 
@@ -122,7 +114,7 @@ def profile_by_file_attribute(spark: SparkSession, folder: str, key: str, attrib
     more than a small one after its partial aggregation.
     """
     per_file = partial_profiles(person_records(spark, folder), "file_id", STRINGS, NUMERICS)
-    mapping = _files(spark, folder).select("file_id", attribute.alias(key))
+    mapping = source_files(spark, folder).select("file_id", attribute.alias(key))
     return merge_profiles(regroup(per_file, mapping, "file_id", key), key)
 
 

@@ -155,3 +155,14 @@ def test_stream_scan_drops_repeated_captures_across_batches(spark):
     batch = csv_text.scan_lines(spark.createDataFrame(first + second, cols))
     assert got == sorted(tuple(r) for r in batch.collect())
     assert got == [(1, 2, "Ada", "1", "2"), (1, 3, "Bo, Jr", "3", "4"), (1, 5, "Cy", "5", "6"), (2, 2, None, "7", "8")]
+
+
+def test_load_twice_leaves_the_same_table_and_other_datasets(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="run-") + "/people"
+    other = spark.createDataFrame([(7, 1, "Other", 1.0, 2.0)], "file_id long, line_no long, name string, age double, salary double")
+    other.write.parquet(f"{table}/dataset_id=999")
+    first = rows(incremental.load_people_table(spark, sf0001, table))
+    second = rows(incremental.load_people_table(spark, sf0001, table))
+    assert first == second
+    kept = spark.read.parquet(table).where("dataset_id = 999").collect()
+    assert [(r.file_id, r.name) for r in kept] == [(7, "Other")]
