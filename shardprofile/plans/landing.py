@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardprofile.operators.partials import finish_partials, partial_profiles
@@ -56,10 +56,12 @@ def file_content_groups(records: DataFrame) -> DataFrame:
 
     Each file's distinct rows get an order-free fingerprint (row count and two
     independent sums of 64-bit and 32-bit row hashes).  Files sharing a
-    fingerprint are candidates; each candidate's rows are then matched
-    against the rows of the candidate group's smallest file, so a group is
-    formed only by files whose contents are equal, never by a hash alone.
-    No pairs of files are ever formed.
+    fingerprint are candidates, the smallest file_id of each candidate set
+    its representative.  A candidate is confirmed only when every one of its
+    rows is also a row of the representative: rows are compared by value
+    within (representative, row) windows, so a group never rests on a hash
+    alone, and no pairs of files are formed.  Equal fingerprints mean equal
+    row counts, so containment is equality.
     """
     cols = ["line_no", "name", "age", "salary"]
     content = records.select("file_id", *cols).distinct()
@@ -69,17 +71,15 @@ def file_content_groups(records: DataFrame) -> DataFrame:
         F.sum(F.hash(*cols).cast("bigint")).alias("h2"),
     )
     reps = fp.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("size"))
-    candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep", "n")
-    member_rows = content.join(candidates, "file_id").select("file_id", "rep", "n", *cols)
-    rep_ids = candidates.select(F.col("rep").alias("file_id")).distinct()
-    rep_rows = content.join(rep_ids, "file_id", "left_semi").select(
-        F.col("file_id").alias("rep"), *[F.col(c).alias(f"r_{c}") for c in cols]
+    candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep")
+    member_rows = content.join(candidates, "file_id")
+    same_row = Window.partitionBy("rep", *cols)
+    flagged = member_rows.select(
+        "file_id", "rep", F.max((F.col("file_id") == F.col("rep")).cast("int")).over(same_row).alias("in_rep")
     )
-    cond = [member_rows["rep"] == rep_rows["rep"]] + [member_rows[c].eqNullSafe(rep_rows[f"r_{c}"]) for c in cols]
-    matched = member_rows.join(rep_rows, cond, "left").groupBy(member_rows["file_id"], member_rows["rep"], "n").agg(
-        F.count(rep_rows["rep"]).alias("matched")
+    verified = flagged.groupBy("file_id", "rep").agg(F.min("in_rep").alias("ok")).where("ok = 1").select(
+        "file_id", F.col("rep").alias("group_file_id")
     )
-    verified = matched.where(F.col("matched") == F.col("n")).select("file_id", F.col("rep").alias("group_file_id"))
     sizes = verified.groupBy("group_file_id").agg(F.count(F.lit(1)).alias("n_files"))
     return verified.join(sizes.where(F.col("n_files") > 1), "group_file_id").select("file_id", "group_file_id", "n_files")
 

@@ -4,7 +4,9 @@ Jobs that persist results (quarantine tables, upserted tables, progress of
 restartable runs) write under a folder the caller names.  When the caller
 names none, they use the session's checkpoint folder, which on a cluster is
 shared storage given by ``spark.checkpoint.dir``.  Only a session with no
-such setting, as in local tests, gets a fresh temporary folder of its own.
+such setting, as in local tests, gets a fresh temporary folder of its own;
+a session on a cluster without the setting is refused, since a folder on
+the driver's machine is not visible to executors.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage: jobs that write tables "
+            "need one that every executor can reach"
+        )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return sc.getCheckpointDir()
 
