@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.plans import reference_sql as sql
-from shardprofile.operators.concat import ordered_concat
+from shardprofile.operators.concat import LINES_PER_CHUNK, chunked_summaries, line_block, ordered_concat
 from shardprofile.operators.partials import merge_profiles, partial_profiles, regroup
 from shardprofile.operators.profile import (
     profile,
-    profile_summaries,
     summary_of,
     with_empty_groups,
 )
@@ -102,11 +101,14 @@ def csv_record_count(spark: SparkSession, folder: str) -> DataFrame:
 def directory_summaries(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Per dataset: name_agg, age_agg, salary_agg over ``rows`` in file order.
 
-    All three columns are profiled in one aggregation; datasets whose files
-    give no rows get the empty summaries.
+    All three columns are profiled in one scan, the text built in chunks of
+    lines of one file; datasets whose files give no rows get the empty
+    summaries.
     """
     tagged = with_dataset(rows, files)
-    result = profile_summaries(tagged, STRINGS, NUMERICS, order_by=list(FILE_ORDER), group_by="dataset_id")
+    result = chunked_summaries(
+        tagged, STRINGS, NUMERICS, list(FILE_ORDER), chunk_by=[F.col("file_id"), line_block()], group_by=["dataset_id"]
+    )
     return with_empty_groups(_datasets_of(files), result, ["dataset_id"], STRINGS, NUMERICS, summaries=True)
 
 
@@ -311,14 +313,15 @@ def folder_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def folder_summaries(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
-    """Per dataset folder under ``root``: name_agg, age_agg, salary_agg in one pass.
+    """Per dataset folder under ``root``: name_agg, age_agg, salary_agg in one scan.
 
     ``groups`` lists the dataset_ids to report; one whose files hold no data
     rows gets the empty summaries.
     """
     rows = folder_rows(spark, root)
     order = ["file_id", "__block", "__seq"]
-    result = profile_summaries(rows, STRINGS, NUMERICS, order_by=order, group_by="dataset_id")
+    chunks = [F.col("file_id"), F.col("__block"), F.floor(F.col("__seq") / F.lit(LINES_PER_CHUNK))]
+    result = chunked_summaries(rows, STRINGS, NUMERICS, order, chunk_by=chunks, group_by=["dataset_id"])
     return with_empty_groups(groups, result, ["dataset_id"], STRINGS, NUMERICS, summaries=True)
 
 
