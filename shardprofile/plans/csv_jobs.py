@@ -153,7 +153,7 @@ def report_from_partials(rows: DataFrame, files: DataFrame) -> DataFrame:
     """
     shards = partial_profiles(rows, "file_id", STRINGS, NUMERICS)
     figures = merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
-    pieces = ordered_concat(rows, "name", ["line_no"], group_by=["file_id"], out="piece")
+    pieces = ordered_concat(rows, "name", ["line_no"], group_by=["file_id"], chunk_by=[line_block()], out="piece")
     text = ordered_concat(with_dataset(pieces, files), "piece", ["file_id"], group_by=["dataset_id"], out="name__text")
     merged = figures.join(text, "dataset_id", "left")
     summaries = merged.select(
@@ -331,7 +331,10 @@ def folder_report(spark: SparkSession, root: str, groups: DataFrame) -> DataFram
     files = rows.select("file_id", "dataset_id").distinct()
     shards = partial_profiles(rows, "file_id", STRINGS, NUMERICS)
     figures = merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
-    pieces = ordered_concat(rows, "name", ["__block", "__seq"], group_by=["file_id", "dataset_id"], out="piece")
+    chunks = [F.col("__block"), F.floor(F.col("__seq") / F.lit(LINES_PER_CHUNK))]
+    pieces = ordered_concat(
+        rows, "name", ["__block", "__seq"], group_by=["file_id", "dataset_id"], chunk_by=chunks, out="piece"
+    )
     text = ordered_concat(pieces, "piece", ["file_id"], group_by=["dataset_id"], out="name__text")
     summaries = figures.join(text, "dataset_id", "left").select(
         "dataset_id", summary_of("name", "string"), summary_of("age", "numeric"), summary_of("salary", "numeric")

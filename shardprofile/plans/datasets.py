@@ -24,6 +24,7 @@ from shardprofile.functions import render
 from shardprofile.functions.numbers import is_bad_number_text, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, numeric_state
 from shardprofile.operators.distinct import sketch, sketch_estimate
+from shardprofile.operators.concat import LINES_PER_CHUNK
 from shardprofile.operators.profile import ordered_join
 from shardprofile.plans import reference_sql as sql
 from shardprofile.sources.storage import fresh_path, write_table
@@ -197,7 +198,10 @@ def column_texts(cells: DataFrame, listed: DataFrame, catalogue: DataFrame) -> D
     handful of columns, never pairs of rows), and the matching cell fills the
     value, null where the row has none.  Values are in file and line order
     when the dataset's order column is line_no, else sorted by value with
-    nulls last.
+    nulls last.  Text is built in chunks: a block of lines of one file in
+    line order, or a value within a block of lines in value order (equal
+    values sit together, so a frequent value is split across many chunks);
+    the final step only sorts and joins the chunks' pieces.
     """
     text_cols = listed.where(F.col("kind") == "string").select("dataset_id", "column_name")
     rows = cells.select("dataset_id", "file_id", "line_no").distinct()
@@ -208,11 +212,23 @@ def column_texts(cells: DataFrame, listed: DataFrame, catalogue: DataFrame) -> D
     filled = grid.join(values, ["dataset_id", "file_id", "line_no", "column_name"], "left")
     ordered = catalogue.select("dataset_id", F.coalesce(F.col("order_column") == "line_no", F.lit(False)).alias("by_line"))
     tagged = filled.join(ordered, "dataset_id")
-    v = F.col("raw_value")
-    key1 = F.when(F.col("by_line"), F.col("file_id"))
-    key2 = F.when(F.col("by_line"), F.col("line_no"))
-    text = ordered_join(v, [key1, key2, v.isNull(), v])
-    return tagged.groupBy("dataset_id", "column_name").agg(text.alias("text"))
+    v, by_line = F.col("raw_value"), F.col("by_line")
+    block = F.floor(F.col("line_no") / F.lit(LINES_PER_CHUNK))
+    chunk = F.struct(
+        F.when(by_line, F.col("file_id")).alias("f"),
+        F.when(by_line, block).alias("b"),
+        F.when(~by_line, v.isNull()).alias("n"),
+        F.when(~by_line, v).alias("v"),
+        F.col("file_id").alias("f2"),
+        block.alias("b2"),
+    )
+    pieces = tagged.groupBy("dataset_id", "column_name", chunk.alias("chunk")).agg(
+        ordered_join(v, [F.col("line_no")]).alias("piece")
+    )
+    gathered = F.array_sort(F.collect_list(F.struct("chunk", "piece")))
+    return pieces.groupBy("dataset_id", "column_name").agg(
+        F.array_join(F.transform(gathered, lambda e: e["piece"]), ", ").alias("text")
+    )
 
 
 def column_summaries(spark: SparkSession, folder: str) -> DataFrame:
