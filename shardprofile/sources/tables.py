@@ -42,6 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
+
 def person_records(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     return read_table(spark, folder, "person_records", spread)
 

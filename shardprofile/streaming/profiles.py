@@ -26,15 +26,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jvm_path).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``, a few files per micro-batch."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Stream the Parquet files of table ``name`` in ``folder``, a few files per micro-batch.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file's name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def folder_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:

@@ -166,3 +166,14 @@ def test_load_twice_leaves_the_same_table_and_other_datasets(spark, sf0001):
     assert first == second
     kept = spark.read.parquet(table).where("dataset_id = 999").collect()
     assert [(r.file_id, r.name) for r in kept] == [(7, "Other")]
+
+
+def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
+    from shardprofile.streaming.profiles import append_rows, table_stream
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{sf0001}/person_records.parquet").repartition(3).write.parquet(f"{folder}/person_records.parquet")
+    for source in (sf0001, folder):
+        out = tempfile.mkdtemp(prefix="run-")
+        run_to_end(append_rows(table_stream(spark, source, "person_records"), f"{out}/rows", f"{out}/cp"))
+        assert spark.read.parquet(f"{out}/rows").count() == spark.read.parquet(f"{sf0001}/person_records.parquet").count()
