@@ -71,20 +71,21 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Unique lines with the trailing carriage return removed, as ``text``."""
-    return unique_lines(lines).select("file_id", "line_no", strip_cr(F.col("line")).alias("text"))
-
-
 def is_data_line(line_no: Column, text: Column) -> Column:
     """A line that yields a row: not the header and not empty."""
     return (line_no != 1) & (text != "")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """(file_id, line_no, text) of the lines that yield rows."""
-    clean = clean_lines(lines)
-    return clean.where(is_data_line(F.col("line_no"), F.col("text")))
+    """(file_id, line_no, text) of the lines that yield rows.
+
+    Headers and empty lines are dropped before repeated captures are
+    removed, so they never reach the shuffle; ``line_no <> 1`` reaches the
+    Parquet scan.
+    """
+    text = strip_cr(F.col("line"))
+    kept = lines.where(is_data_line(F.col("line_no"), text))
+    return unique_lines(kept).select("file_id", "line_no", text.alias("text"))
 
 
 def scan_lines(lines: DataFrame, columns: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
@@ -143,11 +144,16 @@ def irregular_lines(lines: DataFrame, expected_fields: int = len(PERSON_COLUMNS)
 
 
 def file_row_counts(lines: DataFrame) -> DataFrame:
-    """(file_id, n_rows): rows each file yields, 0 for a header-only file."""
-    clean = clean_lines(lines)
-    return clean.groupBy("file_id").agg(
-        F.count(F.when(is_data_line(F.col("line_no"), F.col("text")), 1)).alias("n_rows")
+    """(file_id, n_rows): rows each file yields, 0 for a header-only file.
+
+    Each line is reduced to a flag before the shuffle that drops repeated
+    captures, so no line text is shuffled.
+    """
+    flags = lines.select(
+        "file_id", "line_no", is_data_line(F.col("line_no"), strip_cr(F.col("line"))).cast("int").alias("data")
     )
+    per_line = flags.groupBy("file_id", "line_no").agg(F.max("data").alias("data"))
+    return per_line.groupBy("file_id").agg(F.sum("data").cast("bigint").alias("n_rows"))
 
 
 def header_positions(lines: DataFrame, columns: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
