@@ -14,7 +14,7 @@ from shardprofile.plans.csv_jobs import typed_people_rows
 from shardprofile.plans.landing import latest_per_path
 from shardprofile.plans.people import NUMERICS, STRINGS
 from shardprofile.sources import csv_text
-from shardprofile.sources.storage import commit_version, fresh_path, read_current, read_version
+from shardprofile.sources.storage import commit_version, fresh_path, latest_version, read_current, read_version
 from shardprofile.sources.tables import csv_lines, person_records, source_files
 
 PROFILE_COLUMNS = [
@@ -208,35 +208,61 @@ def load_people_table(spark: SparkSession, folder: str, table: str | None = None
     return loaded.select("dataset_id", "file_id", "line_no", "name", "age", "salary")
 
 
-def delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV rows of manifest files with their file's path and landing time."""
+def deliveries_of(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(deliveries, rows): CSV files found in the manifest, and their csv_scan rows.
+
+    Deliveries are (path, file_id, landed_at) of every such file, those with
+    no data rows included, since a later empty delivery still replaces an
+    earlier one.
+    """
+    lines = csv_lines(spark, folder)
     files = source_files(spark, folder).select("file_id", "path", "landed_at")
-    rows = csv_text.scan_lines(csv_lines(spark, folder))
-    return rows.join(files, "file_id")
+    deliveries = files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    rows = csv_text.scan_lines(lines).join(deliveries, "file_id")
+    return deliveries, rows
 
 
-def merge_by_path(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_by_path(
+    existing: DataFrame | None, known: DataFrame | None, rows: DataFrame, deliveries: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Merge deliveries into a table keyed by (path, line_no).
 
-    For each path only the delivery with the latest landed_at (ties: larger
-    file_id) keeps rows, so lines an earlier delivery had and the later one
-    lacks disappear.  The result does not depend on merge order.
+    ``known`` is the log of deliveries merged before, ``existing`` their
+    rows.  For each path only the delivery with the latest landed_at (ties:
+    larger file_id) keeps rows, so lines an earlier delivery had and the
+    later one lacks disappear, and an empty later delivery empties the
+    path.  Returns (rows, deliveries log); neither depends on merge order.
     """
-    both = incoming if existing is None else existing.unionByName(incoming)
-    return latest_per_path(both).dropDuplicates(["path", "line_no"])
+    log = deliveries if known is None else known.unionByName(deliveries).distinct()
+    current = latest_per_path(log).select("path", "file_id")
+    both = rows if existing is None else existing.unionByName(rows)
+    kept = both.join(current, ["path", "file_id"], "left_semi").dropDuplicates(["path", "line_no"])
+    return kept, log
 
 
-def upsert_into(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into the versioned table at ``table``; return the new version."""
-    merged = merge_by_path(read_current(spark, table), incoming)
-    commit_version(spark, table, merged)
+def upsert_into(spark: SparkSession, table: str, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Merge deliveries into the versioned table at ``table``; return the new version.
+
+    The rows and the delivery log are committed together as the next
+    version, so a stopped merge leaves the previous version current.
+    """
+    version = latest_version(spark, table)
+    existing = known = None
+    if version is not None:
+        existing = read_version(spark, f"{table}", version)
+        known = spark.read.parquet(f"{table}/deliveries/v={version}")
+    kept, log = merge_by_path(existing, known, rows, deliveries)
+    nxt = 0 if version is None else version + 1
+    log.write.mode("overwrite").parquet(f"{table}/deliveries/v={nxt}")
+    commit_version(spark, table, kept)
     return read_current(spark, table)
 
 
 def upsert_people_rows(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Person rows keyed by path and line, a re-delivered file replacing its rows."""
     table = table or fresh_path(spark, "people-by-path")
-    out = upsert_into(spark, table, delivered_rows(spark, folder))
+    deliveries, rows = deliveries_of(spark, folder)
+    out = upsert_into(spark, table, rows, deliveries)
     return out.select("path", "line_no", "file_id", "name", "age", "salary")
 
 
@@ -253,7 +279,7 @@ LOAD_PEOPLE_TABLE_SQL = (
     f"{sql.num('s.salary')} AS salary FROM scan s JOIN source_files f USING (file_id)"
 )
 UPSERT_PEOPLE_ROWS_SQL = (
-    CSV_WITH + ", cur AS (SELECT path, file_id FROM source_files WHERE file_id IN (SELECT file_id FROM scan) "
+    CSV_WITH + ", cur AS (SELECT path, file_id FROM source_files WHERE file_id IN (SELECT file_id FROM csv_lines) "
     "QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1) "
     "SELECT cur.path, s.line_no, s.file_id, s.name, s.age, s.salary FROM scan s JOIN cur USING (file_id)"
 )

@@ -92,20 +92,26 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, sf0001):
 
 
 def test_upsert_by_path_does_not_depend_on_merge_order(spark):
-    cols = "path string, line_no long, file_id long, landed_at timestamp, name string, age string, salary string"
     from datetime import datetime
 
-    t1, t2 = datetime(2025, 1, 1), datetime(2025, 2, 1)
-    old = [("a.csv", 2, 1, t1, "Ada", "1", "2"), ("a.csv", 3, 1, t1, "Bo", "3", "4"), ("b.csv", 2, 2, t1, "Cy", "5", "6")]
-    new = [("a.csv", 2, 3, t2, "Ada", "9", "9")]
-    tie = [("b.csv", 2, 4, t1, "Di", "7", "7")]
-    orders = [[old, new, tie], [tie, new, old], [new, tie, old]]
+    cols = "path string, line_no long, file_id long, landed_at timestamp, name string, age string, salary string"
+    dcols = "path string, file_id long, landed_at timestamp"
+    t1, t2, t3 = datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)
+    old = ([("a.csv", 2, 1, t1, "Ada", "1", "2"), ("a.csv", 3, 1, t1, "Bo", "3", "4"), ("b.csv", 2, 2, t1, "Cy", "5", "6"),
+            ("c.csv", 2, 5, t1, "Ed", "1", "1")],
+           [("a.csv", 1, t1), ("b.csv", 2, t1), ("c.csv", 5, t1)])
+    new = ([("a.csv", 2, 3, t2, "Ada", "9", "9")], [("a.csv", 3, t2)])
+    tie = ([("b.csv", 2, 4, t1, "Di", "7", "7")], [("b.csv", 4, t1)])
+    empty = ([], [("c.csv", 6, t3)])
+    orders = [[old, new, tie, empty], [empty, tie, new, old], [new, empty, tie, old]]
     results = []
     for order in orders:
         table = tempfile.mkdtemp(prefix="run-") + "/t"
         out = None
-        for batch in order:
-            out = incremental.upsert_into(spark, table, spark.createDataFrame(batch, cols))
+        for rows_, deliveries in order:
+            out = incremental.upsert_into(
+                spark, table, spark.createDataFrame(rows_, cols), spark.createDataFrame(deliveries, dcols)
+            )
         results.append(sorted((r.path, r.line_no, r.file_id, r.name) for r in out.collect()))
     assert results[0] == results[1] == results[2] == [("a.csv", 2, 3, "Ada"), ("b.csv", 2, 4, "Di")]
 
