@@ -23,8 +23,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shardprofile.functions import render
-from shardprofile.functions.numbers import EXACT_TYPE, exact_decimal, is_decimal_text, parse_number
-from shardprofile.operators.aggregates import finish_numeric_from
+from shardprofile.operators.aggregates import (
+    STATE_SUFFIXES,
+    finish_numeric_from,
+    numeric_state_from_values,
+    value_inputs,
+)
 from shardprofile.operators.profile import ordered_join
 
 
@@ -33,21 +37,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _numeric_parts(c: Column, text: bool) -> dict[str, Column]:
-    if text:
-        v, dec, finite = parse_number(c), exact_decimal(c), is_decimal_text(c)
-    else:
-        v = c.cast("double")
-        finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
-        dec = F.when(finite, v.try_cast(EXACT_TYPE))
-    return {
-        "n": F.count(v),
-        "fin": F.count(F.when(finite, 1)),
-        "decn": F.count(dec),
-        "dec": F.try_sum(dec),
-        "fsum": F.sum(v),
-        "min": F.min(v),
-        "max": F.max(v),
-    }
+    """The numeric state aggregates of one column, by part name."""
+    states = numeric_state_from_values("x", *value_inputs(c, text))
+    return dict(zip(STATE_SUFFIXES, states))
 
 
 def numeric_profile(c: Column | str, text: bool = True, specials: str = "propagate") -> Column:

@@ -51,10 +51,14 @@ def numeric_inputs(df: DataFrame, name: str) -> tuple[Column, Column, Column]:
     Text columns use the ``__t_``/``__k_`` parts of ``with_number_parts``
     when ``df`` has them.
     """
-    c = F.col(name)
-    if isinstance(field_type(df, name), T.StringType):
-        if f"__k_{name}" in df.columns:
-            return parts_inputs(F.col(f"__t_{name}"), F.col(f"__k_{name}"))
+    if isinstance(field_type(df, name), T.StringType) and f"__k_{name}" in df.columns:
+        return parts_inputs(F.col(f"__t_{name}"), F.col(f"__k_{name}"))
+    return value_inputs(F.col(name), isinstance(field_type(df, name), T.StringType))
+
+
+def value_inputs(c: Column, text: bool) -> tuple[Column, Column, Column]:
+    """(value, exact decimal, is-finite flag) of a column, read as numbers if ``text``."""
+    if text:
         return parse_number(c), exact_decimal(c), is_decimal_text(c)
     v = c.cast("double")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != _INF)
