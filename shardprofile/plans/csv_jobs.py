@@ -356,6 +356,11 @@ def folder_record_counts(spark: SparkSession, root: str, groups: DataFrame) -> D
     return joined.select("dataset_id", F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"))
 
 
+def csv_scan_first_header_names(spark: SparkSession, root: str) -> DataFrame:
+    """A plain header-based read of the CSV folder ``root`` (see ``folder_scan_by_first_header``)."""
+    return folder_scan_by_first_header(spark, root)
+
+
 def folder_scan_by_first_header(spark: SparkSession, root: str) -> DataFrame:
     """A plain header-based read of the folder: column names from one file's header."""
     from shardprofile.sources.csv_files import read_csv_folder
