@@ -231,9 +231,9 @@ def column_texts(cells: DataFrame, listed: DataFrame, catalogue: DataFrame) -> D
     )
 
 
-def column_summaries(spark: SparkSession, folder: str) -> DataFrame:
+def column_summaries(spark: SparkSession, folder: str, scope: DataFrame | None = None) -> DataFrame:
     """(dataset_id, column_name, kind, summary) of every listed column in scope."""
-    scope = datasets_in_scope(spark, folder)
+    scope = scope if scope is not None else datasets_in_scope(spark, folder)
     listed = listed_columns(scope)
     cells = unique_cells(spark, folder).join(scope.select("dataset_id"), "dataset_id", "left_semi")
     figures = column_profiles(cells, listed, listed.select("dataset_id", *COLUMN_KEYS), ["dataset_id"])
@@ -253,8 +253,9 @@ def dataset_reports(spark: SparkSession, folder: str) -> DataFrame:
     order: the name with its first character upper-cased, ' aggregation: ',
     then the summary.
     """
-    summaries = column_summaries(spark, folder)
-    listed = listed_columns(datasets_in_scope(spark, folder)).select("dataset_id", "column_name", "kind", "pos")
+    scope = datasets_in_scope(spark, folder)
+    summaries = column_summaries(spark, folder, scope)
+    listed = listed_columns(scope).select("dataset_id", "column_name", "kind", "pos")
     lines = summaries.join(listed, ["dataset_id", "column_name", "kind"]).select(
         "dataset_id",
         F.when(F.col("kind") == "string", 0).otherwise(1).alias("kind_order"),
