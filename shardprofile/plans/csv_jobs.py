@@ -173,16 +173,22 @@ def people_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset, one profile over parsed person rows and raw CSV rows.
 
     Both sources are folded into per-file partial profiles first; the
-    partials of both are merged per dataset.
+    partials of both are merged per dataset.  A dataset whose files give no
+    rows (header-only CSV files) gets the empty profile.
     """
     from shardprofile.sources.tables import person_records
 
-    parsed = person_records(spark, folder).select("file_id", *STRINGS, *NUMERICS)
-    raw = csv_text.scan_lines(csv_lines(spark, folder)).select("file_id", *STRINGS, *NUMERICS)
+    records = person_records(spark, folder)
+    lines = csv_lines(spark, folder)
+    parsed = records.select("file_id", *STRINGS, *NUMERICS)
+    raw = csv_text.scan_lines(lines).select("file_id", *STRINGS, *NUMERICS)
     rows = parsed.unionByName(raw)
     files = source_files(spark, folder).select("file_id", "dataset_id")
     shards = partial_profiles(rows, "file_id", STRINGS, NUMERICS)
-    return merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
+    figures = merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
+    present = records.select("file_id").unionByName(lines.select("file_id")).distinct()
+    groups = files.join(present, "file_id", "left_semi").select("dataset_id").distinct()
+    return with_empty_groups(groups, figures, ["dataset_id"], STRINGS, NUMERICS)
 
 
 def typed_people_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,10 +304,13 @@ CSV_DIRECTORY_REPORT_SQL = (
     "SELECT dataset_id, 'Name aggregation: ' || name_agg || chr(10) || 'Age aggregation: ' || age_agg || chr(10) || "
     f"'Salary aggregation: ' || salary_agg AS report FROM ({CSV_DIRECTORY_PROFILE_SQL})"
 )
-PEOPLE_DATASET_PROFILE_SQL = (
-    _WITH + f"SELECT dataset_id, {sql.people_figures()} FROM ("
+PEOPLE_DATASET_PROFILE_SQL = _WITH + _filled_typed(
+    "SELECT DISTINCT dataset_id FROM source_files WHERE file_id IN "
+    "(SELECT file_id FROM person_records UNION SELECT file_id FROM csv_lines)",
+    "dataset_id",
+    f"SELECT dataset_id, {sql.people_figures()} FROM ("
     + _typed("(SELECT file_id, name, age, salary FROM person_records UNION ALL SELECT file_id, name, age, salary FROM scan)")
-    + ") JOIN (SELECT file_id, dataset_id FROM source_files) USING (file_id) GROUP BY dataset_id"
+    + ") JOIN (SELECT file_id, dataset_id FROM source_files) USING (file_id) GROUP BY dataset_id",
 )
 
 
