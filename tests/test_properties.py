@@ -183,3 +183,18 @@ def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
         out = tempfile.mkdtemp(prefix="run-")
         run_to_end(append_rows(table_stream(spark, source, "person_records"), f"{out}/rows", f"{out}/cp"))
         assert spark.read.parquet(f"{out}/rows").count() == spark.read.parquet(f"{sf0001}/person_records.parquet").count()
+
+
+def test_strict_profile_passes_clean_rows_and_names_the_bad_column(spark):
+    from shardprofile.plans import people
+
+    clean = tempfile.mkdtemp(prefix="run-")
+    rows_ = [(1, 1, 2, "Ada", "30", "1000.5"), (2, 1, 3, "Bo", " 40 ", "2e3"), (3, 2, 2, None, "50", "-7")]
+    spark.createDataFrame(rows_, SCHEMA).write.parquet(f"{clean}/person_records.parquet")
+    got = people.strict_people_profile(spark, clean).collect()[0]
+    want = people.people_profile(spark, clean).collect()[0]
+    assert got == want and got.age_count == got.salary_count == got.name_total_count == 3
+    bad = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(rows_ + [(4, 2, 3, "Cy", "41", "n/a")], SCHEMA).write.parquet(f"{bad}/person_records.parquet")
+    with pytest.raises(Exception, match="column salary"):
+        people.strict_people_profile(spark, bad).collect()
