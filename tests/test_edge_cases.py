@@ -228,3 +228,33 @@ def test_checked_headers_reject_a_reordered_file(spark, tmp_path):
     assert read_csv_folder(spark, str(path)).count() == 2
     with pytest.raises(Exception):
         read_csv_folder(spark, str(path), check_headers=True).collect()
+
+
+def python_number(text):
+    """The number rule spelled in plain Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    if re.fullmatch(r"[+-]?(inf|infinity)|nan", t.lower()):
+        return float(t.lower())
+    return None
+
+
+def test_number_reading_matches_plain_python_on_random_texts(spark):
+    rng = random.Random(11)
+    pieces = ["1", "23", "0", ".", "e", "E", "-", "+", " ", "\t", "5", "x", ",", "inf", "nan", "9e", "07"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = {r.i: r.v for r in df.select("i", parse_number(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        want = python_number(t)
+        if want is None:
+            assert got[i] is None, (t, got[i])
+        elif math.isnan(want):
+            assert math.isnan(got[i]), t
+        else:
+            assert got[i] == want, (t, got[i], want)
