@@ -102,12 +102,12 @@ def directory_summaries(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Per dataset: name_agg, age_agg, salary_agg over ``rows`` in file order.
 
     All three columns are profiled in one scan, the text built in chunks of
-    lines of one file; datasets whose files give no rows get the empty
-    summaries.
+    lines of one file; only the chunk rows meet the manifest.  Datasets
+    whose files give no rows get the empty summaries.
     """
-    tagged = with_dataset(rows, files)
     result = chunked_summaries(
-        tagged, STRINGS, NUMERICS, list(FILE_ORDER), chunk_by=[F.col("file_id"), line_block()], group_by=["dataset_id"]
+        rows, STRINGS, NUMERICS, list(FILE_ORDER), chunk_by=[F.col("file_id"), line_block()],
+        group_by=["dataset_id"], mapping=files, mapping_key=["file_id"],
     )
     return with_empty_groups(_datasets_of(files), result, ["dataset_id"], STRINGS, NUMERICS, summaries=True)
 
@@ -136,10 +136,15 @@ def csv_scan_by_header_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_directory_profile_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dataset, typed figures of name, age and salary (no concatenation)."""
+    """Per dataset, typed figures of name, age and salary (no concatenation).
+
+    Rows are folded into per-file partials first; only those meet the
+    manifest and are merged per dataset.
+    """
     lines = csv_lines(spark, folder)
     files = dataset_files(spark, folder, lines)
-    figures = profile(with_dataset(csv_text.scan_lines(lines), files), STRINGS, NUMERICS, group_by="dataset_id")
+    shards = partial_profiles(csv_text.scan_lines(lines), "file_id", STRINGS, NUMERICS)
+    figures = merge_profiles(regroup(shards, files, "file_id", "dataset_id"), "dataset_id")
     return with_empty_groups(_datasets_of(files), figures, ["dataset_id"], STRINGS, NUMERICS)
 
 
