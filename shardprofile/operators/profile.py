@@ -86,6 +86,7 @@ def profile_summaries(
     order_by: Sequence[str] | None = None,
     group_by: Sequence[str] | str | None = None,
     concat: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Profile rendered as one summary string per column, named ``<c>_agg``.
 
@@ -93,8 +94,20 @@ def profile_summaries(
     they are sorted by value with nulls last.  ``concat=False`` leaves the
     concatenation empty, which is the form to use on very large tables: the
     concatenated text of a column is a single cell and must fit one task.
+
+    With an order, rows are first range-partitioned by the group and order
+    keys, and each range partition is a chunk whose text is built by its own
+    task (see ``operators.concat.chunked_summaries``); a group larger than
+    one task spans several ranges.  ``ranges`` sets their number (the
+    session's shuffle partitions by default).
     """
     keys = _names(group_by)
+    if concat and order_by:
+        from shardprofile.operators.concat import chunked_summaries
+
+        n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = df.repartitionByRange(n, *keys, *order_by).withColumn("__range", F.spark_partition_id())
+        return chunked_summaries(ranged, strings, numerics, list(order_by), chunk_by=[F.col("__range")], group_by=keys)
     df = with_number_parts(df, numerics)
     aggs: list[Column] = []
     order_cols = [F.col(c) for c in (order_by or [])]

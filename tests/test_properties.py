@@ -198,3 +198,23 @@ def test_strict_profile_passes_clean_rows_and_names_the_bad_column(spark):
     spark.createDataFrame(rows_ + [(4, 2, 3, "Cy", "41", "n/a")], SCHEMA).write.parquet(f"{bad}/person_records.parquet")
     with pytest.raises(Exception, match="column salary"):
         people.strict_people_profile(spark, bad).collect()
+
+
+def test_range_chunked_summaries_equal_a_plain_python_concatenation(spark):
+    from shardprofile.operators.profile import profile_summaries
+
+    rng = random.Random(21)
+    data = [(rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 50), rng.choice(NAMES), rng.choice(NUMBERS)) for _ in range(700)]
+    df = spark.createDataFrame(data, "g long, k long, name string, age string")
+    results = [
+        sorted(tuple(r) for r in profile_summaries(df, ["name"], ["age"], order_by=["k"], group_by="g", ranges=n).collect())
+        for n in (1, 5, 13)
+    ]
+    assert results[0] == results[1] == results[2]
+    for g, name_agg, _ in results[0]:
+        ordered = sorted(
+            ((k, v) for gg, k, v, _ in data if gg == g),
+            key=lambda kv: (kv[0], kv[1] is not None, kv[1] or ""),
+        )
+        text = ", ".join("null" if v is None else v for _, v in ordered)
+        assert name_agg.startswith(f"Concatenated: {text} | Unique Count: "), (g, name_agg[:200])
