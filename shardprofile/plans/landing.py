@@ -55,7 +55,8 @@ def file_content_groups(records: DataFrame) -> DataFrame:
     """Files whose set of (line_no, name, age, salary) equals another file's.
 
     Each file's distinct rows get an order-free fingerprint (row count and two
-    independent sums of 64-bit and 32-bit row hashes).  Files sharing a
+    independent sums of 64-bit and 32-bit row hashes, summed as decimals so a
+    file of billions of rows cannot overflow them).  Files sharing a
     fingerprint are candidates, the smallest file_id of each candidate set
     its representative.  A candidate is confirmed only when every one of its
     rows is also a row of the representative: rows are compared by value
@@ -68,7 +69,7 @@ def file_content_groups(records: DataFrame) -> DataFrame:
     fp = content.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("bigint")).alias("h2"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
     )
     reps = fp.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("size"))
     candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep")
