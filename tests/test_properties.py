@@ -218,3 +218,18 @@ def test_range_chunked_summaries_equal_a_plain_python_concatenation(spark):
         )
         text = ", ".join("null" if v is None else v for _, v in ordered)
         assert name_agg.startswith(f"Concatenated: {text} | Unique Count: "), (g, name_agg[:200])
+
+
+def test_landing_days_and_batches_ignore_the_session_time_zone(spark, sf001):
+    from shardprofile.plans import people
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        days_utc = rows(people.daily_landing_profile(spark, sf001))
+        late_utc = rows(landing.late_files(spark, sf001))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert rows(people.daily_landing_profile(spark, sf001)) == days_utc
+        assert rows(landing.late_files(spark, sf001)) == late_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
