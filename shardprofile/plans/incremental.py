@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, state_columns
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
@@ -14,7 +13,16 @@ from shardprofile.plans.csv_jobs import typed_people_rows
 from shardprofile.plans.landing import latest_per_path
 from shardprofile.plans.people import NUMERICS, STRINGS
 from shardprofile.sources import csv_text
-from shardprofile.sources.storage import commit_version, fresh_path, latest_version, read_current, read_version
+from shardprofile.sources.storage import (
+    append_commit,
+    commit_version,
+    fresh_path,
+    latest_version,
+    new_folder,
+    read_commits,
+    read_current,
+    read_version,
+)
 from shardprofile.sources.tables import csv_lines, person_records, source_files
 
 PROFILE_COLUMNS = [
@@ -79,10 +87,8 @@ def incremental_people_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _max_committed(spark: SparkSession, path: str, column: str):
-    try:
-        return spark.read.parquet(path).agg(F.max(column)).collect()[0][0]
-    except AnalysisException:
-        return None
+    commits = read_commits(spark, path)
+    return None if commits is None else commits.agg(F.max(column)).collect()[0][0]
 
 
 # Landing batches per partition of the staged rows.
@@ -96,30 +102,26 @@ def batch_block(batch_id: F.Column) -> F.Column:
 def stage_by_batch(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     """Person rows tagged with their file's batch, staged once, partitioned by blocks of batches.
 
-    Batches beyond the last staged one are staged in one pass (rows whose
-    file is not in the manifest drop out) and committed; a pass stopped
-    half-way is redone, replacing only its own partitions.  A round starts
-    at the block of the first unstaged batch and rewrites that block whole,
-    so a block is never left holding only part of its batches.  Each step
-    of a run then reads only the blocks covering its batches instead of the
-    whole person table.
+    Batches beyond the last staged one are staged in one pass into a folder
+    of their own (rows whose file is not in the manifest drop out), and the
+    round is committed with the last batch it holds; a round stopped
+    half-way is never committed, and the next run stages those batches
+    again into a new folder.  Each step of a run then reads only the blocks
+    covering its batches instead of the whole person table.
     """
-    staged, commits = f"{state_dir}/staged", f"{state_dir}/staged_commits"
+    commits = f"{state_dir}/staged_commits"
     upto = _max_committed(spark, commits, "upto_batch")
     files = source_files(spark, folder).select("file_id", "batch_id")
     if upto is not None:
-        files = files.where(batch_block(F.col("batch_id")) >= F.lit((upto + 1) // BATCHES_PER_BLOCK))
+        files = files.where(F.col("batch_id") > F.lit(upto))
     newest = files.agg(F.max("batch_id")).collect()[0][0]
-    if upto is not None and newest is not None and newest <= upto:
-        newest = None
     if newest is not None:
         rows = person_records(spark, folder).join(files, "file_id").withColumn("batch_block", batch_block(F.col("batch_id")))
-        (
-            rows.hint("rebalance", "batch_block").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_block").parquet(staged)
-        )
-        spark.createDataFrame([(newest,)], "upto_batch bigint").write.mode("append").parquet(commits)
-    return spark.read.parquet(staged)
+        path = new_folder(f"{state_dir}/staged")
+        rows.hint("rebalance", "batch_block").write.partitionBy("batch_block").parquet(path)
+        append_commit(spark, commits, [(newest, path)], "upto_batch bigint, path string")
+    paths = [r["path"] for r in spark.read.parquet(commits).collect()]
+    return spark.read.parquet(*paths)
 
 
 def restartable_profile(
@@ -132,15 +134,15 @@ def restartable_profile(
     """Profile person records step by step with durable progress.
 
     Landing batches are taken in batch_id order, ``batches_per_step`` at a
-    time.  Each step writes its partial profile, then commits a row naming
-    the step's last batch; a restarted run reads the commits and resumes
-    after the last finished batch, so no file counts twice and none is
-    skipped.  Partials of steps that never committed are ignored.  Rows are
-    staged by batch first (``stage_by_batch``), so a step reads only its own
-    batches.  The final profile is merged from the committed partials and
-    written as a new version of the profile table, so results of earlier
-    runs stay readable.  ``stop_after_steps`` stops the run after that many
-    new steps.
+    time.  Each step writes its partial profile to a folder of its own, then
+    commits a row naming the step's last batch and that folder; a restarted
+    run reads the commits and resumes after the last finished batch, so no
+    file counts twice and none is skipped.  Folders of steps that never
+    committed are ignored, and nothing written before is rewritten.  Rows
+    are staged by batch first (``stage_by_batch``), so a step reads only its
+    own batches.  The final profile is merged from the committed partials
+    and committed as a new version of the profile table.
+    ``stop_after_steps`` stops the run after that many new steps.
     """
     commits = f"{state_dir}/commits"
     last = _max_committed(spark, commits, "last_batch")
@@ -157,24 +159,23 @@ def restartable_profile(
         in_blocks = F.col("batch_block").between(first // BATCHES_PER_BLOCK, final // BATCHES_PER_BLOCK)
         rows = records.where(in_blocks & F.col("batch_id").between(first, final))
         parts = partial_profiles(rows.withColumn("step", F.lit(first).cast("bigint")), "step", STRINGS, NUMERICS)
-        parts.states.drop("step").write.mode("overwrite").parquet(f"{state_dir}/states/step={first}")
-        parts.values.drop("step").write.mode("overwrite").parquet(f"{state_dir}/values/step={first}")
-        spark.createDataFrame([(first, final)], "step bigint, last_batch bigint").write.mode("append").parquet(commits)
+        path = new_folder(f"{state_dir}/steps")
+        parts.states.write.parquet(f"{path}/states")
+        parts.values.write.parquet(f"{path}/values")
+        append_commit(spark, commits, [(first, final, path)], "step bigint, last_batch bigint, path string")
     return _final_profile(spark, state_dir, True, records)
 
 
 def _final_profile(spark: SparkSession, state_dir: str, write: bool, records: DataFrame) -> DataFrame:
     """Merge the committed steps' partials; no commits give the profile of no rows."""
-    try:
-        committed = spark.read.parquet(f"{state_dir}/commits").select("step").distinct()
-    except AnalysisException:
-        committed = None
-    if committed is None:
+    commits = read_commits(spark, f"{state_dir}/commits")
+    paths = [] if commits is None else [r["path"] for r in commits.collect()]
+    if not paths:
         none = records.where(F.lit(False))
         profile = merge_profiles(partial_profiles(none, [], STRINGS, NUMERICS))
     else:
-        states = spark.read.parquet(f"{state_dir}/states").join(committed, "step", "left_semi")
-        values = spark.read.parquet(f"{state_dir}/values").join(committed, "step", "left_semi")
+        states = spark.read.parquet(*[f"{p}/states" for p in paths])
+        values = spark.read.parquet(*[f"{p}/values" for p in paths])
         profile = merge_profiles(PartialProfiles(states, values, ["step"], list(STRINGS), list(NUMERICS)))
     if write:
         version = commit_version(spark, f"{state_dir}/profile", profile.select(*PROFILE_COLUMNS))
@@ -249,12 +250,10 @@ def upsert_into(spark: SparkSession, table: str, rows: DataFrame, deliveries: Da
     version = latest_version(spark, table)
     existing = known = None
     if version is not None:
-        existing = read_version(spark, f"{table}", version)
-        known = spark.read.parquet(f"{table}/deliveries/v={version}")
+        existing = read_version(spark, table, version, "rows")
+        known = read_version(spark, table, version, "deliveries")
     kept, log = merge_by_path(existing, known, rows, deliveries)
-    nxt = 0 if version is None else version + 1
-    log.write.mode("overwrite").parquet(f"{table}/deliveries/v={nxt}")
-    commit_version(spark, table, kept)
+    commit_version(spark, table, kept, deliveries=log)
     return read_current(spark, table)
 
 

@@ -43,39 +43,66 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Highest committed version of a versioned table, None if it has none."""
+def new_folder(base: str) -> str:
+    """A folder name under ``base`` that no run has used."""
+    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def append_commit(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    """Record commit rows; each append adds files and never rewrites old ones."""
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+
+
+def read_commits(spark: SparkSession, path: str):
+    """The commit rows at ``path``, None before the first commit."""
     try:
-        rows = spark.read.parquet(f"{table}/_commits").agg({"version": "max"}).collect()
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    return rows[0][0]
 
 
-def read_version(spark: SparkSession, table: str, version: int):
-    return spark.read.parquet(f"{table}/v={version}")
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Highest committed version of a versioned table, None if it has none."""
+    commits = read_commits(spark, f"{table}/_commits")
+    return None if commits is None else commits.agg({"version": "max"}).collect()[0][0]
+
+
+def read_version(spark: SparkSession, table: str, version: int, part: str = "rows"):
+    """One part of a committed version of a versioned table."""
+    commits = spark.read.parquet(f"{table}/_commits")
+    path = commits.where((commits["version"] == version) & (commits["part"] == part)).collect()[0]["path"]
+    return spark.read.parquet(path)
 
 
-def commit_version(spark: SparkSession, table: str, df) -> int:
-    """Write ``df`` as the next version of ``table`` and record the commit.
+def commit_version(spark: SparkSession, table: str, df, **parts) -> int:
+    """Write ``df`` (and any further named ``parts``) as the next version of ``table``.
 
-    A version folder becomes visible only once its commit row is written,
-    so a run stopped half-way leaves the previous version current.
+    Every part goes to a folder no run has used; the version becomes
+    visible only once its commit rows are written, so a run stopped
+    half-way leaves the previous version current, and no earlier folder is
+    ever rewritten or removed.
     """
     current = latest_version(spark, table)
     version = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{table}/_commits")
+    written = []
+    for name, frame in {"rows": df, **parts}.items():
+        path = new_folder(f"{table}/{name}")
+        frame.write.parquet(path)
+        written.append((version, name, path))
+    append_commit(spark, f"{table}/_commits", written, "version bigint, part string, path string")
     return version
 
 
-def read_current(spark: SparkSession, table: str):
-    """The current version of a versioned table, None if it has none."""
+def read_current(spark: SparkSession, table: str, part: str = "rows"):
+    """A part of the current version of a versioned table, None if it has none."""
     version = latest_version(spark, table)
-    return None if version is None else read_version(spark, table, version)
+    return None if version is None else read_version(spark, table, version, part)
 
 
 def write_table(spark: SparkSession, df, path: str):
-    """Write ``df`` as a Parquet table at ``path`` and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path`` and return the written table.
+
+    The path must not exist yet: a table is never written over.
+    """
+    df.write.parquet(path)
     return spark.read.parquet(path)

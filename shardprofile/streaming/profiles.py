@@ -2,10 +2,11 @@
 
 A streaming profile keeps its state as durable tables rather than in the
 driver: every micro-batch folds its rows into a partial profile (numeric
-state per group, distinct values per group) and writes it under
-``<state>/states/epoch=N`` and ``<state>/values/epoch=N``.  A retried epoch
-overwrites its own folder, so no batch counts twice, and the streaming
-checkpoint records which input was consumed.  The current profile is the
+state per group, distinct values per group), writes it to a folder of its
+own and commits (epoch, folder).  A retried epoch adds a second complete
+copy and readers take one copy per epoch, so no batch counts twice and no
+folder is ever rewritten; the streaming checkpoint records which input was
+consumed.  The current profile is the
 merge of all epochs' partials, which equals the profile of all rows however
 they were split into micro-batches.
 
@@ -20,10 +21,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles
+from shardprofile.sources.storage import append_commit, new_folder, read_commits
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -70,20 +71,36 @@ def write_partials(
     numerics: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a query folding each micro-batch into per-epoch partial profiles."""
+    """Start a query folding each micro-batch into per-epoch partial profiles.
+
+    Each attempt at an epoch writes to a folder of its own and then commits
+    (epoch, folder); a retried epoch adds another complete copy rather than
+    rewriting the first, and readers take exactly one committed copy per
+    epoch.
+    """
     keys = list(group_by)
 
     def fold(batch: DataFrame, epoch: int) -> None:
         rows = prepare(batch) if prepare else batch
         shard = rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
         parts = partial_profiles(shard, ["epoch", *keys], strings, numerics)
-        parts.states.drop("epoch").write.mode("overwrite").parquet(f"{state_dir}/states/epoch={epoch}")
+        path = new_folder(f"{state_dir}/epochs")
+        parts.states.write.parquet(f"{path}/states")
         if parts.values is not None:
-            parts.values.drop("epoch").write.mode("overwrite").parquet(f"{state_dir}/values/epoch={epoch}")
+            parts.values.write.parquet(f"{path}/values")
+        append_commit(batch.sparkSession, f"{state_dir}/commits", [(epoch, path)], "epoch bigint, path string")
 
     return stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def committed_epochs(spark: SparkSession, state_dir: str) -> list[str]:
+    """One committed folder per epoch (the first by name when an epoch was retried)."""
+    commits = read_commits(spark, f"{state_dir}/commits")
+    if commits is None:
+        return []
+    return [r["path"] for r in commits.groupBy("epoch").agg(F.min("path").alias("path")).collect()]
+
+
 def read_profile(
     spark: SparkSession,
     state_dir: str,
@@ -95,16 +112,16 @@ def read_profile(
     """The current profile: the merge of every epoch's partial profile.
 
     ``empty_like`` (a batch DataFrame with the stream's columns) gives the
-    profile of no rows before the first epoch is written.
+    profile of no rows before the first epoch is committed.
     """
-    try:
-        states = spark.read.parquet(f"{state_dir}/states")
-        values = spark.read.parquet(f"{state_dir}/values") if strings else None
-    except AnalysisException:
+    paths = committed_epochs(spark, state_dir)
+    if not paths:
         if empty_like is None:
-            raise
+            raise ValueError(f"no committed epochs under {state_dir}")
         parts = partial_profiles(empty_like.where(F.lit(False)), list(group_by), strings, numerics)
         return merge_profiles(parts, list(group_by) or None)
+    states = spark.read.parquet(*[f"{p}/states" for p in paths])
+    values = spark.read.parquet(*[f"{p}/values" for p in paths]) if strings else None
     parts = PartialProfiles(states, values, ["epoch", *group_by], list(strings), list(numerics))
     return merge_profiles(parts, list(group_by) or None)
 

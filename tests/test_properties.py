@@ -73,8 +73,9 @@ def test_stream_of_many_batches_equals_batch_profile(spark):
     schema = spark.read.parquet(os.path.join(folder, "in")).drop("part").schema
     stream = folder_stream(spark, os.path.join(folder, "in", "*"), schema, files_per_batch=1)
     run_to_end(write_partials(stream, f"{folder}/state", f"{folder}/cp", ["file_id"], ["name"], ["age", "salary"]))
-    epochs = [p for p in os.listdir(f"{folder}/state/states") if p.startswith("epoch=")]
-    assert len(epochs) > 1
+    from shardprofile.streaming.profiles import committed_epochs
+
+    assert len(committed_epochs(spark, f"{folder}/state")) > 1
     streamed = read_profile(spark, f"{folder}/state", ["file_id"], ["name"], ["age", "salary"])
     batch = profile(spark.createDataFrame(data, SCHEMA), ["name"], ["age", "salary"], group_by="file_id")
     assert rows(streamed) == rows(batch)
