@@ -104,7 +104,7 @@ def stage_by_batch(spark: SparkSession, folder: str, state_dir: str) -> DataFram
 
     Batches beyond the last staged one are staged in one pass into a folder
     of their own (rows whose file is not in the manifest drop out), and the
-    round is committed with the last batch it holds; a round stopped
+    pass is committed with the last batch it holds; a pass stopped
     half-way is never committed, and the next run stages those batches
     again into a new folder.  Each step of a run then reads only the blocks
     covering its batches instead of the whole person table.
