@@ -112,3 +112,21 @@ def is_bad_number_text(text: Column) -> Column:
         & (F.length(t) > 0)
         & ~(t.rlike(DECIMAL_TEXT) | t.rlike(SPECIAL_TEXT))
     )
+
+
+def require_numbers(df: DataFrame, names, row_key: str | None = None) -> DataFrame:
+    """``df`` with each named text column checked: a missing or bad number fails the job.
+
+    The error names the column (and the row's ``row_key`` value when given);
+    the check runs inside the scan, so the job stops at the first bad value
+    it meets.
+    """
+    checked = []
+    for c in df.columns:
+        if c in names:
+            where = F.lit("") if row_key is None else F.concat(F.lit(f", {row_key} "), F.col(row_key).cast("string"))
+            message = F.concat(F.lit(f"column {c} holds a missing or non-numeric value"), where)
+            checked.append(F.when(is_number_text(F.col(c)), F.col(c)).otherwise(F.raise_error(message)).alias(c))
+        else:
+            checked.append(F.col(c))
+    return df.select(*checked)

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shardprofile.functions import render
-from shardprofile.functions.numbers import with_number_parts
+from shardprofile.functions.numbers import field_type, require_numbers, with_number_parts
 from shardprofile.operators.aggregates import (
     finish_numeric,
     numeric_state,
@@ -40,15 +41,21 @@ def profile(
     numerics: Sequence[str] = (),
     group_by: Sequence[str] | str | None = None,
     specials: str = "propagate",
+    on_bad: str = "skip",
 ) -> DataFrame:
     """Typed profile of ``strings`` and ``numerics`` in one aggregation.
 
     String columns give ``<c>_unique_count`` and ``<c>_total_count``; numeric
     columns (text is parsed as numbers) give ``<c>_sum``, ``_avg``, ``_min``,
     ``_max`` and ``_count``.  Without ``group_by`` the result is one row, also
-    for an empty input.
+    for an empty input.  Text that is no number is skipped, or, with
+    ``on_bad="error"``, fails the job naming the column.
     """
     keys = _names(group_by)
+    if on_bad == "error":
+        df = require_numbers(df, [n for n in numerics if isinstance(field_type(df, n), T.StringType)])
+    elif on_bad != "skip":
+        raise ValueError(f"unknown on_bad mode {on_bad!r}")
     df = with_number_parts(df, numerics)
     aggs: list[Column] = []
     for s in strings:

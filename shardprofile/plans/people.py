@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.functions import render
-from shardprofile.functions.numbers import is_bad_number_text, is_number_text, parse_number, with_number_parts
+from shardprofile.functions.numbers import is_bad_number_text, parse_number, require_numbers, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, numeric_state, state_columns, string_counts
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
@@ -186,18 +186,8 @@ def bad_number_fields(df: DataFrame) -> DataFrame:
 
 def strict_people_profile(spark: SparkSession, folder: str) -> DataFrame:
     """people_profile, failing on the first age or salary that is no number."""
-    df = person_records(spark, folder)
-    checked = df.select(
-        "name",
-        *[
-            F.when(is_number_text(F.col(c)), F.col(c))
-            .otherwise(F.raise_error(F.concat(F.lit(f"column {c} holds a missing or non-numeric value, record "),
-                                              F.col("record_id").cast("string"))))
-            .alias(c)
-            for c in NUMERICS
-        ],
-    )
-    return people_figures(checked)
+    df = person_records(spark, folder).select("record_id", *STRINGS, *NUMERICS)
+    return people_figures(require_numbers(df, NUMERICS, row_key="record_id"))
 
 
 def people_text_column_profiles(spark: SparkSession, folder: str) -> DataFrame:

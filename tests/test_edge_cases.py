@@ -258,3 +258,11 @@ def test_number_reading_matches_plain_python_on_random_texts(spark):
             assert math.isnan(got[i]), t
         else:
             assert got[i] == want, (t, got[i], want)
+
+
+def test_profile_can_fail_on_missing_or_bad_numbers(spark):
+    df = spark.createDataFrame([("1",), ("2",)], "v string")
+    assert profile(df, [], ["v"], on_bad="error").collect()[0].v_count == 2
+    bad = spark.createDataFrame([("1",), (None,), ("3",)], "v string")
+    with pytest.raises(Exception, match="column v"):
+        profile(bad, [], ["v"], on_bad="error").collect()
