@@ -37,3 +37,46 @@ def test_plan_pairs_no_rows_and_runs_no_python(spark, sf0001, name, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for operator in FORBIDDEN:
         assert operator not in plan, f"{name} plans {operator}"
+
+
+def children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def kind(node) -> str:
+    return node.getClass().getSimpleName()
+
+
+def reaches_rows_unaggregated(node, row_column: str) -> bool:
+    """Whether a path from ``node`` reaches a scan with ``row_column`` without an Aggregate."""
+    name = kind(node)
+    if name == "Aggregate":
+        return False
+    if name == "LogicalRelation":
+        output = node.output()
+        return any(output.apply(i).name() == row_column for i in range(output.size()))
+    return any(reaches_rows_unaggregated(c, row_column) for c in children(node))
+
+
+def joins(node):
+    found = [node] if kind(node) == "Join" else []
+    for c in children(node):
+        found += joins(c)
+    return found
+
+
+PRE_AGGREGATED = [
+    people.people_profile_by_batch, people.daily_landing_profile, people.folder_profiles,
+    csv_jobs.people_dataset_profile, approx.approx_unique_names_by_batch,
+]
+
+
+@pytest.mark.parametrize("job", PRE_AGGREGATED, ids=[j.__name__ for j in PRE_AGGREGATED])
+def test_person_rows_are_aggregated_before_any_join(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    found = joins(plan)
+    assert found, "expected the manifest to be joined"
+    for join in found:
+        for side in children(join):
+            assert not reaches_rows_unaggregated(side, "record_id"), f"{job.__name__} joins raw person rows"
