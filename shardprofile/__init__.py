@@ -6,6 +6,23 @@ count) in one scan, built only from Spark's own aggregates.  Profiles of
 shards merge into the profile of the whole table.
 """
 
+from shardprofile.functions.numbers import parse_number
+from shardprofile.functions.profiles import numeric_profile, numeric_summary, string_profile, string_summary
+from shardprofile.operators.partials import merge_profiles, partial_profiles
 from shardprofile.operators.profile import profile, profile_summaries, record_count
+from shardprofile.sources.csv_files import read_csv_folder, with_read_order
 
-__all__ = ["profile", "profile_summaries", "record_count"]
+__all__ = [
+    "merge_profiles",
+    "numeric_profile",
+    "numeric_summary",
+    "parse_number",
+    "partial_profiles",
+    "profile",
+    "profile_summaries",
+    "read_csv_folder",
+    "record_count",
+    "string_profile",
+    "string_summary",
+    "with_read_order",
+]
