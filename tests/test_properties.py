@@ -234,3 +234,38 @@ def test_landing_days_and_batches_ignore_the_session_time_zone(spark, sf001):
         assert rows(landing.late_files(spark, sf001)) == late_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stream_recovers_from_a_failed_batch_and_counts_a_retried_epoch_once(spark):
+    from shardprofile.sources.storage import append_commit, new_folder
+    from shardprofile.streaming.profiles import committed_epochs
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    data = people_rows(13, 600)
+    for i in range(3):
+        spark.createDataFrame(data[i::3], SCHEMA).write.parquet(f"{folder}/in/part={i}")
+    schema = spark.createDataFrame(data[:1], SCHEMA).schema
+    failures = {"left": 1}
+
+    def flaky(batch):
+        if failures["left"] and len(committed_epochs(spark, f"{folder}/state")) == 1:
+            failures["left"] -= 1
+            raise RuntimeError("made-up failure of one micro-batch, for the test")
+        return batch
+
+    def start():
+        stream = folder_stream(spark, f"{folder}/in/*", schema, files_per_batch=1)
+        return write_partials(stream, f"{folder}/state", f"{folder}/cp", [], ["name"], ["age", "salary"], prepare=flaky)
+
+    with pytest.raises(Exception):
+        run_to_end(start())
+    run_to_end(start())
+    batch = profile(spark.createDataFrame(data, SCHEMA), ["name"], ["age", "salary"])
+    assert rows(read_profile(spark, f"{folder}/state", [], ["name"], ["age", "salary"])) == rows(batch)
+    first = committed_epochs(spark, f"{folder}/state")[0]
+    copy = new_folder(f"{folder}/state/epochs")
+    for part in ("states", "values"):
+        spark.read.parquet(f"{first}/{part}").write.parquet(f"{copy}/{part}")
+    epoch = spark.read.parquet(f"{folder}/state/commits").where(f"path = '{first}'").collect()[0]["epoch"]
+    append_commit(spark, f"{folder}/state/commits", [(epoch, copy)], "epoch bigint, path string")
+    assert rows(read_profile(spark, f"{folder}/state", [], ["name"], ["age", "salary"])) == rows(batch)
