@@ -56,3 +56,13 @@ def test_dataset_column_estimates(spark, sf001):
     got = datasets.approx_dataset_column_unique(spark, sf001).join(exact, ["dataset_id", "column_name"])
     within_bounds([((r.dataset_id, r.column_name), r.unique_estimate, r.exact) for r in got.collect()])
     assert got.count() == exact.count()
+
+
+def test_per_file_sketches_merge_to_the_whole_table_estimate(spark, sf001):
+    from shardprofile.operators.distinct import merge_sketches, null_flag, sketch, sketch_estimate
+
+    rows = person_records(spark, sf001)
+    per_file = rows.groupBy("file_id").agg(sketch(F.col("name")).alias("sk"), null_flag(F.col("name")).alias("n"))
+    merged = per_file.agg((sketch_estimate(merge_sketches(F.col("sk"))) + F.max("n")).alias("e")).collect()[0][0]
+    direct = approx.approx_name_unique_count(spark, sf001).collect()[0][0]
+    assert merged == direct
