@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import language
+from shardprofile.llm import language, simhash
 from shardprofile.sources.tables import table_path
 
 
@@ -24,3 +24,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~language.is_held_out(F.col("doc_id"))))
     inputs = docs.select("doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "text")
     return language.identify(inputs, model)
+
+
+def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(_read(spark, folder, "documents", "doc_id", "text"))
+    fingerprint = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
+    return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
