@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import language, simhash
+from shardprofile.llm import language, lines, mixing, shards, simhash
 from shardprofile.sources.tables import table_path
 
 
@@ -31,3 +31,24 @@ def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(_read(spark, folder, "documents", "doc_id", "text"))
     fingerprint = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, as a digest of what is left."""
+    docs = lines.drop_repeated_lines(_read(spark, folder, "documents", "doc_id", "text"))
+    kept = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
+    return docs.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
+    """The shard of every document, none over ``max_bytes`` of text."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    sharded = shards.deal_into_shards(docs, max_bytes)
+    return sharded.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard", "shard_bytes")
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    mixed = mixing.mix(_read(spark, folder, "documents", "doc_id", "source", "text"))
+    taken = F.col("size") * F.col("copies")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
