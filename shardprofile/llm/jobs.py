@@ -7,10 +7,13 @@ toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import language, lines, mixing, shards, simhash
+from shardprofile.llm import language, lines, mixing, shards, simhash, tokens
 from shardprofile.sources.tables import table_path
 
 
@@ -52,3 +55,15 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(_read(spark, folder, "documents", "doc_id", "source", "text"))
     taken = F.col("size") * F.col("copies")
     return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def document_token_counts(
+    spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json", max_tokens: int = 1024
+) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of ``max_tokens``.
+
+    ``tokenizer`` is a file's path, or its name in the folder that TOKENIZER_DIR names.
+    """
+    settings = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer).read_text(encoding="utf-8")
+    counted = tokens.count_tokens(_read(spark, folder, "documents", "doc_id", "text"), settings)
+    return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
