@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import language, lines, mixing, shards, simhash, tokens
+from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens
 from shardprofile.sources.tables import table_path
 
 
@@ -67,3 +67,15 @@ def document_token_counts(
     settings = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer).read_text(encoding="utf-8")
     counted = tokens.count_tokens(_read(spark, folder, "documents", "doc_id", "text"), settings)
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    benchmark = _read(spark, folder, "benchmark", "item_id", "text")
+    found = contamination.find_passages(_read(spark, folder, "documents", "doc_id", "text"), benchmark)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
