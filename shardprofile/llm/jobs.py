@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens
+from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, vectors
 from shardprofile.sources.tables import table_path
 
 
@@ -79,3 +79,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicate_vectors(_read(spark, folder, "embeddings", "vec_id", "embedding"))
