@@ -1,0 +1,52 @@
+"""Exact nearest vectors by cosine from an inverted index with block maxima."""
+
+from __future__ import annotations
+
+import numpy as np
+
+BLOCK = 64
+
+
+class BlockMaxIndex:
+    """Index of sparse unit vectors, given as (term numbers, weights) each.
+
+    Postings are cut into blocks of consecutive vectors, and the largest weight of
+    every term in every block is kept.  A query adds these up to bound the cosines
+    of a block, and stops at the first block that cannot hold a nearer vector.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+        sizes = [len(terms) for terms, _ in vectors]
+        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.empty(0, np.int64)
+        weights = np.concatenate([w for _, w in vectors]) if vectors else np.empty(0)
+        rows = np.repeat(np.arange(len(vectors)), sizes)
+        order = np.lexsort((rows, terms))
+        terms, self.rows, self.weights = terms[order], rows[order], weights[order]
+        self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
+        cells = terms * self.blocks + self.rows // BLOCK if self.blocks else terms
+        self.bounds = np.searchsorted(cells, np.arange(n_terms * self.blocks + 1)).reshape(-1)
+        self.peaks = np.zeros(n_terms * self.blocks)
+        np.maximum.at(self.peaks, cells, self.weights)
+        self.peaks = self.peaks.reshape(n_terms, self.blocks)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest vectors that share a term, nearest first, and their cosines.
+
+        Vectors equally near come in order of their number.
+        """
+        limits = weights @ self.peaks[terms]
+        best_rows, best = np.empty(0, np.int64), np.empty(0)
+        for block in np.argsort(-limits, kind="stable"):
+            if limits[block] <= 0 or len(best) == k and limits[block] < best[-1] - 1e-12:
+                break
+            cosines = np.zeros(BLOCK)
+            for term, weight in zip(terms, weights):
+                cell = term * self.blocks + block
+                own = slice(self.bounds[cell], self.bounds[cell + 1])
+                cosines[self.rows[own] - block * BLOCK] += weight * self.weights[own]
+            found = np.flatnonzero(cosines)
+            rows = np.concatenate([best_rows, found + block * BLOCK])
+            cosines = np.round(np.concatenate([best, cosines[found]]), 12)
+            first = np.lexsort((rows, -cosines))[:k]
+            best_rows, best = rows[first], cosines[first]
+        return best_rows, best

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, vectors
+from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, toxicity, vectors
 from shardprofile.sources.tables import table_path
 
 
@@ -84,3 +84,14 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.near_duplicate_vectors(_read(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    labels = _read(spark, folder, "labels", "doc_id", "toxic").where(~language.is_held_out(F.col("doc_id")))
+    scored = toxicity.score_toxicity(docs, labels)
+    return scored.select(
+        "doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence",
+    )
