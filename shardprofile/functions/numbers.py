@@ -20,8 +20,9 @@ SPECIAL_TEXT = r"^(?i)([+-]?(inf|infinity)|nan)$"
 
 # Scale of the decimal used for exact sums: texts with up to this many
 # fraction digits are summed without any rounding.
-EXACT_SCALE = 9
+EXACT_SCALE = 18
 EXACT_TYPE = f"decimal(38,{EXACT_SCALE})"
+LARGEST_EXACT = 1e19
 
 
 # White space trimmed from number texts and header names: space, tab, line
@@ -72,7 +73,7 @@ def parts_inputs(t: Column, kind: Column) -> tuple[Column, Column, Column]:
     """(double value, exact decimal, is-finite flag) from trimmed text and kind."""
     return (
         F.when(kind != NOT_A_NUMBER, t.try_cast("double")),
-        F.when(kind == DECIMAL, t.try_cast(EXACT_TYPE)),
+        F.when(kind == DECIMAL, _lossless(t)),
         kind == DECIMAL,
     )
 
@@ -97,11 +98,17 @@ def parse_number(text: Column) -> Column:
 def exact_decimal(text: Column) -> Column:
     """The exact decimal value of a finite number text, null otherwise.
 
-    Values beyond the range of the decimal type are null as well; callers
-    compare counts to tell such values from missing ones.
+    Values that the decimal type cannot hold without loss are null as well;
+    callers compare counts to tell such values from missing ones.
     """
     t = trimmed(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(EXACT_TYPE))
+    return F.when(t.rlike(DECIMAL_TEXT), _lossless(t))
+
+
+def _lossless(number_text: Column) -> Column:
+    """The exact decimal of a number text, null when it is another double than the text."""
+    exact = number_text.try_cast(EXACT_TYPE)
+    return F.when(exact.cast("double") == number_text.try_cast("double"), exact)
 
 
 def is_bad_number_text(text: Column) -> Column:

@@ -10,8 +10,9 @@ Numeric state of a column ``p``:
 
     p__n      rows whose text is a number (finite or special)
     p__fin    rows whose text is a finite decimal number
-    p__decn   finite rows that fit the exact decimal type
-    p__dec    exact decimal sum of those rows (null on overflow)
+    p__decn   finite rows that the exact sums hold without loss
+    p__dec    exact decimal sum of the smaller ones (null on overflow)
+    p__big    exact sum of those too large for it (null on overflow)
     p__fsum   plain double sum (used only when the exact sum is unusable)
     p__min    minimum; Spark orders NaN above every number
     p__max    maximum; NaN here means the column holds a NaN
@@ -25,12 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardprofile.functions.numbers import (
     EXACT_TYPE,
+    LARGEST_EXACT,
     exact_decimal,
     field_type,
     is_decimal_text,
@@ -40,7 +42,8 @@ from shardprofile.functions.numbers import (
 
 NUMERIC_FIGURES = ("sum", "avg", "min", "max", "count")
 STRING_FIGURES = ("unique_count", "total_count")
-STATE_SUFFIXES = ("n", "fin", "decn", "dec", "fsum", "min", "max")
+STATE_SUFFIXES = ("n", "fin", "decn", "dec", "big", "fsum", "min", "max")
+EXACT_SUMS = ("dec", "big")
 
 _INF = float("inf")
 
@@ -67,11 +70,14 @@ def value_inputs(c: Column, text: bool) -> tuple[Column, Column, Column]:
 
 def numeric_state_from_values(prefix: str, v: Column, dec: Column, finite: Column) -> list[Column]:
     """Aggregates giving the mergeable numeric state of one column."""
+    # The shortest text of a double beyond the exact type's range is a whole number.
+    big = F.when(finite & dec.isNull() & (F.abs(v) >= LARGEST_EXACT), v.try_cast("decimal(38,0)"))
     return [
         F.count(v).alias(f"{prefix}__n"),
         F.count(F.when(finite, 1)).alias(f"{prefix}__fin"),
-        F.count(dec).alias(f"{prefix}__decn"),
-        F.try_sum(dec).alias(f"{prefix}__dec"),
+        F.count(F.when(dec.isNotNull() | big.isNotNull(), 1)).alias(f"{prefix}__decn"),
+        F.try_sum(F.coalesce(dec, F.lit(0).cast(EXACT_TYPE))).alias(f"{prefix}__dec"),
+        F.try_sum(F.coalesce(big, F.lit(0).cast("decimal(38,0)"))).alias(f"{prefix}__big"),
         F.sum(v).alias(f"{prefix}__fsum"),
         F.min(v).alias(f"{prefix}__min"),
         F.max(v).alias(f"{prefix}__max"),
@@ -84,6 +90,14 @@ def numeric_state(df: DataFrame, name: str, prefix: str | None = None) -> list[C
     return numeric_state_from_values(prefix or name, v, dec, finite)
 
 
+def merged_exact_sum(part: Column, n: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of exact sums, null when a part with rows has none because it overflowed."""
+    overflowed, total = F.max(part.isNull() & (n > 0)), F.try_sum(part)
+    if window is not None:
+        overflowed, total = overflowed.over(window), total.over(window)
+    return F.when(~F.coalesce(overflowed, F.lit(False)), total)
+
+
 def merge_numeric_state(prefix: str) -> list[Column]:
     """Aggregates that merge rows of numeric state into one state."""
     def s(k: str) -> Column:
@@ -93,7 +107,7 @@ def merge_numeric_state(prefix: str) -> list[Column]:
         F.sum(s("n")).alias(f"{prefix}__n"),
         F.sum(s("fin")).alias(f"{prefix}__fin"),
         F.sum(s("decn")).alias(f"{prefix}__decn"),
-        F.try_sum(s("dec")).alias(f"{prefix}__dec"),
+        *[merged_exact_sum(s(k), s("n")).alias(f"{prefix}__{k}") for k in EXACT_SUMS],
         F.sum(s("fsum")).alias(f"{prefix}__fsum"),
         F.min(s("min")).alias(f"{prefix}__min"),
         F.max(s("max")).alias(f"{prefix}__max"),
@@ -128,8 +142,8 @@ def finish_numeric_from(s: Callable[[str], Column], out: str | None, specials: s
     has_nan = F.coalesce(F.isnan(s("max")), F.lit(False))
     pos_inf = F.coalesce(s("max") == _INF, F.lit(False))
     neg_inf = F.coalesce(s("min") == -_INF, F.lit(False))
-    exact_ok = (s("decn") == s("fin")) & s("dec").isNotNull()
-    finite_sum = F.when(exact_ok, s("dec").cast("double")).otherwise(s("fsum"))
+    exact_ok = (s("decn") == s("fin")) & s("dec").isNotNull() & s("big").isNotNull()
+    finite_sum = F.when(exact_ok, s("dec").cast("double") + s("big").cast("double")).otherwise(s("fsum"))
     if specials == "propagate":
         total = (
             F.when(n == 0, F.lit(0.0))
@@ -146,7 +160,13 @@ def finish_numeric_from(s: Callable[[str], Column], out: str | None, specials: s
         )
     else:
         raise ValueError(f"unknown specials mode {specials!r}")
-    avg = F.when(n == 0, F.lit(0.0)).otherwise(total / n)
+    # Decimal division keeps 27 fraction digits of a small sum and 18 of a large one, enough to round once.
+    rows = n.try_cast("decimal(10,0)")
+    exact_avg = F.coalesce(
+        F.try_divide(s("dec").try_cast("decimal(29,18)"), rows), F.try_divide(s("dec").try_cast("decimal(38,18)"), rows)
+    ).cast("double")
+    use_exact = exact_ok & (s("big") == 0) & (F.abs(exact_avg) > 1e-10) & ~(has_nan | pos_inf | neg_inf)
+    avg = F.when(n == 0, F.lit(0.0)).when(use_exact, exact_avg).otherwise(total / n)
     lo = F.when(has_nan, F.lit(float("nan"))).otherwise(s("min"))
 
     def name(k: str) -> str:

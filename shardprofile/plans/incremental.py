@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, state_columns
+from shardprofile.operators.aggregates import EXACT_SUMS, finish_numeric, merge_numeric_state, merged_exact_sum, state_columns
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
 from shardprofile.plans import reference_sql as sql
 from shardprofile.plans.csv_jobs import SCAN_WITH as CSV_WITH
@@ -76,8 +76,8 @@ def _running(col: str, w: Window) -> F.Column:
         return F.min(col).over(w).alias(col)
     if suffix == "max":
         return F.max(col).over(w).alias(col)
-    if suffix == "dec":
-        return F.try_sum(col).over(w).alias(col)
+    if suffix in EXACT_SUMS:
+        return merged_exact_sum(F.col(col), F.col(f"{col.rsplit('__', 1)[0]}__n"), w).alias(col)
     return F.sum(col).over(w).alias(col)
 
 
@@ -128,7 +128,7 @@ def restartable_profile(
     spark: SparkSession,
     folder: str,
     state_dir: str,
-    batches_per_step: int = 512,
+    batches_per_step: int = 32,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
     """Profile person records step by step with durable progress.
