@@ -206,7 +206,7 @@ def partition_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
     distinct names (an array bounded by the partition's size), which are
     exactly what a merge of partitions needs.
     """
-    scan = person_records(spark, folder, spread=False)
+    scan = person_records(spark, folder)
     df = with_number_parts(scan.withColumn("partition_id", F.spark_partition_id()), NUMERICS)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for n in NUMERICS:

@@ -4,12 +4,6 @@ All tables are Parquet, one dataset per table under a common folder:
 ``datasets``, ``source_files``, ``person_records``, ``csv_lines`` and
 ``field_cells``.  Readers select only the columns a job needs, so Spark
 prunes the scan.
-
-A row table stored as fewer splits than the session has cores (a single
-Parquet row group cannot be split) would be parsed by one task.  Such scans
-are spread by hash of the table's row key first, which is even whatever the
-skew of files, and lets a later de-duplication by that key reuse the
-partitioning.  A table of many splits is read as it is.
 """
 
 from __future__ import annotations
@@ -23,28 +17,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Row key of each row table: copies of a row share it.
-ROW_KEYS = {
-    "person_records": ("record_id",),
-    "csv_lines": ("file_id", "line_no"),
-    "field_cells": ("file_id", "line_no", "column_name"),
-}
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """One landing table of ``folder``, spread over the cores when stored in too few splits."""
-    df = spark.read.parquet(table_path(folder, name))
-    keys = ROW_KEYS.get(name)
-    if spread and keys:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *keys)
-    return df
-
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One landing table of ``folder``, partitioned as it is stored."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def person_records(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    return read_table(spark, folder, "person_records", spread)
+def person_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "person_records")
 
 
 def source_files(spark: SparkSession, folder: str) -> DataFrame:
