@@ -80,7 +80,7 @@ def unique_cells(spark: SparkSession, folder: str, cells: DataFrame | None = Non
 def matched_cells(cells: DataFrame, listed: DataFrame) -> DataFrame:
     """Cells of listed columns once each, named as listed, with kind and position."""
     lst = listed.select("dataset_id", "key", F.col("column_name").alias("listed_name"), "kind", "pos").distinct()
-    matched = cells.join(lst, ["dataset_id", "key"]).dropDuplicates(["file_id", "line_no", "column_name", "listed_name"])
+    matched = cells.join(lst, ["dataset_id", "key"]).dropDuplicates(["file_id", "line_no", "column_name", "listed_name", "kind"])
     return matched.drop("column_name").withColumnRenamed("listed_name", "column_name")
 
 

@@ -66,10 +66,12 @@ def file_content_groups(records: DataFrame) -> DataFrame:
     """
     cols = ["line_no", "name", "age", "salary"]
     content = records.select("file_id", *cols).distinct()
+    # Hashes pass over nulls, so the flags tell a value from the same one a column further on.
+    hashed = [*cols, *(F.col(c).isNull() for c in cols)]
     fp = content.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
+        F.sum(F.xxhash64(*hashed).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*hashed).cast("decimal(38,0)")).alias("h2"),
     )
     reps = fp.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("size"))
     candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep")
