@@ -2,6 +2,7 @@
 
     python -m shardprofile people_profile_report /data/landing
     python -m shardprofile csv_directory_profile /data/landing --rows 50
+    python -m shardprofile profile-csv-folder /data/people
 
 Results print untruncated.  A result made only of a ``report`` column (and
 its keys) prints each report as plain lines of text.
@@ -11,9 +12,11 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from shardprofile.plans import approx, csv_jobs, datasets, incremental, landing, people, streams
 
+CSV_FOLDER = "profile-csv-folder"
 MODULES = (people, csv_jobs, datasets, landing, incremental, approx, streams)
 
 
@@ -26,9 +29,9 @@ def find_job(name: str):
 
 
 def print_result(df, rows: int) -> None:
-    """Print ``df`` untruncated; reports print as their own lines."""
+    """Print ``df`` untruncated; reports print as their own lines, all of them."""
     if "report" in df.columns:
-        for row in df.limit(rows).collect():
+        for row in df.toLocalIterator():
             keys = [f"{k}={row[k]}" for k in df.columns if k != "report"]
             if keys:
                 print(" ".join(keys))
@@ -38,16 +41,28 @@ def print_result(df, rows: int) -> None:
     df.show(rows, truncate=False)
 
 
+def profile_csv_folder(spark, path: str) -> None:
+    """Print the profile of a folder of CSV files, the time it took and the number of records."""
+    began = time.monotonic()
+    result = csv_jobs.csv_folder_profile(spark, path)
+    result.drop("record_count").show(truncate=False)
+    print(f"Elapsed: {round(1000 * (time.monotonic() - began))} ms")
+    print(f"Records: {result.select('record_count').first()[0]}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shardprofile", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="job name, for example people_profile_report")
-    parser.add_argument("tables", help="folder holding the landing tables")
-    parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument("job", help=f"job name, for example people_profile_report, or {CSV_FOLDER}")
+    parser.add_argument("folder", help=f"folder holding the landing tables, or the CSV files for {CSV_FOLDER}")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print of a result that is no report")
     args = parser.parse_args(argv)
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"shardprofile {args.job}").getOrCreate()
-    print_result(find_job(args.job)(spark, args.tables), args.rows)
+    if args.job == CSV_FOLDER:
+        profile_csv_folder(spark, args.folder)
+    else:
+        print_result(find_job(args.job)(spark, args.folder), args.rows)
 
 
 if __name__ == "__main__":

@@ -380,3 +380,13 @@ def folder_scan_by_first_header(spark: SparkSession, root: str) -> DataFrame:
     from shardprofile.sources.csv_files import read_csv_folder
 
     return read_csv_folder(spark, root, columns=None)
+
+
+def csv_folder_profile(spark: SparkSession, path: str) -> DataFrame:
+    """name_agg, age_agg, salary_agg and record_count of a plain folder of CSV files."""
+    from shardprofile.sources.csv_files import read_csv_folder_lines
+
+    rows = read_csv_folder_lines(spark, path)
+    chunks = [F.col("__file"), F.col("__block"), F.floor(F.col("__seq") / F.lit(LINES_PER_CHUNK))]
+    summaries = chunked_summaries(rows, STRINGS, NUMERICS, ["__file", "__block", "__seq"], chunk_by=chunks)
+    return summaries.withColumn("record_count", F.lit(rows.count()).cast("bigint"))

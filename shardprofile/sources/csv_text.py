@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from shardprofile.functions.numbers import trimmed
 
-# One field: a comma, then a quoted field (runs of non-quotes or doubled
-# quotes between quotes) or an unquoted run of non-commas.  Lines are read
-# with a comma put in front, so every field, empty ones included, starts
-# with the comma it consumes.  Possessive quantifiers keep long fields from
-# backtracking.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field: a comma, then any mix of quoted parts, in which commas and doubled
+# quotes are text, and other characters than commas.  A quote that is never
+# closed is such a character.  Lines are read with a comma put in front, so every
+# field, empty ones included, starts with the comma it consumes.  Possessive
+# quantifiers keep long fields from backtracking.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
 TRAILING_CR = r"\r\z"
 BOM = "\ufeff"
 PERSON_COLUMNS = ("name", "age", "salary")
