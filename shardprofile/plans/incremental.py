@@ -16,12 +16,15 @@ from shardprofile.sources import csv_text
 from shardprofile.sources.storage import (
     append_commit,
     commit_version,
+    committed_rows,
     fresh_path,
     latest_version,
+    new_attempt,
     new_folder,
     read_commits,
     read_current,
     read_version,
+    write_attempt,
 )
 from shardprofile.sources.tables import csv_lines, person_records, source_files
 
@@ -29,43 +32,66 @@ PROFILE_COLUMNS = [
     "name_unique_count", "name_total_count",
     *[f"{n}_{k}" for n in NUMERICS for k in ("sum", "avg", "min", "max", "count")],
 ]
+RUNNING_SCHEMA = ", ".join(f"{c} {'bigint' if c.endswith(('_id', '_count')) else 'double'}" for c in ("batch_id", *PROFILE_COLUMNS))
 
 
-def batch_partials(spark: SparkSession, folder: str) -> PartialProfiles:
-    """Per-file partial profiles tagged with the landing batch of each file."""
-    per_file = partial_profiles(person_records(spark, folder), "file_id", STRINGS, NUMERICS)
-    files = source_files(spark, folder).select("file_id", "batch_id")
-    return regroup(per_file, files, "file_id", "batch_id")
+def advance_running_profile(spark: SparkSession, records: DataFrame, files: DataFrame, state_dir: str) -> None:
+    """Carry the running person profile on over the batches not yet in it.
+
+    ``files`` names the landing batch of each file.  The state holds the running
+    figures after each batch and the names met so far, so a call reads the rows of
+    new batches, the figures of the last one and those names.  A call stopped
+    half-way is never committed, and the next one starts from the same state.
+    Batches up to the last one taken are closed: rows that arrive for them later
+    are not counted.
+    """
+    commits = read_commits(spark, f"{state_dir}/commits")
+    latest = known = None
+    if commits is not None:
+        upto, attempt = commits.agg(F.max("upto"), F.max_by("attempt", "upto")).first()
+        files = files.where(F.col("batch_id") > upto)
+        records = records.join(files.select("file_id"), "file_id", "left_semi")
+        latest = spark.read.parquet(f"{state_dir}/running/attempt={attempt}").where(F.col("batch_id") == upto)
+        known = committed_rows(spark, f"{state_dir}/names", commits).select(F.col("value").alias("known"))
+    parts = regroup(partial_profiles(records, "file_id", STRINGS, NUMERICS), files, "file_id", "batch_id")
+    names = parts.values.groupBy("value").agg(F.min("batch_id").alias("batch_id"))
+    if known is not None:
+        names = names.join(known, F.col("value").eqNullSafe(F.col("known")), "left_anti")
+    attempt = new_attempt()
+    names = write_attempt(spark, names, f"{state_dir}/names", attempt)
+    running = write_attempt(spark, running_states(parts.states, names, latest), f"{state_dir}/running", attempt)
+    upto = running.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        append_commit(spark, f"{state_dir}/commits", [(upto, attempt)], "upto bigint, attempt string")
 
 
-def running_profiles(parts: PartialProfiles, order: str) -> DataFrame:
-    """Profile of all rows up to and including each value of ``order``.
+def running_states(states: DataFrame, names: DataFrame, latest: DataFrame | None) -> DataFrame:
+    """Profile state of all rows up to and including each batch of ``states``.
 
-    Numeric state is merged per step and accumulated with running window
-    aggregates over the steps (one row per step).  The running distinct count
-    comes from the step in which each name first appears, so no step ever
-    re-reads the names of earlier steps.
+    ``names`` has each new name with the batch that first holds it and ``latest``
+    the running state before these batches.  The windows run over one row per batch.
     """
     cols = [c for n in NUMERICS for c in state_columns(n)]
-    per_step = parts.states.groupBy(order).agg(
-        F.sum("rows").alias("rows"), *[a for n in NUMERICS for a in merge_numeric_state(n)]
-    )
-    upto = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_step.select(
-        order,
-        F.sum("rows").over(upto).alias("rows"),
-        *[_running(c, upto) for c in cols],
-    )
-    first_seen = parts.values.where(F.col("column") == "name").groupBy("value").agg(F.min(order).alias(order))
-    new_names = first_seen.groupBy(order).agg(F.count(F.lit(1)).alias("new"))
-    uniques = per_step.select(order).join(new_names, order, "left").select(
-        order, F.sum(F.coalesce("new", F.lit(0))).over(upto).alias("name_unique_count")
-    )
-    joined = running.join(uniques, order)
-    return joined.select(
-        order,
-        F.col("name_unique_count").cast("bigint"),
-        F.col("rows").cast("bigint").alias("name_total_count"),
+    per_batch = states.groupBy("batch_id").agg(F.sum("rows").alias("rows"), *[a for n in NUMERICS for a in merge_numeric_state(n)])
+    new_names = names.groupBy("batch_id").agg(F.count(F.lit(1)).alias("names"))
+    steps = per_batch.join(new_names, "batch_id", "left").fillna(0, ["names"]).withColumn("new", F.lit(True))
+    if latest is not None:
+        steps = steps.unionByName(latest.withColumn("new", F.lit(False)))
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.select(
+        "batch_id", "new", *[F.sum(c).over(upto).alias(c) for c in ("rows", "names")], *[_running(c, upto) for c in cols]
+    ).where("new").drop("new")
+
+
+def running_profile(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The running profile after each batch taken so far, None before the first."""
+    commits = read_commits(spark, f"{state_dir}/commits")
+    if commits is None:
+        return None
+    return committed_rows(spark, f"{state_dir}/running", commits).select(
+        "batch_id",
+        F.col("names").alias("name_unique_count"),
+        F.col("rows").alias("name_total_count"),
         *[c for n in NUMERICS for c in finish_numeric(n)],
     )
 
@@ -81,9 +107,19 @@ def _running(col: str, w: Window) -> F.Column:
     return F.sum(col).over(w).alias(col)
 
 
-def incremental_people_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Running person profile after each landing batch."""
-    return running_profiles(batch_partials(spark, folder), "batch_id")
+def incremental_people_profile(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Running person profile after each landing batch.
+
+    With the ``state_dir`` of an earlier run only batches landed since are read;
+    without one the run starts from nothing.
+    """
+    state_dir = state_dir or fresh_path(spark, "running-profile")
+    files = source_files(spark, folder).select("file_id", "batch_id")
+    advance_running_profile(spark, person_records(spark, folder), files, state_dir)
+    profile = running_profile(spark, state_dir)
+    if profile is None:
+        return spark.createDataFrame([], RUNNING_SCHEMA)
+    return profile
 
 
 def _max_committed(spark: SparkSession, path: str, column: str):

@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.plans import datasets as ds
-from shardprofile.plans.people import NUMERICS, STRINGS, bad_number_fields, utc_date
+from shardprofile.plans.people import NUMERICS, STRINGS, bad_number_fields, people_figures, utc_date
 from shardprofile.sources import csv_text
 from shardprofile.sources.storage import fresh_path
 from shardprofile.sources.tables import person_records, source_files
-from shardprofile.streaming.profiles import append_rows, read_profile, run_to_end, table_stream, write_partials
+from shardprofile.streaming.profiles import (
+    append_rows,
+    read_profile,
+    read_profile_table,
+    run_to_end,
+    table_stream,
+    update_profile_table,
+    write_partials,
+)
 
 
 def _profile_stream(spark: SparkSession, folder: str, name: str, group_by: list[str], prepare=None) -> DataFrame:
@@ -34,8 +42,12 @@ def stream_people_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file profiles over person records read as a stream."""
-    return _profile_stream(spark, folder, "stream-file-profiles", ["file_id"])
+    """Per-file profiles over person records read as a stream, kept in a table."""
+    base = fresh_path(spark, "stream-file-profiles")
+    stream = table_stream(spark, folder, "person_records")
+    run_to_end(update_profile_table(stream, f"{base}/table", f"{base}/checkpoint", "file_id", STRINGS, NUMERICS))
+    profiles = read_profile_table(spark, f"{base}/table", "file_id", STRINGS, NUMERICS)
+    return people_figures(person_records(spark, folder).limit(0), "file_id") if profiles is None else profiles
 
 
 def stream_daily_landing_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,21 @@ def read_commits(spark: SparkSession, path: str):
         return None
 
 
+def new_attempt() -> str:
+    """A name for one attempt at a step; its rows count once it is committed."""
+    return f"a{uuid.uuid4().hex}"
+
+
+def write_attempt(spark: SparkSession, df, path: str, attempt: str):
+    """Write the rows of an attempt into the table at ``path`` and return them."""
+    return write_table(spark, df, f"{path}/attempt={attempt}")
+
+
+def committed_rows(spark: SparkSession, path: str, commits):
+    """The rows at ``path`` of all attempts that ``commits`` names."""
+    return spark.read.parquet(path).join(commits.select("attempt"), "attempt", "left_semi").drop("attempt")
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest committed version of a versioned table, None if it has none."""
     commits = read_commits(spark, f"{table}/_commits")

@@ -23,8 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles
-from shardprofile.sources.storage import append_commit, new_folder, read_commits
+from shardprofile.sources.storage import (
+    append_commit,
+    committed_rows,
+    new_attempt,
+    new_folder,
+    read_commits,
+    write_attempt,
+)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -126,6 +134,67 @@ def read_profile(
     return merge_profiles(parts, list(group_by) or None)
 
 
+def update_profile_table(
+    stream: DataFrame, table: str, checkpoint: str, key: str, strings: Sequence[str], numerics: Sequence[str]
+) -> StreamingQuery:
+    """Start a query keeping the table of one profile per ``key`` up to date.
+
+    Each micro-batch merges its rows with the stored state of the keys that it
+    touches and writes new state for these alone; text values are stored once per
+    key.  A micro-batch that comes again after a failure finds itself committed
+    and changes nothing.  Read the table with ``read_profile_table``.
+    """
+    unique = [f"{s}__unique" for s in strings]
+
+    def fold(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        commits = read_commits(spark, f"{table}/commits")
+        if commits is not None and not commits.where(F.col("epoch") == epoch).isEmpty():
+            return
+        parts, attempt = partial_profiles(batch, key, strings, numerics), new_attempt()
+        values = parts.values.select(F.col(key).alias("key"), "column", "value")
+        if commits is not None:
+            known = committed_rows(spark, f"{table}/values", commits)
+            same = [values[c].eqNullSafe(known[c]) for c in ("key", "column", "value")]
+            values = values.join(known, same, "left_anti")
+        values = write_attempt(spark, values, f"{table}/values", attempt)
+        added = values.groupBy("key").agg(*[F.count_if(F.col("column") == s).alias(u) for s, u in zip(strings, unique)])
+        states = parts.states.withColumnRenamed(key, "key")
+        merged = states.unionByName(added, allowMissingColumns=True)
+        if commits is not None:
+            stored = _latest_states(spark, table, commits)
+            touched = states.select(F.col("key").alias("touched"))
+            stored = stored.join(touched, F.col("key").eqNullSafe(F.col("touched")), "left_semi")
+            merged = merged.unionByName(stored)
+        merged = merged.groupBy("key").agg(
+            *[F.sum(c).alias(c) for c in ("rows", *unique)], *[a for n in numerics for a in merge_numeric_state(n)]
+        )
+        write_attempt(spark, merged.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{table}/states", attempt)
+        append_commit(spark, f"{table}/commits", [(epoch, attempt)], "epoch bigint, attempt string")
+
+    return stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _latest_states(spark: SparkSession, table: str, commits: DataFrame) -> DataFrame:
+    """The newest state of every key of a profile table."""
+    states = committed_rows(spark, f"{table}/states", commits)
+    newest = F.max_by(F.struct(*[c for c in states.columns if c not in ("key", "epoch")]), "epoch")
+    return states.groupBy("key").agg(newest.alias("state")).select("key", "state.*")
+
+
+def read_profile_table(
+    spark: SparkSession, table: str, key: str, strings: Sequence[str], numerics: Sequence[str]
+) -> DataFrame | None:
+    """The profiles in a table after its last finished micro-batch, None before the first."""
+    commits = read_commits(spark, f"{table}/commits")
+    if commits is None:
+        return None
+    counts = [c for s in strings for c in (F.col(f"{s}__unique").alias(f"{s}_unique_count"), F.col("rows").alias(f"{s}_total_count"))]
+    return _latest_states(spark, table, commits).select(
+        F.col("key").alias(key), *counts, *[c for n in numerics for c in finish_numeric(n)]
+    )
+
+
 def append_rows(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Start a query appending the stream's rows to a Parquet table."""
     return (
