@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardprofile.operators.partials import finish_partials, partial_profiles
@@ -54,37 +54,20 @@ def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
 def file_content_groups(records: DataFrame) -> DataFrame:
     """Files whose set of (line_no, name, age, salary) equals another file's.
 
-    Each file's distinct rows get an order-free fingerprint (row count and two
-    independent sums of 64-bit and 32-bit row hashes, summed as decimals so a
-    file of billions of rows cannot overflow them).  Files sharing a
-    fingerprint are candidates, the smallest file_id of each candidate set
-    its representative.  A candidate is confirmed only when every one of its
-    rows is also a row of the representative: rows are compared by value
-    within (representative, row) windows, so a group never rests on a hash
-    alone, and no pairs of files are formed.  Equal fingerprints mean equal
-    row counts, so containment is equality.
+    Rows are read once and compared by a 128-bit hash of their values, so only
+    hashes are shuffled.  A file's fingerprint is the number of its distinct
+    rows and the sums of both halves of their hashes, which do not depend on row
+    order; sums are decimals, so a file of billions of rows cannot overflow them.
     """
     cols = ["line_no", "name", "age", "salary"]
-    content = records.select("file_id", *cols).distinct()
     # Hashes pass over nulls, so the flags tell a value from the same one a column further on.
     hashed = [*cols, *(F.col(c).isNull() for c in cols)]
-    fp = content.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*hashed).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*hashed).cast("decimal(38,0)")).alias("h2"),
+    rows = records.select("file_id", F.xxhash64(*hashed).alias("h1"), F.xxhash64(F.lit(1), *hashed).alias("h2")).distinct()
+    files = rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(F.col(h).cast("decimal(38,0)")).alias(h) for h in ("h1", "h2"))
     )
-    reps = fp.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("rep"), F.count(F.lit(1)).alias("size"))
-    candidates = fp.join(reps.where(F.col("size") > 1), ["n", "h1", "h2"]).select("file_id", "rep")
-    member_rows = content.join(candidates, "file_id")
-    same_row = Window.partitionBy("rep", *cols)
-    flagged = member_rows.select(
-        "file_id", "rep", F.max((F.col("file_id") == F.col("rep")).cast("int")).over(same_row).alias("in_rep")
-    )
-    verified = flagged.groupBy("file_id", "rep").agg(F.min("in_rep").alias("ok")).where("ok = 1").select(
-        "file_id", F.col("rep").alias("group_file_id")
-    )
-    sizes = verified.groupBy("group_file_id").agg(F.count(F.lit(1)).alias("n_files"))
-    return verified.join(sizes.where(F.col("n_files") > 1), "group_file_id").select("file_id", "group_file_id", "n_files")
+    groups = files.groupBy("n", "h1", "h2").agg(F.min("file_id").alias("group_file_id"), F.count(F.lit(1)).alias("n_files"))
+    return files.join(groups.where("n_files > 1"), ["n", "h1", "h2"]).select("file_id", "group_file_id", "n_files")
 
 
 def identical_file_groups(spark: SparkSession, folder: str) -> DataFrame:
