@@ -35,9 +35,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mixing.mix(docs)
-    repeats = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_repeat")
-    return mixed.where("copies > 0").select("*", repeats).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))  # keeps columns that are named like those of the mix
+    mixed = mixing.mix(rows, key="row.doc_id", source="row.source", text="row.text")
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("repeat")
+    return mixed.where("copies > 0").select("row", repeats).select("row.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
