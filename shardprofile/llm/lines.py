@@ -59,21 +59,22 @@ def drop_repeated_lines(
     )
     all_lines = split_lines(F.col(text))
     marked = docs.join(
-        dropped.withColumnRenamed("key", "_key"), (F.col(key) == F.col("_key")) & (version == F.col("version")), "left"
+        dropped.select(*(F.col(c).alias(f"_{c}") for c in dropped.columns)),
+        (F.col(key) == F.col("_key")) & (version == F.col("_version")), "left",
     )
     # The kept stretches between dropped positions, so the work is linear in the lines.
-    ends = F.array_append(F.col("dropped"), F.size(all_lines))
+    ends = F.array_append(F.col("_dropped"), F.size(all_lines))
     stretches = F.transform(
         ends,
         lambda end, i: F.slice(
-            F.col("_lines"), F.when(i == 0, 1).otherwise(F.get(F.col("dropped"), i - 1) + 2),
-            end - F.when(i == 0, 0).otherwise(F.get(F.col("dropped"), i - 1) + 1),
+            F.col("_lines"), F.when(i == 0, 1).otherwise(F.get(F.col("_dropped"), i - 1) + 2),
+            end - F.when(i == 0, 0).otherwise(F.get(F.col("_dropped"), i - 1) + 1),
         ),
     )
-    kept = F.when(F.col("dropped").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(stretches), "\n"))
-    columns = [kept.alias(c) if c.lower() == text.lower() else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    kept = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    columns = [kept.alias(c) if c.lower() == text.lower() else F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return marked.withColumn("_lines", all_lines).select(
         *columns,
         F.size("_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -100,13 +100,8 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``simhash`` and ``component_id``.
-
-    The component is the smallest key reachable over fingerprints that are equal
-    or differ in at most three bits.  Texts without words share fingerprint 0 and
-    so form one group.  Rows of equal key are kept and share a component.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, words_per_shingle: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row of ``docs``, and each fingerprint with its group's smallest key."""
     spark = docs.sparkSession
     prints = write_table(
         spark, fingerprints(docs.select(key, text), text, words_per_shingle), fresh_path(spark, "simhash")
@@ -117,12 +112,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         "simhash", "first", F.coalesce("component", "simhash").alias("component")
     )
     smallest = roots.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = roots.join(smallest, "component").select("simhash", "component_id")
+    return prints, roots.join(smallest, "component").select("simhash", "component_id")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3) -> DataFrame:
+    """One row per row of ``docs``: ``key``, ``simhash`` and ``component_id``.
+
+    The component is the smallest key reachable over fingerprints that are equal
+    or differ in at most three bits.  Texts without words share fingerprint 0 and
+    so form one group.  Rows of equal key are kept, each in the group of its text.
+    """
+    prints, named = _grouped(docs, key, text, words_per_shingle)
     return prints.join(named, "simhash").select(key, "simhash", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the row of smallest ``key`` of each near-duplicate group, columns unchanged."""
-    groups = near_duplicates(docs, key, text)
-    firsts = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(firsts, key, "left_semi")
+    """One document of each near-duplicate group of ``docs``, columns unchanged.
+
+    It is the one of smallest ``key``; documents without key come last.  Rows equal
+    in key and text are the same document and stay together.
+    """
+    content = F.xxhash64(key, text)
+    rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), content.alias("content"))
+    _, named = _grouped(docs.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", 3)
+    firsts = named.select(F.col("component_id.content").alias("_content")).distinct()
+    return docs.join(firsts, content == F.col("_content"), "left_semi")
