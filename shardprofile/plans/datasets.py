@@ -24,7 +24,6 @@ from shardprofile.functions import render
 from shardprofile.functions.numbers import is_bad_number_text, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state, numeric_state
 from shardprofile.operators.distinct import sketch, sketch_estimate
-from shardprofile.operators.concat import LINES_PER_CHUNK
 from shardprofile.operators.profile import ordered_join
 from shardprofile.plans import reference_sql as sql
 from shardprofile.sources.storage import fresh_path, write_table
@@ -84,25 +83,65 @@ def matched_cells(cells: DataFrame, listed: DataFrame) -> DataFrame:
     return matched.drop("column_name").withColumnRenamed("listed_name", "column_name")
 
 
-def column_state(cells: DataFrame) -> list[Column]:
-    """Aggregates of a listed column's cells: non-null counts and numeric state."""
-    return [F.count("raw_value").alias("nn_count"), *numeric_state(cells, "raw_value", "x")]
+def listed_values(cells: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per dataset row and listed column, with ``raw_value`` null where it has no cell.
+
+    Cells are gathered into their lines once, which also drops repeated
+    captures; every figure and text is derived from these lines.  Text of
+    unlisted cells is dropped before the shuffle.  ``nth`` is above 0 for further
+    cells of a line whose names differ in case only.
+    """
+    names = listed.select("dataset_id", "key", F.struct("column_name", "kind").alias("listed"))
+    cell = F.struct("listed", "column_name", "raw_value")
+    lines = (
+        cells.join(names, ["dataset_id", "key"], "left")
+        .groupBy("dataset_id", "file_id", "line_no")
+        .agg(F.collect_set(F.when(F.col("listed").isNotNull(), cell)).alias("cells"))
+    )
+    wanted = names.groupBy("dataset_id").agg(F.collect_set("listed").alias("columns"))
+    per_column = lines.join(wanted, "dataset_id").withColumn("listed", F.explode("columns"))
+    own = F.filter("cells", lambda c: c["listed"] == F.col("listed"))
+    return per_column.select("dataset_id", "file_id", "line_no", "listed.*", F.posexplode_outer(own).alias("nth", "cell")).select(
+        "dataset_id", "file_id", "line_no", *COLUMN_KEYS, F.coalesce("nth", F.lit(0)).alias("nth"), "cell.raw_value"
+    )
+
+
+def column_partials(values: DataFrame, groups: list[str]) -> DataFrame:
+    """Mergeable state per group and listed column.
+
+    Numeric columns have one row with their numeric state, text columns one row
+    per distinct ``text`` (null included), as distinct counts do not add up.
+    """
+    is_text = F.col("kind") == "string"
+    parts = with_number_parts(
+        values.withColumns({"text": F.when(is_text, F.col("raw_value")), "number": F.when(~is_text, F.col("raw_value"))}), ["number"]
+    )
+    return parts.groupBy(*groups, *COLUMN_KEYS, "text").agg(
+        F.count_if(F.col("nth") == 0).alias("total_count"), *numeric_state(parts, "number", "x")
+    )
 
 
-def finish_columns(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Output figures from total rows, distinct non-null values and numeric state.
+def merge_columns(partials: DataFrame, groups: list[str]) -> DataFrame:
+    """State per group and listed column, merged from partials of the same or finer groups."""
+    has_null = F.max(F.col("text").isNull()).cast("int")
+    return partials.groupBy(*groups, *COLUMN_KEYS).agg(
+        F.sum("total_count").alias("total_count"),
+        (F.count_distinct("text") + has_null).alias("unique_count"),
+        *merge_numeric_state("x"),
+    )
+
+
+def finish_columns(merged: DataFrame, groups: list[str]) -> DataFrame:
+    """Output figures of merged state; a column without any has no rows.
 
     Text columns get unique_count; numeric columns count, sum, avg, min, max.
     """
-    total = F.coalesce(F.col("total_count"), F.lit(0)).cast("bigint")
     is_text = F.col("kind") == "string"
-    has_null = total > F.coalesce(F.col("nn_count"), F.lit(0))
-    unique = F.coalesce(F.col("nn_unique"), F.lit(0)) + has_null.cast("int")
     s, a, lo, hi, n = finish_numeric("x", "x")
-    return frame.select(
-        *keys,
-        total.alias("total_count"),
-        F.when(is_text, unique.cast("bigint")).alias("unique_count"),
+    return merged.select(
+        *groups, *COLUMN_KEYS,
+        F.coalesce("total_count", F.lit(0)).cast("bigint").alias("total_count"),
+        F.when(is_text, F.coalesce("unique_count", F.lit(0)).cast("bigint")).alias("unique_count"),
         F.when(~is_text, n).alias("count"),
         F.when(~is_text, s).alias("sum"),
         F.when(~is_text, a).alias("avg"),
@@ -111,32 +150,10 @@ def finish_columns(frame: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def column_partials(cells: DataFrame, listed: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Mergeable state per group and listed column.
-
-    Returns (states, values, rows): numeric state and non-null counts per
-    group and column; distinct non-null values per group and column; and
-    the row count per group.
-    """
-    matched = matched_cells(cells, listed)
-    parsed = with_number_parts(matched, ["raw_value"])
-    states = parsed.groupBy(*groups, *COLUMN_KEYS).agg(*column_state(parsed))
-    values = matched.where(F.col("raw_value").isNotNull()).select(*groups, *COLUMN_KEYS, "raw_value").distinct()
-    row_keys = list(dict.fromkeys([*groups, "file_id", "line_no"]))
-    rows = cells.select(*row_keys).distinct().groupBy(*groups).agg(F.count(F.lit(1)).alias("total_count"))
-    return states, values, rows
-
-
-def column_profiles(cells: DataFrame, listed: DataFrame, targets: DataFrame, groups: list[str]) -> DataFrame:
+def column_profiles(values: DataFrame, targets: DataFrame, groups: list[str]) -> DataFrame:
     """Figures per group and listed column; ``targets`` lists every wanted row."""
-    states, values, rows = column_partials(cells, listed, groups)
-    uniques = values.groupBy(*groups, *COLUMN_KEYS).agg(F.count(F.lit(1)).alias("nn_unique"))
-    frame = (
-        targets.join(states, [*groups, *COLUMN_KEYS], "left")
-        .join(uniques, [*groups, *COLUMN_KEYS], "left")
-        .join(rows, groups, "left")
-    )
-    return finish_columns(frame, [*groups, *COLUMN_KEYS])
+    merged = merge_columns(column_partials(values, groups), groups)
+    return finish_columns(targets.join(merged, [*groups, *COLUMN_KEYS], "left"), groups)
 
 
 def _scoped(spark: SparkSession, folder: str, cells: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -155,15 +172,16 @@ def dataset_column_profiles_of(spark: SparkSession, folder: str, cells: DataFram
     """dataset_column_profiles over the given cells (the folder's by default)."""
     listed, cells = _scoped(spark, folder, cells)
     targets = listed.select("dataset_id", *COLUMN_KEYS)
-    return column_profiles(cells, listed, targets, ["dataset_id"]).select(*OUTPUT)
+    return column_profiles(listed_values(cells, listed), targets, ["dataset_id"]).select(*OUTPUT)
 
 
 def file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Figures per file and listed column, the mergeable partials of the above."""
     listed, cells = _scoped(spark, folder)
-    files = cells.select("file_id", "dataset_id").distinct()
-    targets = files.join(listed.select("dataset_id", *COLUMN_KEYS), "dataset_id")
-    return column_profiles(cells, listed, targets, ["file_id", "dataset_id"]).select("file_id", *OUTPUT)
+    groups = ["file_id", "dataset_id"]
+    values = listed_values(cells, listed)
+    merged = merge_columns(column_partials(values, groups), groups)
+    return finish_columns(merged, groups).select("file_id", *OUTPUT)
 
 
 def merge_file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,58 +192,36 @@ def merge_file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     sum over the merged count.
     """
     listed, cells = _scoped(spark, folder)
-    states, values, rows = column_partials(cells, listed, ["file_id", "dataset_id"])
-    merged_states = states.groupBy("dataset_id", *COLUMN_KEYS).agg(
-        F.sum("nn_count").alias("nn_count"), *merge_numeric_state("x")
-    )
-    merged_uniques = values.select("dataset_id", *COLUMN_KEYS, "raw_value").distinct().groupBy(
-        "dataset_id", *COLUMN_KEYS
-    ).agg(F.count(F.lit(1)).alias("nn_unique"))
-    merged_rows = rows.groupBy("dataset_id").agg(F.sum("total_count").alias("total_count"))
+    per_file = column_partials(listed_values(cells, listed), ["file_id", "dataset_id"])
+    merged = merge_columns(per_file, ["dataset_id"])
     targets = listed.select("dataset_id", *COLUMN_KEYS)
-    frame = (
-        targets.join(merged_states, ["dataset_id", *COLUMN_KEYS], "left")
-        .join(merged_uniques, ["dataset_id", *COLUMN_KEYS], "left")
-        .join(merged_rows, "dataset_id", "left")
-    )
-    return finish_columns(frame, ["dataset_id", *COLUMN_KEYS]).select(*OUTPUT)
+    return finish_columns(targets.join(merged, ["dataset_id", *COLUMN_KEYS], "left"), ["dataset_id"]).select(*OUTPUT)
 
 
-def column_texts(cells: DataFrame, listed: DataFrame, catalogue: DataFrame) -> DataFrame:
+def column_texts(values: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Concatenated text of every listed text column per dataset.
 
-    Each dataset row meets each of its listed text columns (rows times a
-    handful of columns, never pairs of rows), and the matching cell fills the
-    value, null where the row has none.  Values are in file and line order
-    when the dataset's order column is line_no, else sorted by value with
-    nulls last.  Text is built in chunks: a block of lines of one file in
-    line order, or a value within a block of lines in value order (equal
-    values sit together, so a frequent value is split across many chunks);
-    the final step only sorts and joins the chunks' pieces.
+    Values are in file and line order when the dataset's order column is
+    line_no, else sorted by value with nulls last.  They are range-partitioned
+    in that order, ties by file and line, so a frequent value or a large dataset
+    spans many tasks.  Each joins its range into one piece per column; the final
+    step only joins the pieces.
     """
-    text_cols = listed.where(F.col("kind") == "string").select("dataset_id", "column_name")
-    rows = cells.select("dataset_id", "file_id", "line_no").distinct()
-    grid = rows.join(text_cols, "dataset_id")
-    values = matched_cells(cells, listed).where(F.col("kind") == "string").select(
-        "dataset_id", "file_id", "line_no", "column_name", "raw_value"
+    by_line = F.coalesce(F.col("order_column") == "line_no", F.lit(False))
+    v = F.col("raw_value")
+    place = F.struct(
+        F.when(by_line, F.col("file_id")).alias("file"), F.when(by_line, F.col("line_no")).alias("line"),
+        v.isNull().alias("last"), v.alias("value"), "file_id", "line_no",
     )
-    filled = grid.join(values, ["dataset_id", "file_id", "line_no", "column_name"], "left")
-    ordered = catalogue.select("dataset_id", F.coalesce(F.col("order_column") == "line_no", F.lit(False)).alias("by_line"))
-    tagged = filled.join(ordered, "dataset_id")
-    v, by_line = F.col("raw_value"), F.col("by_line")
-    block = F.floor(F.col("line_no") / F.lit(LINES_PER_CHUNK))
-    chunk = F.struct(
-        F.when(by_line, F.col("file_id")).alias("f"),
-        F.when(by_line, block).alias("b"),
-        F.when(~by_line, v.isNull()).alias("n"),
-        F.when(~by_line, v).alias("v"),
-        F.col("file_id").alias("f2"),
-        block.alias("b2"),
+    placed = values.where(F.col("kind") == "string").join(catalogue.select("dataset_id", "order_column"), "dataset_id").select(
+        "dataset_id", "column_name", place.alias("place")
     )
-    pieces = tagged.groupBy("dataset_id", "column_name", chunk.alias("chunk")).agg(
-        ordered_join(v, [F.col("line_no")]).alias("piece")
+    pieces = (
+        placed.repartitionByRange("dataset_id", "column_name", "place").withColumn("range", F.spark_partition_id())
+        .groupBy("dataset_id", "column_name", "range")
+        .agg(ordered_join(F.col("place.value"), [F.col("place")]).alias("piece"))
     )
-    gathered = F.array_sort(F.collect_list(F.struct("chunk", "piece")))
+    gathered = F.array_sort(F.collect_list(F.struct("range", "piece")))
     return pieces.groupBy("dataset_id", "column_name").agg(
         F.array_join(F.transform(gathered, lambda e: e["piece"]), ", ").alias("text")
     )
@@ -236,8 +232,9 @@ def column_summaries(spark: SparkSession, folder: str, scope: DataFrame | None =
     scope = scope if scope is not None else datasets_in_scope(spark, folder)
     listed = listed_columns(scope)
     cells = unique_cells(spark, folder).join(scope.select("dataset_id"), "dataset_id", "left_semi")
-    figures = column_profiles(cells, listed, listed.select("dataset_id", *COLUMN_KEYS), ["dataset_id"])
-    texts = column_texts(cells, listed, scope)
+    values = listed_values(cells, listed)
+    figures = column_profiles(values, listed.select("dataset_id", *COLUMN_KEYS), ["dataset_id"])
+    texts = column_texts(values, scope)
     joined = figures.join(texts, ["dataset_id", "column_name"], "left")
     summary = F.when(
         F.col("kind") == "string",

@@ -80,3 +80,19 @@ def test_person_rows_are_aggregated_before_any_join(spark, sf0001, job):
     for join in found:
         for side in children(join):
             assert not reaches_rows_unaggregated(side, "record_id"), f"{job.__name__} joins raw person rows"
+
+
+ONE_SCAN = [
+    (datasets.dataset_column_profiles, "field_cells"), (datasets.dataset_column_summaries, "field_cells"),
+    (datasets.dataset_reports, "field_cells"), (datasets.merge_file_column_profiles, "field_cells"),
+    (people.people_profile_text, "person_records"), (people.file_summaries, "person_records"),
+]
+
+
+@pytest.mark.parametrize("job,table", ONE_SCAN, ids=[j.__name__ for j, _ in ONE_SCAN])
+def test_rows_are_scanned_once(spark, sf0001, job, table):
+    result = job(spark, sf0001)
+    result.collect()  # adaptive execution settles which scans are shared
+    final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    assert len(scans) == 1
