@@ -184,6 +184,25 @@ def file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return finish_columns(merged, groups).select("file_id", *OUTPUT)
 
 
+def dataset_column_profiles_by_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Figures of every listed column per landing batch of the dataset's files.
+
+    The batches' mergeable state, with the distinct texts of each, is written to
+    ``out`` (a fresh folder by default); ``merge_columns`` folds any set of
+    batches in it into one profile.
+    """
+    listed, cells = _scoped(spark, folder)
+    per_file = column_partials(listed_values(cells, listed), ["file_id", "dataset_id"])
+    groups = ["dataset_id", "batch_id"]
+    per_batch = (
+        per_file.join(source_files(spark, folder).select("file_id", "batch_id"), "file_id")
+        .groupBy(*groups, *COLUMN_KEYS, "text")
+        .agg(F.sum("total_count").alias("total_count"), *merge_numeric_state("x"))
+    )
+    written = write_table(spark, per_batch, out or fresh_path(spark, "batch-columns"))
+    return finish_columns(merge_columns(written, groups), groups)
+
+
 def merge_file_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-dataset column figures merged from per-file partial state.
 
@@ -420,6 +439,11 @@ FILE_COLUMN_PROFILES_SQL = (
     _WITH + f"SELECT file_id, dataset_id, column_name, kind, total_count, {_SELECT_OUT} FROM "
     f"(SELECT file_id, dataset_id, column_name, kind, {_FIG} FROM ({_TYPED_VALS}) GROUP BY ALL)"
 )
+DATASET_COLUMN_PROFILES_BY_BATCH_SQL = (
+    _WITH + f"SELECT dataset_id, batch_id, column_name, kind, total_count, {_SELECT_OUT} FROM "
+    f"(SELECT dataset_id, batch_id, column_name, kind, {_FIG} FROM ({_TYPED_VALS}) "
+    "JOIN (SELECT file_id, batch_id FROM source_files) USING (file_id) GROUP BY ALL)"
+)
 _ORDER = (
     "(CASE WHEN by_line THEN file_id END), (CASE WHEN by_line THEN line_no END), v IS NULL, v"
 )

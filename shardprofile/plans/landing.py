@@ -30,6 +30,11 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def header_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of each dataset per exact header spelling, to find feeds whose layout drifts."""
+    return source_files(spark, folder).groupBy("dataset_id", "header").agg(F.count(F.lit(1)).alias("n_files"))
+
+
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the three row tables whose file is missing from the manifest.
 
@@ -128,6 +133,7 @@ LATE_FILES_SQL = (
     f"SELECT file_id, batch_id, (1 + floor((epoch_us(landed_at) - {BATCH_EPOCH_MICROS}) / {BATCH_MICROS}))::BIGINT "
     "AS due_batch FROM source_files) WHERE batch_id > due_batch"
 )
+HEADER_VARIANTS_SQL = "SELECT dataset_id, header, count(*)::BIGINT AS n_files FROM source_files GROUP BY ALL"
 ORPHAN_RECORDS_SQL = " UNION ALL ".join(
     f"SELECT file_id, '{t}' AS source, count(*)::BIGINT AS n_rows FROM {t} "
     "WHERE file_id NOT IN (SELECT file_id FROM source_files) GROUP BY file_id"

@@ -16,7 +16,7 @@ from shardprofile.plans import approx, csv_jobs, datasets, landing, people
 # covered by the operators they share with the jobs below.
 EAGER = {
     "invalid_numeric_fields", "csv_irregular_lines", "numeric_cell_rejects", "profile_upsert_by_path",
-    "csv_scan_first_header_names",
+    "csv_scan_first_header_names", "dataset_column_profiles_by_batch",
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInPandas", "InPandas", "PythonUDF")
 
