@@ -1,31 +1,33 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell
-toxic examples from others: words, and word beginnings, which also catch forms
-that no example has.  The nearest examples vote, the nearer the more, and the vote
-is calibrated on the examples themselves, each scored without its own label.
+Texts are compared by the cosine of their TF-IDF vectors over words, and word
+beginnings, which also catch forms that no example has.  Every term of the
+examples counts, the more the better it tells toxic examples from others.  The
+nearest examples vote, the nearer the more, and the vote is calibrated on the
+examples themselves, each scored without its own label.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardprofile.llm.batches import text_blocks, with_columns
-from shardprofile.llm.block_max import BlockMaxIndex
-from shardprofile.sources.storage import fresh_path, write_table
+from shardprofile.llm.batches import ROWS, text_blocks, with_columns
+from shardprofile.llm.cosine_index import CosineIndex
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-HEAD = BEGINNINGS[0]
 CALIBRATION_VECTORS = 3000  # examples scored to calibrate the vote, at most
+MOST_WORDS = 300_000  # words whose terms a task remembers
 EVIDENCE = pa.list_(pa.struct([("key", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())]))
 
 
@@ -60,45 +62,64 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counts()
 
 
-def telling_terms(examples: DataFrame, max_terms: int = 512, least_evidence: float = 24.0) -> list[str]:
-    """Terms found more often in toxic examples (text, toxic) than chance allows, strongest first.
+def evidence_of_terms(n: np.ndarray, k: np.ndarray, texts: int, toxic: int) -> np.ndarray:
+    """How well each term, found in ``n`` examples and ``k`` toxic ones, tells toxic from others.
 
-    The evidence is the likelihood ratio statistic; 24 is reached by chance about
-    once in a million terms.
+    This is the likelihood ratio statistic, 0 for a term that is as frequent in both.
     """
-    size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("k")).first()
-    if not 0 < size["k"] < size["n"]:
-        return []
-    rate = size["k"] / size["n"]
-    counted = examples.mapInArrow(_count_terms, "term string, n bigint, k bigint")
-    counted = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).where(F.col("k") > F.col("n") * rate)
+    rate = toxic / max(1, texts)
 
-    def part(seen, chance: float):
-        return F.when(seen > 0, seen * F.ln(seen / (F.col("n") * chance))).otherwise(0.0)
+    def part(seen: np.ndarray, chance: float) -> np.ndarray:
+        some = seen > 0
+        return np.where(some, seen * np.log(np.where(some, seen, 1) / np.where(some, n * chance, 1)), 0)
 
-    evidence = 2 * (part(F.col("k"), rate) + part(F.col("n") - F.col("k"), 1 - rate))
-    rows = counted.select("term", evidence.alias("g")).where(F.col("g") > least_evidence)
-    return [r["term"] for r in rows.orderBy(F.desc("g"), "term").limit(max_terms).collect()]
+    return np.maximum(0, 2 * (part(k, rate) + part(n - k, 1 - rate)))
 
 
-def _term_counts(terms: list[str]):
-    """Map step that replaces ``_text`` by the numbers and counts of the terms it holds."""
-    numbers = {term: i for i, term in enumerate(terms)}
-    heads = {term.rstrip("*")[:HEAD] for term in terms}
+class _TermNumbers(dict):
+    """The numbers of each word's terms, looked up once a word."""
 
+    def __init__(self, terms: list[str]):
+        self.numbers = {term: i for i, term in enumerate(terms)}
+
+    def __missing__(self, word: str) -> list[int]:
+        self[word] = found = [self.numbers[t] for t in word_terms(word) if t in self.numbers]
+        return found
+
+    def of(self, text: str) -> Iterator[int]:
+        """The number of every term of ``text``, as often as it occurs."""
+        if len(self) > MOST_WORDS:
+            self.clear()
+        return chain.from_iterable(map(self.__getitem__, WORD.findall(text.lower())))
+
+
+def _count_documents(vocabulary):
+    """Map step to (term, documents): in how many texts of the task each known term occurs."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = _TermNumbers(vocabulary.value)
+        documents = np.zeros(len(vocabulary.value), np.int64)
         for batch in batches:
-            found, counts = [], []
-            for texts in text_blocks(batch, "_text"):
-                for text in texts:
-                    words = [w for w in WORD.findall(text.lower()) if w[:HEAD] in heads]
-                    held = Counter(numbers[t] for w in words for t in word_terms(w) if t in numbers)
-                    found.append(sorted(held))
-                    counts.append([held[t] for t in found[-1]])
-            yield with_columns(
-                batch, drop=("_text",),
-                terms=pa.array(found, pa.list_(pa.int32())), counts=pa.array(counts, pa.list_(pa.int32())),
-            )
+            for texts in text_blocks(batch):
+                held = [i for text in texts for i in set(terms.of(text))]
+                np.add.at(documents, np.array(held, np.int64), 1)
+        some = np.flatnonzero(documents)
+        yield pa.RecordBatch.from_pydict({"term": pa.array(some, pa.int64()), "documents": pa.array(documents[some], pa.int64())})
+
+    return run
+
+
+def _term_counts(vocabulary):
+    """Map step that replaces ``text`` by the numbers and counts of its terms."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _TermNumbers(vocabulary.value)
+        for batch in batches:
+            for start, texts in enumerate(text_blocks(batch)):
+                held = [sorted(Counter(numbers.of(text)).items()) for text in texts]
+                yield with_columns(
+                    batch.slice(start * ROWS, ROWS), drop=("text",),
+                    terms=pa.array([[t for t, _ in h] for h in held], pa.list_(pa.int32())),
+                    counts=pa.array([[n for _, n in h] for h in held], pa.list_(pa.int32())),
+                )
 
     return run
 
@@ -107,22 +128,26 @@ def _term_counts(terms: list[str]):
 class Neighbours:
     """Labelled examples by distinct vector: keys, how many texts have it and how many of them are toxic."""
 
-    weights: np.ndarray  # inverse document frequency of each term
+    weights: np.ndarray  # of each term: inverse document frequency times evidence
     keys: list[int]
     texts: np.ndarray
     toxic: np.ndarray
-    vectors: list[tuple[list[int], list[int]]]
+    vectors: list[tuple[np.ndarray, np.ndarray]]  # unit vectors
     rate_without_terms: float
     k: int = 15
 
     def __post_init__(self):
-        self.index = BlockMaxIndex([self.weigh(*v) for v in self.vectors], len(self.weights))
+        vectors, self.vectors = self.vectors, None  # the index holds them from here on
+        terms, weights = (np.concatenate([v[i] for v in vectors]) if vectors else np.empty(0, kind) for i, kind in ((0, int), (1, float)))
+        self.index = CosineIndex(terms, weights, np.array([len(t) for t, _ in vectors], np.int64), len(self.weights))
         votes, rates = [], []
-        for row in range(0, len(self.vectors), len(self.vectors) // CALIBRATION_VECTORS + 1):
-            rows, cosines = self.index.nearest(*self.weigh(*self.vectors[row]), self.k)
-            for label, n in ((1, self.toxic[row]), (0, self.texts[row] - self.toxic[row])):
-                if n:
-                    votes.append((self.vote(rows, cosines, without=(row, label)), label, n))
+        chosen = range(0, len(vectors), len(vectors) // CALIBRATION_VECTORS + 1)
+        for start in range(0, len(chosen), ROWS):
+            block = chosen[start : start + ROWS]
+            for row, (rows, cosines) in zip(block, self.index.nearest([vectors[r] for r in block], self.k)):
+                for label, n in ((1, self.toxic[row]), (0, self.texts[row] - self.toxic[row])):
+                    if n:
+                        votes.append((self.vote(rows, cosines, without=(row, label)), label, n))
         # The share of toxic texts by tenths of the vote, never falling as the vote rises.
         votes = np.array(votes or [(0, 0, 0)], float)
         tenth = np.minimum((votes[:, 0] * 10).astype(int), 9)
@@ -132,12 +157,6 @@ class Neighbours:
             rates.append(((own[:, 1] * own[:, 2]).sum() + middle) / (own[:, 2].sum() + 1))
         self.rates = np.maximum.accumulate(rates)
 
-    def weigh(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The unit TF-IDF vector of term counts."""
-        terms = np.asarray(terms, np.int64)
-        weights = (1 + np.log(np.asarray(counts, float))) * self.weights[terms]
-        return terms, weights / np.linalg.norm(weights)
-
     def vote(self, rows: np.ndarray, cosines: np.ndarray, without: tuple[int, int] | None = None) -> float:
         """Toxic share of the examples of ``rows``, weighted by nearness."""
         texts, toxic = self.texts[rows].astype(float), self.toxic[rows].astype(float)
@@ -148,32 +167,45 @@ class Neighbours:
         total = (nearness * texts).sum()
         return float((nearness * toxic).sum() / total) if total > 0 else self.rate_without_terms
 
-    def score(self, terms: list[int], counts: list[int], evidence: int) -> tuple[float, list[dict]]:
-        """Calibrated score of a text and the examples nearest to it."""
-        if not terms:
-            return self.rate_without_terms, []
-        rows, cosines = self.index.nearest(*self.weigh(terms, counts), self.k)
-        score = float(np.interp(self.vote(rows, cosines), np.arange(0.05, 1, 0.1), self.rates))
-        nearest = zip(rows[:evidence], cosines[:evidence])
-        return min(1.0, score), [
-            {"key": self.keys[r], "cosine": min(1.0, float(c)), "toxic_share": float(self.toxic[r] / self.texts[r])} for r, c in nearest
-        ]
-
-
-def _score(neighbours, evidence: int):
+    def score(self, vectors: list[tuple[np.ndarray, np.ndarray]], evidence: int) -> Iterator[tuple[float, list[dict]]]:
+        """Calibrated score of each text and the examples nearest to it."""
+        nearest = self.index.nearest([v for v in vectors if len(v[0])], self.k)
+        for terms, _ in vectors:
+            if not len(terms):
+                yield self.rate_without_terms, []
+                continue
+            rows, cosines = next(nearest)
+            score = float(np.interp(self.vote(rows, cosines), np.arange(0.05, 1, 0.1), self.rates))
+            yield min(1.0, score), [
+                {"key": self.keys[r], "cosine": min(1.0, float(c)), "toxic_share": float(self.toxic[r] / self.texts[r])}
+                for r, c in zip(rows[:evidence], cosines[:evidence])
+            ]
+
+
+def unit_vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit TF-IDF vector of term counts, without terms of no weight."""
+    some = weights[terms] > 0
+    terms = terms[some]
+    values = (1 + np.log(counts[some])) * weights[terms]
+    return terms, values / np.linalg.norm(values) if len(terms) else values
+
+
+def _score(vocabulary, neighbours, evidence: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, known = neighbours.value, {}
+        numbers, examples = _TermNumbers(vocabulary.value), neighbours.value
         for batch in batches:
             results = []
-            for terms, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                vector = (*terms, -1, *counts)
-                if vector not in known:
-                    known[vector] = examples.score(terms, counts, evidence)
-                results.append(known[vector])
-            if len(known) > 100_000:
-                known.clear()
+            for texts in text_blocks(batch, "_text"):
+                vectors = []
+                for text in texts:
+                    held = Counter(numbers.of(text))
+                    terms = np.fromiter(held.keys(), np.int64, len(held))
+                    counts = np.fromiter(held.values(), float, len(held))
+                    order = np.argsort(terms)
+                    vectors.append(unit_vector(terms[order], counts[order], examples.weights))
+                results.extend(examples.score(vectors, evidence))
             yield with_columns(
-                batch, drop=("terms", "counts"),
+                batch, drop=("_text",),
                 score=pa.array([s for s, _ in results], pa.float64()), evidence=pa.array([e for _, e in results], EVIDENCE),
             )
 
@@ -188,42 +220,51 @@ def score_toxicity(
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1) for some of ``docs``; rows with
     a null label are left out.  About ``max_examples`` of them, chosen by a hash of
-    the key, serve as examples; term weights come from all documents.
+    the key, serve as examples; document frequencies come from all documents.
     ``evidence`` lists the nearest examples with their cosine.  A text without
-    any telling term, such as an empty or null one, gets the share of toxic texts
-    among such examples, and 0 when there are no examples.  Columns already called
-    by one of the new names are replaced.
+    any term that tells examples apart, such as an empty or null one, gets the
+    share of toxic texts among such examples, and 0 when there are none.  Columns
+    already called by one of the new names are replaced.
     """
     spark = docs.sparkSession
     labels = labels.where(F.col("toxic").isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
     chance = max_examples / max(1, labels.count())
     draw = F.pmod(F.xxhash64(F.lit("examples"), key), F.lit(1 << 20)) / float(1 << 20)
     chosen = labels.where(draw < chance)
-    terms = telling_terms(docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "toxic"))
-
-    kept = [f"`{c}`" for c in docs.columns if c.lower() not in (text.lower(), "score", "evidence")]
-    inputs = docs.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), F.col(text).alias("_text"))
-    schema = inputs.drop("_text").withColumns({n: F.array().cast("array<int>") for n in ("terms", "counts")}).schema
-    profiles = write_table(spark, inputs.mapInArrow(_term_counts(terms), schema), fresh_path(spark, "toxicity"))
-
-    frequency = np.zeros(len(terms))
-    for r in profiles.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[r["term"]] = r["count"]
-    weights = np.log((1 + profiles.count()) / (1 + frequency)) + 1
-    examples = (
-        profiles.join(F.broadcast(chosen.withColumnRenamed(key, "key")), "key")
-        .groupBy("terms", "counts")
-        .agg(F.min("key").alias("key"), F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-        .orderBy("terms", "counts").collect()
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    examples = texts.join(F.broadcast(chosen.withColumnRenamed(key, "key")), "key")
+    counted = (
+        examples.select("text", "toxic").mapInArrow(_count_terms, "term string, n bigint, k bigint")
+        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).toArrow().sort_by("term")
     )
-    plain = [r for r in examples if not r["terms"]]
-    with_terms = [r for r in examples if r["terms"]]
+    vocabulary = spark.sparkContext.broadcast(counted.column("term").to_pylist())
+
+    vectors = examples.mapInArrow(_term_counts(vocabulary), "key bigint, toxic int, terms array<int>, counts array<int>")
+    vectors = vectors.toArrow().sort_by("key")
+    toxic = vectors.column("toxic").to_numpy()
+    n, k = (counted.column(c).to_numpy() for c in ("n", "k"))
+    found = texts.select("text").mapInArrow(_count_documents(vocabulary), "term bigint, documents bigint")
+    found = found.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    frequency = np.zeros(len(n))
+    frequency[found.column("term").to_numpy()] = found.column("documents").to_numpy()
+    weights = (np.log((1 + docs.count()) / (1 + frequency)) + 1) * evidence_of_terms(n, k, len(toxic), int(toxic.sum()))
+
+    distinct = {}  # vector -> [key, texts, toxic texts, unit vector]
+    for own, label, terms, counts in zip(vectors.column("key").to_pylist(), toxic, vectors.column("terms"), vectors.column("counts")):
+        terms, counts = terms.values.to_numpy(), counts.values.to_numpy()
+        vector = unit_vector(terms, counts, weights)
+        same = distinct.setdefault(hashlib.sha256(vector[0].tobytes() + vector[1].tobytes()).digest(), [own, 0, 0, vector])
+        same[1] += 1
+        same[2] += int(label)
+    plain = [r for r in distinct.values() if not len(r[3][0])]
+    with_terms = [r for r in distinct.values() if len(r[3][0])]
     neighbours = spark.sparkContext.broadcast(Neighbours(
-        weights, [r["key"] for r in with_terms],
-        np.array([r["texts"] for r in with_terms], np.int64), np.array([r["toxic"] for r in with_terms], np.int64),
-        [(r["terms"], r["counts"]) for r in with_terms],
-        plain[0]["toxic"] / plain[0]["texts"] if plain else 0.0,
+        weights, [r[0] for r in with_terms],
+        np.array([r[1] for r in with_terms], np.int64), np.array([r[2] for r in with_terms], np.int64),
+        [r[3] for r in with_terms], plain[0][2] / plain[0][1] if plain else 0.0,
     ))
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in (text.lower(), "score", "evidence")]
+    inputs = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("_text"))
     result = "array<struct<key: bigint, cosine: double, toxic_share: double>>"
-    scored = profiles.drop("terms", "counts", "key").withColumns({"score": F.lit(0.0), "evidence": F.lit(None).cast(result)})
-    return profiles.drop("key").mapInArrow(_score(neighbours, evidence), scored.schema).select("row.*", "score", "evidence")
+    scored = inputs.drop("_text").withColumns({"score": F.lit(0.0), "evidence": F.lit(None).cast(result)})
+    return inputs.mapInArrow(_score(vocabulary, neighbours, evidence), scored.schema).select("row.*", "score", "evidence")

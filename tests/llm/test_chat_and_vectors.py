@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shardprofile.llm import chat
-from shardprofile.llm.block_max import BlockMaxIndex
+from shardprofile.llm.cosine_index import CosineIndex
 from shardprofile.llm.vectors import near_duplicate_vectors
 
 EVENTS = "conv_id long, message long, sequence long, event string, role string, text string"
@@ -55,13 +55,14 @@ def test_links_and_groups_of_vectors_equal_brute_force(spark):
     assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
 
 
-def test_block_max_index_finds_the_nearest(spark):
+def test_cosine_index_finds_the_nearest(spark):
     rng = np.random.default_rng(5)
     dense = rng.random((400, 30)) * (rng.random((400, 30)) < 0.15)
     dense = dense[dense.any(axis=1)]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    index = BlockMaxIndex([(np.flatnonzero(v), v[v > 0]) for v in dense], 30)
-    for query in dense[::25]:
-        rows, cosines = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+    index = CosineIndex(np.nonzero(dense)[1], dense[dense > 0], (dense > 0).sum(axis=1), 30)
+    queries = dense[::25]
+    nearest = index.nearest([(np.flatnonzero(q), q[q > 0]) for q in queries], 10)
+    for query, (rows, cosines) in zip(queries, nearest, strict=True):
         want = np.sort(dense @ query)[::-1][:10]
         assert np.allclose(cosines, want[want > 0]) and np.allclose((dense @ query)[rows], cosines)

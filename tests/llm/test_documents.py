@@ -99,6 +99,17 @@ def test_toxic_texts_are_found_by_words_and_unseen_forms(spark):
     assert rows[302]["score"] < 0.1 and not rows[302]["evidence"]
 
 
+def test_a_rare_insult_counts_from_few_examples(spark):
+    rng = random.Random(5)
+    # Made-up insults: "grumbo" is common, "zwackel" stands in three labelled texts only.
+    insults = {i: "zwackel" if i in (30, 90, 150, 210, 240) else "grumbo" for i in range(0, 300, 10)}
+    texts = [f"{sentence(rng, 'en', 20)} {insults.get(i, '')}" for i in range(300)]
+    labels = spark.createDataFrame([(i + 1, int(i in insults)) for i in range(200)], "doc_id long, toxic int")
+    rows = {r["doc_id"]: r for r in toxicity.score_toxicity(table(spark, texts), labels).collect()}
+    assert all((rows[i + 1]["score"] >= 0.3) == (i in insults) for i in range(200, 300))
+    assert {e["key"] for e in rows[211]["evidence"]} == {31, 91, 151}
+
+
 def test_passages_are_found_merged_and_located(spark):
     item = "zero one two three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame([(1, item), (2, "Short item"), (3, item.upper())], "item_id long, text string")
