@@ -281,7 +281,13 @@ def is_held_out(key: Column) -> Column:
 
 
 def filter_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, columns unchanged."""
+    """The rows of ``docs`` whose text has a language, columns unchanged.
+
+    Only texts that are null or have no letter are left out, also when the model
+    knows no language.
+    """
+    if not model.languages:
+        model = LanguageModel(["any"], {}, np.zeros((1, 1)), np.zeros((1, 1)))
     columns = [F.col(f"`{c}`") for c in docs.columns]
     inner = docs.select(F.struct(*columns).alias("row"), F.col(text).alias("_text"))
     return identify(inner, model, "_text").where(F.col("lang_pred") != UNDETERMINED).select("row.*")

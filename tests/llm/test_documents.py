@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, toxicity
 from shardprofile.llm.components import components
 
@@ -34,7 +35,7 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "one two three"), (2, None), (None, "")], "item_id long, text string")
     labels = spark.createDataFrame([(5, 1), (6, 0), (1, None)], "doc_id long, toxic int")
     model = language.fit([], [])
-    for docs in (table(spark, ODD), table(spark, [])):
+    for docs, with_letters in ((table(spark, ODD), 3), (table(spark, []), 0)):
         results = [
             language.identify(docs, model), language.filter_identified(docs, model),
             simhash.near_duplicates(docs), toxicity.score_toxicity(docs, labels),
@@ -42,7 +43,7 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark):
             shards.deal_into_shards(docs, 1000), mixing.mix(docs),
         ]
         counts = [r.count() for r in results]
-        assert counts == [docs.count(), 0] + [docs.count()] * 6
+        assert counts == [docs.count(), with_letters] + [docs.count()] * 6
         assert contamination.drop_contaminated(docs, benchmark).columns == docs.columns
         for r in results:
             assert len({c.lower() for c in r.columns}) == len(r.columns)
@@ -59,6 +60,12 @@ def test_languages_of_held_out_texts_and_of_texts_without_letters(spark):
     assert got[4][1] == 0 and 0.6 < got[3][1] < 0.95 < got[1][1] <= 1
 
 
+def test_documents_without_any_label_keep_their_place(spark):
+    docs = table(spark, ["the house", None, "12 !?", "schön"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_fingerprints_are_bit_majorities_and_groups_are_reachable_sets(spark):
     rng = random.Random(1)
     base = [sentence(rng, "en", 60) for _ in range(30)]
