@@ -129,11 +129,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each near-duplicate group of ``docs``, columns unchanged.
 
-    It is the one of smallest ``key``; documents without key come last.  Rows equal
-    in key and text are the same document and stay together.
+    It is the one of smallest ``key``; documents without key come last.  Of rows
+    equal in key and text one stays.
     """
     content = F.xxhash64(key, text)
     rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), content.alias("content"))
     _, named = _grouped(docs.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", 3)
     firsts = named.select(F.col("component_id.content").alias("_content")).distinct()
-    return docs.join(firsts, content == F.col("_content"), "left_semi")
+    kept = docs.withColumn("_content", content).join(firsts, "_content", "left_semi").dropDuplicates(["_content"])
+    return kept.select(*(f"`{c}`" for c in docs.columns))

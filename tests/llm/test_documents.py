@@ -88,6 +88,12 @@ def test_fingerprints_are_bit_majorities_and_groups_are_reachable_sets(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_one_row_stays_of_repeated_rows_and_of_copies_without_key(spark):
+    rows = [(1, "the house")] * 5 + [(2, "the house")] + [(None, "with walking")] * 4 + [(3, "thing"), (None, "thing")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == [(1, "the house"), (3, "thing"), (None, "with walking")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (101, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
