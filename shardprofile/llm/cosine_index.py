@@ -20,7 +20,7 @@ class CosineIndex:
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
         self.size, self.n_terms = len(sizes), n_terms
-        self.terms, self.values = terms.astype(np.int32), weights.astype(np.float32)
+        self.terms, self.values = terms.astype(np.int32, copy=False), weights.astype(np.float32, copy=False)
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         rows = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
         common = np.bincount(terms, minlength=n_terms) > COMMON * self.size

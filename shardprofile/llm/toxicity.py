@@ -79,8 +79,8 @@ def evidence_of_terms(n: np.ndarray, k: np.ndarray, texts: int, toxic: int) -> n
 class _TermNumbers(dict):
     """The numbers of each word's terms, looked up once a word."""
 
-    def __init__(self, terms: list[str]):
-        self.numbers = {term: i for i, term in enumerate(terms)}
+    def __init__(self, terms: pa.ChunkedArray):
+        self.numbers = {term: i for i, term in enumerate(terms.to_pylist())}
 
     def __missing__(self, word: str) -> list[int]:
         self[word] = found = [self.numbers[t] for t in word_terms(word) if t in self.numbers]
@@ -237,7 +237,7 @@ def score_toxicity(
         examples.select("text", "toxic").mapInArrow(_count_terms, "term string, n bigint, k bigint")
         .groupBy("term").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).toArrow().sort_by("term")
     )
-    vocabulary = spark.sparkContext.broadcast(counted.column("term").to_pylist())
+    vocabulary = spark.sparkContext.broadcast(counted.column("term"))
 
     vectors = examples.mapInArrow(_term_counts(vocabulary), "key bigint, toxic int, terms array<int>, counts array<int>")
     vectors = vectors.toArrow().sort_by("key")
@@ -252,10 +252,11 @@ def score_toxicity(
     distinct = {}  # vector -> [key, texts, toxic texts, unit vector]
     for own, label, terms, counts in zip(vectors.column("key").to_pylist(), toxic, vectors.column("terms"), vectors.column("counts")):
         terms, counts = terms.values.to_numpy(), counts.values.to_numpy()
-        vector = unit_vector(terms, counts, weights)
+        vector = tuple(v.astype(kind) for v, kind in zip(unit_vector(terms, counts, weights), (np.int32, np.float32)))
         same = distinct.setdefault(hashlib.sha256(vector[0].tobytes() + vector[1].tobytes()).digest(), [own, 0, 0, vector])
         same[1] += 1
         same[2] += int(label)
+    del vectors, counted, terms, counts  # large, and the driver's memory is small
     plain = [r for r in distinct.values() if not len(r[3][0])]
     with_terms = [r for r in distinct.values() if len(r[3][0])]
     neighbours = spark.sparkContext.broadcast(Neighbours(
