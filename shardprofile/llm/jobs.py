@@ -2,7 +2,7 @@
 
 Every job takes a session and a folder of Parquet tables and works on whole
 tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, toxicity, vectors
+from shardprofile.llm import contamination, fill_middle, language, lines, mixing, quality, shards, simhash, tokens, toxicity, vectors
 from shardprofile.sources.tables import table_path
 
 
@@ -95,3 +95,22 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3)
         "doc_id", language.is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence",
     )
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(_read(spark, folder, "documents", "doc_id", "text"))
+    restored = fill_middle.restore(F.col("fim_text"), F.col("form"))
+    return cut.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"), F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document, learned from the good ones among four fifths of the labelled ones."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    good = _read(spark, folder, "labels", "doc_id", "quality").where(~held_out & (F.col("quality") == 1))
+    scored = quality.score_quality(docs, quality.train(docs, good))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
