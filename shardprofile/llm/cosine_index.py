@@ -1,4 +1,4 @@
-"""Exact nearest vectors by cosine among sparse vectors of many terms."""
+"""Exact nearest vectors by cosine among sparse vectors, with a block-max inverted index."""
 
 from __future__ import annotations
 
@@ -6,16 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
-COMMON = 0.04  # share of the vectors from which on a term is held as a full row
+BLOCK = 64  # vectors per block of the index
 SLACK = 1e-5  # more than single precision can lose in a cosine
 
 
 class CosineIndex:
     """Index of sparse unit vectors, given end to end: their terms in order, weights and sizes.
 
-    Terms that many vectors hold are full rows, multiplied for many queries at
-    once; the others have postings.  Both add up to every cosine in single
-    precision, and those that may be among the nearest are computed again in double.
+    Postings list each term's vectors; block maxima tell the largest weight that
+    a term has in each block of neighbouring vectors.  A query adds up its terms
+    from the one that can matter most.  It stops once the terms left over cannot
+    lift any but a few vectors to the nearest ones, and computes those exactly.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
@@ -23,33 +24,52 @@ class CosineIndex:
         self.terms, self.values = terms.astype(np.int32, copy=False), weights.astype(np.float32, copy=False)
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         rows = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
-        common = np.bincount(terms, minlength=n_terms) > COMMON * self.size
-        self.place = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
-        full = common[terms]
-        self.full = np.zeros((int(common.sum()), self.size), np.float32)
-        self.full[self.place[terms[full]], rows[full]] = self.values[full]
-        rest = np.flatnonzero(~full)
-        rest = rest[np.argsort(self.terms[rest], kind="stable")]
-        self.rows, self.weights = rows[rest], self.values[rest]
-        self.bounds = np.searchsorted(self.terms[rest], np.arange(n_terms + 1))
+        order = np.argsort(self.terms, kind="stable")
+        self.rows, self.weights = rows[order], self.values[order]
+        sorted_terms, blocks = self.terms[order], self.rows // BLOCK
+        self.bounds = np.searchsorted(sorted_terms, np.arange(n_terms + 1))
+        firsts = np.flatnonzero(np.concatenate([[True], (np.diff(sorted_terms) != 0) | (np.diff(blocks) != 0)])) if len(order) else order
+        self.blocks = blocks[firsts]
+        self.block_max = np.maximum.reduceat(self.weights, firsts) if len(order) else self.weights
+        self.block_bounds = np.searchsorted(firsts, self.bounds)
+        self.term_max = np.zeros(n_terms, np.float32)
+        np.maximum.at(self.term_max, sorted_terms, self.weights)
+
+    def _sums(self, terms, weights, bounds, places, values, size: int) -> np.ndarray:
+        """Per place the sum of ``weights`` times the values that the terms have there."""
+        starts = bounds[terms]
+        sizes = bounds[terms + 1] - starts
+        at = _ranges(starts, sizes)
+        return np.bincount(places[at], np.repeat(weights, sizes) * values[at], minlength=size)
+
+    def _candidates(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Rows that may be among the ``k`` nearest."""
+        order = np.argsort(-weights * self.term_max[terms], kind="stable")
+        terms, weights = terms[order], weights[order]
+        scores, done, step = np.zeros(self.size), 0, 8
+        while True:
+            part = slice(done, done + step)
+            scores += self._sums(terms[part], weights[part], self.bounds, self.rows, self.weights, self.size)
+            done, step = done + step, step * 16
+            least = np.partition(scores, -k)[-k] - SLACK if self.size > k else 0.0
+            if done >= len(terms):
+                return np.flatnonzero((scores >= least) & (scores > 0))
+            if least <= 0:
+                continue
+            n_blocks = -(-self.size // BLOCK)
+            more = self._sums(terms[done:], weights[done:], self.block_bounds, self.blocks, self.block_max, n_blocks)
+            able = np.flatnonzero(scores + np.repeat(more, BLOCK)[: self.size] >= least)
+            if len(able) <= 4 * k:
+                return able
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the ``k`` nearest vectors that share a term, nearest first, and their cosines.
 
         Vectors equally near come in order of their number.
         """
-        table = np.zeros((len(queries), len(self.full)), np.float32)
-        for i, (terms, weights) in enumerate(queries):
-            place = self.place[terms]
-            table[i, place[place >= 0]] = weights[place >= 0]
         query = np.zeros(self.n_terms)
-        for (terms, weights), cosines in zip(queries, table @ self.full):
-            starts = self.bounds[terms]
-            sizes = self.bounds[terms + 1] - starts
-            at = _ranges(starts, sizes)
-            cosines += np.bincount(self.rows[at], np.repeat(weights, sizes) * self.weights[at], minlength=self.size)
-            least = np.partition(cosines, -k)[-k] - SLACK if self.size > k else -1.0
-            rows = np.flatnonzero(cosines >= least)
+        for terms, weights in queries:
+            rows = self._candidates(terms, weights, k)
             query[terms] = weights
             starts, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
             at = _ranges(starts, sizes)

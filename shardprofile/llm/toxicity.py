@@ -9,12 +9,9 @@ examples themselves, each scored without its own label.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +22,8 @@ from shardprofile.llm.batches import ROWS, text_blocks, with_columns
 from shardprofile.llm.cosine_index import CosineIndex
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5, 6)
-CALIBRATION_VECTORS = 3000  # examples scored to calibrate the vote, at most
-MOST_WORDS = 300_000  # words whose terms a task remembers
+BEGINNINGS = (4, 6)
+MOST_WORDS = 200_000  # words whose terms a task remembers
 EVIDENCE = pa.list_(pa.struct([("key", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())]))
 
 
@@ -36,74 +32,60 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:k] + "*" for k in BEGINNINGS if len(word) > k)]
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of the task each term occurs, and in how many toxic ones."""
-    every, toxic = Counter(), Counter()
-
-    def counts() -> pa.RecordBatch:
-        terms = list(every)
-        return pa.RecordBatch.from_pydict({
-            "term": terms, "n": pa.array([every[t] for t in terms], pa.int64()),
-            "k": pa.array([toxic[t] for t in terms], pa.int64()),
-        })
-
+def _terms_of_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every term of the texts, repeats within a block removed."""
     for batch in batches:
-        labels = iter(batch.column("toxic").to_pylist())
         for texts in text_blocks(batch):
-            for text in texts:
-                terms = {t for word in set(WORD.findall(text.lower())) for t in word_terms(word)}
-                every.update(terms)
-                if next(labels):
-                    toxic.update(terms)
-            if len(every) > 500_000:
-                yield counts()
-                every.clear()
-                toxic.clear()
-    yield counts()
-
-
-def evidence_of_terms(n: np.ndarray, k: np.ndarray, texts: int, toxic: int) -> np.ndarray:
-    """How well each term, found in ``n`` examples and ``k`` toxic ones, tells toxic from others.
-
-    This is the likelihood ratio statistic, 0 for a term that is as frequent in both.
-    """
-    rate = toxic / max(1, texts)
-
-    def part(seen: np.ndarray, chance: float) -> np.ndarray:
-        some = seen > 0
-        return np.where(some, seen * np.log(np.where(some, seen, 1) / np.where(some, n * chance, 1)), 0)
-
-    return np.maximum(0, 2 * (part(k, rate) + part(n - k, 1 - rate)))
+            words = {w for text in texts for w in WORD.findall(text.lower())}
+            yield pa.RecordBatch.from_pydict({"term": pa.array({t for w in words for t in word_terms(w)}, pa.string())})
 
 
 class _TermNumbers(dict):
-    """The numbers of each word's terms, looked up once a word."""
+    """Numbers words in order of first lookup and keeps the numbers of each one's known terms, -1 for others."""
 
     def __init__(self, terms: pa.ChunkedArray):
+        super().__init__()
         self.numbers = {term: i for i, term in enumerate(terms.to_pylist())}
-
-    def __missing__(self, word: str) -> list[int]:
-        self[word] = found = [self.numbers[t] for t in word_terms(word) if t in self.numbers]
-        return found
-
-    def of(self, text: str) -> Iterator[int]:
-        """The number of every term of ``text``, as often as it occurs."""
+        self.table = np.full((MOST_WORDS, 1 + len(BEGINNINGS)), -1, np.int32)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = row = len(self)
+        if row >= len(self.table):  # one block may hold more words than are remembered
+            self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
+        get = self.numbers.get
+        found = [get(t, -1) for t in word_terms(word)]
+        if max(found) >= 0:
+            self.table[row, : len(found)] = found
+        return row
+
+    def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term, count) of the known terms of each text, in order of text and term."""
         if len(self) > MOST_WORDS:
             self.clear()
-        return chain.from_iterable(map(self.__getitem__, WORD.findall(text.lower())))
+            self.table = np.full((MOST_WORDS, 1 + len(BEGINNINGS)), -1, np.int32)
+        words = [np.fromiter(map(self.__getitem__, found), np.int32, len(found)) for found in (WORD.findall(t.lower()) for t in texts)]
+        rows = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        terms = self.table[np.concatenate([*words, np.empty(0, np.int32)])]
+        known = terms >= 0
+        width = max(1, len(self.numbers))
+        entries, counts = np.unique((rows[:, None] * width + terms)[known], return_counts=True)
+        return entries // width, entries % width, counts
 
 
 def _count_documents(vocabulary):
-    """Map step to (term, documents): in how many texts of the task each known term occurs."""
+    """Map step to (term, documents, n, k): texts, labelled texts and toxic texts of the task that hold each term."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _TermNumbers(vocabulary.value)
-        documents = np.zeros(len(vocabulary.value), np.int64)
+        numbers = _TermNumbers(vocabulary.value)
+        seen = np.zeros((3, len(vocabulary.value)), np.int64)
         for batch in batches:
-            for texts in text_blocks(batch):
-                held = [i for text in texts for i in set(terms.of(text))]
-                np.add.at(documents, np.array(held, np.int64), 1)
-        some = np.flatnonzero(documents)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(some, pa.int64()), "documents": pa.array(documents[some], pa.int64())})
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(float)  # null becomes NaN
+            for start, texts in enumerate(text_blocks(batch)):
+                rows, terms, _ = numbers.count(texts)
+                label = toxic[start * ROWS : start * ROWS + ROWS][rows]
+                for counts, some in zip(seen, (slice(None), ~np.isnan(label), label == 1)):
+                    counts += np.bincount(terms[some], minlength=len(counts))
+        some = np.flatnonzero(seen[0])
+        yield pa.RecordBatch.from_pydict({"term": pa.array(some, pa.int64())} | {c: pa.array(v[some]) for c, v in zip(("documents", "n", "k"), seen)})
 
     return run
 
@@ -114,96 +96,98 @@ def _term_counts(vocabulary):
         numbers = _TermNumbers(vocabulary.value)
         for batch in batches:
             for start, texts in enumerate(text_blocks(batch)):
-                held = [sorted(Counter(numbers.of(text)).items()) for text in texts]
-                yield with_columns(
-                    batch.slice(start * ROWS, ROWS), drop=("text",),
-                    terms=pa.array([[t for t, _ in h] for h in held], pa.list_(pa.int32())),
-                    counts=pa.array([[n for _, n in h] for h in held], pa.list_(pa.int32())),
-                )
+                rows, terms, counts = numbers.count(texts)
+                bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+                yield with_columns(batch.slice(start * ROWS, ROWS), drop=("text",), **{
+                    name: pa.ListArray.from_arrays(bounds, pa.array(v, pa.int32())) for name, v in (("terms", terms), ("counts", counts))
+                })
 
     return run
 
 
+def evidence_of_terms(n: np.ndarray, k: np.ndarray, texts: int, toxic: int) -> np.ndarray:
+    """How well each term, found in ``n`` labelled texts and ``k`` toxic ones, tells toxic from others.
+
+    This is the likelihood ratio statistic less 1, which is what it comes to on
+    average for a term that tells nothing; the rest of such terms get 0.
+    """
+    rate = toxic / max(1, texts)
+
+    def part(seen: np.ndarray, chance: float) -> np.ndarray:
+        some = seen > 0
+        return np.where(some, seen * np.log(np.where(some, seen, 1) / np.where(some, n * chance, 1)), 0)
+
+    return np.maximum(0, 2 * (part(k, rate) + part(n - k, 1 - rate)) - 1)
+
+
+def unit_vectors(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, weights: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Terms and weights of the unit TF-IDF vector of each of ``size`` texts, without terms of no weight."""
+    values = (1 + np.log(counts)) * weights[terms]
+    some = values > 0
+    rows, terms, values = rows[some], terms[some], values[some]
+    values = values / np.sqrt(np.bincount(rows, values * values, minlength=size))[rows]
+    bounds = np.searchsorted(rows, np.arange(size + 1))
+    return [(terms[a:b], values[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
 @dataclass
-class Neighbours:
-    """Labelled examples by distinct vector: keys, how many texts have it and how many of them are toxic."""
+class Examples:
+    """Labelled examples with terms, one after the other, as every task receives them."""
 
     weights: np.ndarray  # of each term: inverse document frequency times evidence
-    keys: list[int]
-    texts: np.ndarray
+    keys: np.ndarray
     toxic: np.ndarray
-    vectors: list[tuple[np.ndarray, np.ndarray]]  # unit vectors
+    vectors: tuple[np.ndarray, np.ndarray, np.ndarray]  # terms, weights and number of terms
     rate_without_terms: float
+    rates: np.ndarray | None = None
     k: int = 15
 
-    def __post_init__(self):
-        vectors, self.vectors = self.vectors, None  # the index holds them from here on
-        terms, weights = (np.concatenate([v[i] for v in vectors]) if vectors else np.empty(0, kind) for i, kind in ((0, int), (1, float)))
-        self.index = CosineIndex(terms, weights, np.array([len(t) for t, _ in vectors], np.int64), len(self.weights))
-        votes, rates = [], []
-        chosen = range(0, len(vectors), len(vectors) // CALIBRATION_VECTORS + 1)
-        for start in range(0, len(chosen), ROWS):
-            block = chosen[start : start + ROWS]
-            for row, (rows, cosines) in zip(block, self.index.nearest([vectors[r] for r in block], self.k)):
-                for label, n in ((1, self.toxic[row]), (0, self.texts[row] - self.toxic[row])):
-                    if n:
-                        votes.append((self.vote(rows, cosines, without=(row, label)), label, n))
-        # The share of toxic texts by tenths of the vote, never falling as the vote rises.
-        votes = np.array(votes or [(0, 0, 0)], float)
-        tenth = np.minimum((votes[:, 0] * 10).astype(int), 9)
-        for t in range(10):
-            own = votes[tenth == t]
-            middle = (t + 0.5) / 10
-            rates.append(((own[:, 1] * own[:, 2]).sum() + middle) / (own[:, 2].sum() + 1))
-        self.rates = np.maximum.accumulate(rates)
-
-    def vote(self, rows: np.ndarray, cosines: np.ndarray, without: tuple[int, int] | None = None) -> float:
+    def index(self) -> CosineIndex:
+        return CosineIndex(*self.vectors, len(self.weights))
+
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Toxic share of the examples of ``rows``, weighted by nearness."""
-        texts, toxic = self.texts[rows].astype(float), self.toxic[rows].astype(float)
-        if without:
-            texts[rows == without[0]] -= 1
-            toxic[rows == without[0]] -= without[1]
         nearness = 1 / (1.05 - np.minimum(cosines, 1))
-        total = (nearness * texts).sum()
-        return float((nearness * toxic).sum() / total) if total > 0 else self.rate_without_terms
-
-    def score(self, vectors: list[tuple[np.ndarray, np.ndarray]], evidence: int) -> Iterator[tuple[float, list[dict]]]:
+        return float((nearness * self.toxic[rows]).sum() / nearness.sum()) if len(rows) else self.rate_without_terms
+
+    def calibrate(self, most: int) -> None:
+        """Learn the share of toxic texts by tenths of the vote, never falling as the vote rises.
+
+        Up to ``most`` examples, evenly spread, are scored by the votes of the others.
+        """
+        index, (terms, weights, sizes) = self.index(), self.vectors
+        starts = np.cumsum(sizes) - sizes
+        chosen = np.arange(0, len(sizes), len(sizes) // most + 1)
+        votes = np.zeros(len(chosen))
+        queries = [(terms[a : a + n], weights[a : a + n].astype(float)) for a, n in zip(starts[chosen], sizes[chosen])]
+        for i, (rows, cosines) in enumerate(index.nearest(queries, self.k + 1)):
+            others = rows != chosen[i]
+            votes[i] = self.vote(rows[others][: self.k], cosines[others][: self.k])
+        tenth = np.minimum((votes * 10).astype(int), 9)
+        toxic, every = np.bincount(tenth, self.toxic[chosen], minlength=10), np.bincount(tenth, minlength=10)
+        self.rates = np.maximum.accumulate((toxic + np.arange(0.05, 1, 0.1)) / (every + 1))
+
+    def score(self, index: CosineIndex, vectors: list[tuple[np.ndarray, np.ndarray]], evidence: int) -> Iterator[tuple[float, list[dict]]]:
         """Calibrated score of each text and the examples nearest to it."""
-        nearest = self.index.nearest([v for v in vectors if len(v[0])], self.k)
-        for terms, _ in vectors:
+        for (terms, _), (rows, cosines) in zip(vectors, index.nearest(vectors, self.k)):
             if not len(terms):
                 yield self.rate_without_terms, []
                 continue
-            rows, cosines = next(nearest)
             score = float(np.interp(self.vote(rows, cosines), np.arange(0.05, 1, 0.1), self.rates))
             yield min(1.0, score), [
-                {"key": self.keys[r], "cosine": min(1.0, float(c)), "toxic_share": float(self.toxic[r] / self.texts[r])}
+                {"key": int(self.keys[r]), "cosine": min(1.0, float(c)), "toxic_share": float(self.toxic[r])}
                 for r, c in zip(rows[:evidence], cosines[:evidence])
             ]
 
 
-def unit_vector(terms: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The unit TF-IDF vector of term counts, without terms of no weight."""
-    some = weights[terms] > 0
-    terms = terms[some]
-    values = (1 + np.log(counts[some])) * weights[terms]
-    return terms, values / np.linalg.norm(values) if len(terms) else values
-
-
-def _score(vocabulary, neighbours, evidence: int):
+def _score(vocabulary, examples, evidence: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, examples = _TermNumbers(vocabulary.value), neighbours.value
+        numbers, known = _TermNumbers(vocabulary.value), examples.value
+        index = known.index()
         for batch in batches:
             results = []
             for texts in text_blocks(batch, "_text"):
-                vectors = []
-                for text in texts:
-                    held = Counter(numbers.of(text))
-                    terms = np.fromiter(held.keys(), np.int64, len(held))
-                    counts = np.fromiter(held.values(), float, len(held))
-                    order = np.argsort(terms)
-                    vectors.append(unit_vector(terms[order], counts[order], examples.weights))
-                results.extend(examples.score(vectors, evidence))
+                results.extend(known.score(index, unit_vectors(*numbers.count(texts), known.weights, len(texts)), evidence))
             yield with_columns(
                 batch, drop=("_text",),
                 score=pa.array([s for s, _ in results], pa.float64()), evidence=pa.array([e for _, e in results], EVIDENCE),
@@ -212,60 +196,65 @@ def _score(vocabulary, neighbours, evidence: int):
     return run
 
 
+def _ends(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-    max_examples: int = 20_000, evidence: int = 3,
+    max_labels: int = 20_000, max_examples: int = 4_000, max_calibration: int = 2_000, evidence: int = 3,
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence`` in place of the text.
 
     ``labels`` has ``key`` and ``toxic`` (0 or 1) for some of ``docs``; rows with
-    a null label are left out.  About ``max_examples`` of them, chosen by a hash of
-    the key, serve as examples; document frequencies come from all documents.
-    ``evidence`` lists the nearest examples with their cosine.  A text without
-    any term that tells examples apart, such as an empty or null one, gets the
+    a null label are left out.  About ``max_labels`` of them, chosen by a hash of
+    the key, show how well terms tell toxic texts from others.  About
+    ``max_examples`` of these are the examples that texts are compared with, and
+    ``max_calibration`` of those calibrate the vote.  Document frequencies come
+    from all documents.  ``evidence`` lists the nearest examples with their cosine.
+    A text without any term of an example, such as an empty or null one, gets the
     share of toxic texts among such examples, and 0 when there are none.  Columns
     already called by one of the new names are replaced.
     """
     spark = docs.sparkSession
     labels = labels.where(F.col("toxic").isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
-    chance = max_examples / max(1, labels.count())
-    draw = F.pmod(F.xxhash64(F.lit("examples"), key), F.lit(1 << 20)) / float(1 << 20)
-    chosen = labels.where(draw < chance)
+    draw = F.pmod(F.xxhash64(F.lit("examples"), F.col(key)), F.lit(1 << 20)) * (max(1, labels.count()) / float(1 << 20))
+    chosen = labels.where(draw < max_labels).select(F.col(key).alias("key"), "toxic", (draw < max_examples).alias("example"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    examples = texts.join(F.broadcast(chosen.withColumnRenamed(key, "key")), "key")
-    counted = (
-        examples.select("text", "toxic").mapInArrow(_count_terms, "term string, n bigint, k bigint")
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).toArrow().sort_by("term")
+    labelled = texts.join(F.broadcast(chosen), "key", "left")  # at most about max_labels keys
+    examples = labelled.where("example")
+
+    terms = examples.select("text").mapInArrow(_terms_of_examples, "term string").distinct().toArrow()
+    vocabulary = spark.sparkContext.broadcast(terms.column("term"))
+    found = labelled.select("text", "toxic").mapInArrow(_count_documents(vocabulary), "term bigint, documents bigint, n bigint, k bigint")
+    found = found.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("documents", "n", "k"))).toArrow()
+    counts = np.zeros((3, len(terms)))
+    for row, column in zip(counts, ("documents", "n", "k")):
+        row[found.column("term").to_numpy()] = found.column(column).to_numpy()
+    n_texts, n_labelled, n_toxic = labelled.agg(F.count(F.lit(1)), F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    weights = (np.log((1 + n_texts) / (1 + counts[0])) + 1) * evidence_of_terms(counts[1], counts[2], n_labelled, n_toxic)
+
+    held = examples.select("key", "toxic", "text").mapInArrow(_term_counts(vocabulary), "key bigint, toxic int, terms array<int>, counts array<int>").toArrow()
+    sizes = np.array([len(v) for v in held.column("terms")], np.int64)
+    rows = np.repeat(np.arange(len(held)), sizes)
+    vectors = unit_vectors(rows, _ends(held.column("terms")), _ends(held.column("counts")), weights, len(held)) if len(held) else []
+    keys, toxic = held.column("key").to_numpy(), held.column("toxic").to_numpy()
+    plain = [i for i, (t, _) in enumerate(vectors) if not len(t)]
+    # Examples with the same weightiest term stand together, so that block maxima differ.
+    order = sorted((i for i, (t, _) in enumerate(vectors) if len(t)), key=lambda i: (int(vectors[i][0][vectors[i][1].argmax()]), keys[i]))
+    known = Examples(
+        weights, keys[order], toxic[order].astype(float),
+        (
+            np.concatenate([*(vectors[i][0] for i in order), np.empty(0, int)]).astype(np.int32),
+            np.concatenate([*(vectors[i][1] for i in order), np.empty(0)]).astype(np.float32),
+            np.array([len(vectors[i][0]) for i in order], np.int64),
+        ),
+        float(toxic[plain].mean()) if plain else 0.0,
     )
-    vocabulary = spark.sparkContext.broadcast(counted.column("term"))
-
-    vectors = examples.mapInArrow(_term_counts(vocabulary), "key bigint, toxic int, terms array<int>, counts array<int>")
-    vectors = vectors.toArrow().sort_by("key")
-    toxic = vectors.column("toxic").to_numpy()
-    n, k = (counted.column(c).to_numpy() for c in ("n", "k"))
-    found = texts.select("text").mapInArrow(_count_documents(vocabulary), "term bigint, documents bigint")
-    found = found.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.zeros(len(n))
-    frequency[found.column("term").to_numpy()] = found.column("documents").to_numpy()
-    weights = (np.log((1 + docs.count()) / (1 + frequency)) + 1) * evidence_of_terms(n, k, len(toxic), int(toxic.sum()))
-
-    distinct = {}  # vector -> [key, texts, toxic texts, unit vector]
-    for own, label, terms, counts in zip(vectors.column("key").to_pylist(), toxic, vectors.column("terms"), vectors.column("counts")):
-        terms, counts = terms.values.to_numpy(), counts.values.to_numpy()
-        vector = tuple(v.astype(kind) for v, kind in zip(unit_vector(terms, counts, weights), (np.int32, np.float32)))
-        same = distinct.setdefault(hashlib.sha256(vector[0].tobytes() + vector[1].tobytes()).digest(), [own, 0, 0, vector])
-        same[1] += 1
-        same[2] += int(label)
-    del vectors, counted, terms, counts  # large, and the driver's memory is small
-    plain = [r for r in distinct.values() if not len(r[3][0])]
-    with_terms = [r for r in distinct.values() if len(r[3][0])]
-    neighbours = spark.sparkContext.broadcast(Neighbours(
-        weights, [r[0] for r in with_terms],
-        np.array([r[1] for r in with_terms], np.int64), np.array([r[2] for r in with_terms], np.int64),
-        [r[3] for r in with_terms], plain[0][2] / plain[0][1] if plain else 0.0,
-    ))
+    known.calibrate(max_calibration)
     kept = [f"`{c}`" for c in docs.columns if c.lower() not in (text.lower(), "score", "evidence")]
     inputs = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("_text"))
     result = "array<struct<key: bigint, cosine: double, toxic_share: double>>"
     scored = inputs.drop("_text").withColumns({"score": F.lit(0.0), "evidence": F.lit(None).cast(result)})
-    return inputs.mapInArrow(_score(vocabulary, neighbours, evidence), scored.schema).select("row.*", "score", "evidence")
+    step = _score(vocabulary, spark.sparkContext.broadcast(known), evidence)
+    return inputs.mapInArrow(step, scored.schema).select("row.*", "score", "evidence")
