@@ -23,7 +23,7 @@ class CosineIndex:
         self.size, self.n_terms = len(sizes), n_terms
         self.terms, self.values = terms.astype(np.int32, copy=False), weights.astype(np.float32, copy=False)
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        rows = np.repeat(np.arange(self.size, dtype=np.int32), sizes)
+        rows = np.repeat(np.arange(self.size), sizes)
         order = np.argsort(self.terms, kind="stable")
         self.rows, self.weights = rows[order], self.values[order]
         sorted_terms, blocks = self.terms[order], self.rows // BLOCK

@@ -45,17 +45,20 @@ class _TermNumbers(dict):
 
     def __init__(self, terms: pa.ChunkedArray):
         super().__init__()
-        self.numbers = {term: i for i, term in enumerate(terms.to_pylist())}
+        numbers = {term: i for i, term in enumerate(terms.to_pylist())}
+        self.size = len(numbers)
+        self.beginnings = {term[:-1]: i for term, i in numbers.items() if term[-1] == "*"}
+        self.words = {term: i for term, i in numbers.items() if term[-1] != "*"}
         self.table = np.full((MOST_WORDS, 1 + len(BEGINNINGS)), -1, np.int32)
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
         if row >= len(self.table):  # one block may hold more words than are remembered
             self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
-        get = self.numbers.get
-        found = [get(t, -1) for t in word_terms(word)]
-        if max(found) >= 0:
-            self.table[row, : len(found)] = found
+        whole, beginning, length = self.words.get(word, -1), self.beginnings.get, len(word)
+        found = [beginning(word[:k], -1) if length > k else -1 for k in BEGINNINGS]
+        if whole >= 0 or max(found) >= 0:
+            self.table[row] = whole, *found
         return row
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ class _TermNumbers(dict):
         rows = np.repeat(np.arange(len(texts)), [len(w) for w in words])
         terms = self.table[np.concatenate([*words, np.empty(0, np.int32)])]
         known = terms >= 0
-        width = max(1, len(self.numbers))
+        width = max(1, self.size)
         entries, counts = np.unique((rows[:, None] * width + terms)[known], return_counts=True)
         return entries // width, entries % width, counts
 
@@ -202,7 +205,7 @@ def _ends(lists: pa.ChunkedArray) -> np.ndarray:
 
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-    max_labels: int = 20_000, max_examples: int = 4_000, max_calibration: int = 2_000, evidence: int = 3,
+    max_labels: int = 20_000, max_examples: int = 2_000, max_calibration: int = 2_000, evidence: int = 3,
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence`` in place of the text.
 
