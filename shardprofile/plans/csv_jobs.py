@@ -319,20 +319,30 @@ PEOPLE_DATASET_PROFILE_SQL = _WITH + _filled_typed(
 )
 
 
-def folder_rows(spark: SparkSession, root: str) -> DataFrame:
+def folder_rows(spark: SparkSession, root: str, check_headers: bool = False) -> DataFrame:
     """Rows of a CSV landing folder laid out as dataset_id=D/file_id=F/*.csv."""
-    from shardprofile.sources.csv_files import read_csv_folder, with_read_order
+    from shardprofile.sources.csv_files import read_csv_folder_lines
+
+    return read_csv_folder_lines(spark, root, check_headers=check_headers)
+
 
-    return with_read_order(read_csv_folder(spark, root))
+def folder_refused_files(spark: SparkSession, root: str) -> DataFrame:
+    """(dataset_id, file_id, header) of the files of a CSV landing folder that a checked read refuses."""
+    from shardprofile.sources.csv_files import file_headers, folder_lines
 
+    lines = folder_lines(spark, root)
+    files = lines.select("dataset_id", "file_id", "__file").distinct()
+    return files.join(file_headers(lines).where("not passes"), "__file").select("dataset_id", "file_id", "header")
 
-def folder_summaries(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
+
+def folder_summaries(spark: SparkSession, root: str, groups: DataFrame, check_headers: bool = False) -> DataFrame:
     """Per dataset folder under ``root``: name_agg, age_agg, salary_agg in one scan.
 
     ``groups`` lists the dataset_ids to report; one whose files hold no data
-    rows gets the empty summaries.
+    rows gets the empty summaries.  With ``check_headers`` only files whose
+    header is name,age,salary count.
     """
-    rows = folder_rows(spark, root)
+    rows = folder_rows(spark, root, check_headers)
     order = ["file_id", "__block", "__seq"]
     chunks = [F.col("file_id"), F.col("__block"), F.floor(F.col("__seq") / F.lit(LINES_PER_CHUNK))]
     result = chunked_summaries(rows, STRINGS, NUMERICS, order, chunk_by=chunks, group_by=["dataset_id"])

@@ -10,6 +10,7 @@ import csv
 import io
 import random
 
+from shardprofile.plans import csv_jobs
 from shardprofile.sources import csv_text
 
 ALPHABET = ['a', 'b', 'Z', ' ', ',', '"', "'", '\t', 'é', '-', '1', '.']
@@ -36,3 +37,25 @@ def test_round_trip_of_written_lines(spark):
             continue
         want = [f if f != "" else None for f in fields]
         assert got[i + 2] == want, (lines[i], got[i + 2], want)
+
+
+def test_odd_quotes_and_blank_lines_read_alike_from_files_and_captured_lines(spark, tmp_path):
+    lines = ["name,age,salary", 'x"y,z"w,3,4', '"abc"d,1,2', "   ", "last,5,6", "", '"open,7,8']
+    captured = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines, 1)], "file_id long, line_no long, line string")
+    folder = tmp_path / "dataset_id=9" / "file_id=1"
+    folder.mkdir(parents=True)
+    (folder / "part.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    rows = csv_jobs.folder_rows(spark, str(tmp_path)).orderBy("__seq").select("name", "age", "salary").collect()
+    assert rows == csv_text.scan_lines(captured).orderBy("line_no").select("name", "age", "salary").collect()
+    assert len(rows) == 5
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    headers = {1: '\ufeff"Name",AGE,salary\r', 2: "name, age,salary", 3: "age,name,salary", 4: "name,age,salary,city", 5: "name,age,salary"}
+    for file_id, header in headers.items():
+        folder = tmp_path / "dataset_id=9" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(f"{header}\na,{file_id},2\n", encoding="utf-8")
+    rows = csv_jobs.folder_rows(spark, str(tmp_path), check_headers=True).collect()
+    assert sorted(r["age"] for r in rows) == ["1", "5"]
+    assert sorted(r["file_id"] for r in csv_jobs.folder_refused_files(spark, str(tmp_path)).collect()) == [2, 3, 4]

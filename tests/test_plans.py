@@ -10,19 +10,19 @@ import inspect
 
 import pytest
 
-from shardprofile.plans import approx, csv_jobs, datasets, landing, people
+from shardprofile.plans import approx, csv_jobs, data_dictionary, datasets, deliveries, landing, people
 
 # Jobs that write tables or run streams execute when called; their plans are
 # covered by the operators they share with the jobs below.
 EAGER = {
     "invalid_numeric_fields", "csv_irregular_lines", "numeric_cell_rejects", "profile_upsert_by_path",
-    "csv_scan_first_header_names", "dataset_column_profiles_by_batch",
+    "csv_scan_first_header_names", "dataset_column_profiles_by_batch", "dataset_dictionary",
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInPandas", "InPandas", "PythonUDF")
 
 
 def lazy_jobs():
-    for module in (people, csv_jobs, datasets, landing, approx):
+    for module in (people, csv_jobs, datasets, landing, approx, deliveries, data_dictionary):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params == ["spark", "folder"] and name not in EAGER:
