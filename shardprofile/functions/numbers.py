@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 # Plain decimal notation: sign, digits, optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The part of it that the exact decimal type holds without loss, and most numbers.
+PLAIN_TEXT = r"^[+-]?[0-9]{1,20}(\.[0-9]{0,18})?$"
 # Special values of floating point, in any case; infinity may carry a sign.
 SPECIAL_TEXT = r"^(?i)([+-]?(inf|infinity)|nan)$"
 
@@ -30,7 +32,7 @@ LARGEST_EXACT = 1e19
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Kinds of number text, as computed once per value by ``number_kind``.
-NOT_A_NUMBER, SPECIAL, DECIMAL = 0, 1, 2
+NOT_A_NUMBER, SPECIAL, DECIMAL, PLAIN = 0, 1, 2, 3
 
 
 def trimmed(text: Column) -> Column:
@@ -39,9 +41,10 @@ def trimmed(text: Column) -> Column:
 
 
 def number_kind(t: Column) -> Column:
-    """DECIMAL, SPECIAL or NOT_A_NUMBER for an already trimmed text."""
+    """PLAIN, other DECIMAL, SPECIAL or NOT_A_NUMBER for an already trimmed text."""
     return (
-        F.when(t.rlike(DECIMAL_TEXT), F.lit(DECIMAL))
+        F.when(t.rlike(PLAIN_TEXT), F.lit(PLAIN))
+        .when(t.rlike(DECIMAL_TEXT), F.lit(DECIMAL))
         .when(t.rlike(SPECIAL_TEXT), F.lit(SPECIAL))
         .otherwise(F.lit(NOT_A_NUMBER))
     )
@@ -73,8 +76,8 @@ def parts_inputs(t: Column, kind: Column) -> tuple[Column, Column, Column]:
     """(double value, exact decimal, is-finite flag) from trimmed text and kind."""
     return (
         F.when(kind != NOT_A_NUMBER, t.try_cast("double")),
-        F.when(kind == DECIMAL, _lossless(t)),
-        kind == DECIMAL,
+        F.when(kind == PLAIN, t.try_cast(EXACT_TYPE)).when(kind == DECIMAL, _lossless(t)),
+        kind >= DECIMAL,
     )
 
 

@@ -163,7 +163,8 @@ def finish_numeric_from(s: Callable[[str], Column], out: str | None, specials: s
     # Decimal division keeps 27 fraction digits of a small sum and 18 of a large one, enough to round once.
     rows = n.try_cast("decimal(10,0)")
     exact_avg = F.coalesce(
-        F.try_divide(s("dec").try_cast("decimal(29,18)"), rows), F.try_divide(s("dec").try_cast("decimal(38,18)"), rows)
+        F.try_divide(s("dec").try_cast("decimal(29,18)"), rows), F.try_divide(s("dec").try_cast("decimal(38,18)"), rows),
+        F.try_divide(s("dec").try_cast("decimal(38,18)"), n.cast("decimal(19,0)")),  # from 10 billion rows on
     ).cast("double")
     use_exact = exact_ok & (s("big") == 0) & (F.abs(exact_avg) > 1e-10) & ~(has_nan | pos_inf | neg_inf)
     avg = F.when(n == 0, F.lit(0.0)).when(use_exact, exact_avg).otherwise(total / n)

@@ -161,15 +161,11 @@ def record_count(df: DataFrame, group_by: Sequence[str] | str | None = None) ->
 
 
 def empty_string_summary() -> str:
-    return "".join(
-        p + v for p, v in zip(render.STRING_SUMMARY_PARTS, ("", "0", "0"))
-    )
+    return render.STRING_SUMMARY % ("", 0, 0)
 
 
 def empty_numeric_summary() -> str:
-    return "".join(
-        p + v for p, v in zip(render.NUMERIC_SUMMARY_PARTS, ("0.00", "0.00", "null", "null", "0"))
-    )
+    return render.NUMERIC_SUMMARY % ("0.00", "0.00", "null", "null", 0)
 
 
 def with_empty_groups(

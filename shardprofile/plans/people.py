@@ -14,6 +14,7 @@ from shardprofile.functions import render
 from shardprofile.functions.numbers import is_bad_number_text, parse_number, require_numbers, with_number_parts
 from shardprofile.operators.aggregates import finish_numeric, numeric_state, state_columns, string_counts
 from shardprofile.operators.concat import chunked_summaries, line_block, ordered_concat
+from shardprofile.operators.exact_sums import exact_sums
 from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles, regroup
 from shardprofile.operators.profile import profile, record_count
 from shardprofile.plans import reference_sql as sql
@@ -82,10 +83,27 @@ def numeric_parse(spark: SparkSession, folder: str) -> DataFrame:
 def people_profile_exact(spark: SparkSession, folder: str) -> DataFrame:
     """As people_profile, with sums that never depend on partitioning.
 
-    Sums are exact decimal sums of the number texts rounded once to a double;
-    a column holding NaN or infinity has a null sum and average.
+    Each number counts with the exact value of its text, and sums and averages
+    are rounded once to a double.  A column holding NaN or infinity has neither.
     """
-    return people_figures(person_records(spark, folder), specials="null")
+    return exact_people_figures(person_records(spark, folder))
+
+
+def exact_people_figures(records: DataFrame) -> DataFrame:
+    """``people_figures`` with sums and averages of ``exact_sums``."""
+    figures = people_figures(records, specials="null")
+    sums = exact_sums(records, NUMERICS).select(F.struct("column", "sum", "avg").alias("exact"))
+    gathered = sums.agg(F.collect_list("exact").alias("exact"))  # one entry per column
+    both = figures.unionByName(gathered, allowMissingColumns=True)
+    joined = both.agg(*(F.first(c, ignorenulls=True).alias(c) for c in both.columns))
+
+    def exact(name: str, figure: str):
+        found = F.get(F.filter("exact", lambda e: e["column"] == name), 0)[figure]
+        return F.when(F.col(f"{name}_{figure}").isNotNull(), F.coalesce(found, F.lit(0.0))).alias(f"{name}_{figure}")
+
+    return joined.select(*(
+        exact(*c.rsplit("_", 1)) if c.rsplit("_", 1)[-1] in ("sum", "avg") else F.col(c) for c in figures.columns
+    ))
 
 
 def dedup_people_profile(spark: SparkSession, folder: str) -> DataFrame:
