@@ -45,9 +45,9 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
     """The shard of every document, none over ``max_bytes`` of text."""
-    docs = _read(spark, folder, "documents", "doc_id", "text")
-    sharded = shards.deal_into_shards(docs, max_bytes)
-    return sharded.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard", "shard_bytes")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = _read(spark, folder, "documents", "doc_id", "text").withColumn("n_bytes", n_bytes)
+    return shards.deal_into_shards(docs, max_bytes).select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ of the words' probability is the text's.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from shardprofile.llm.batches import text_blocks, with_columns
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Letters and nothing else: what Python counts as a word character also holds numerals such as ½ and ².
+NUMERALS = "".join(map(chr, (i for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) in ("Nl", "No"))))
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 
 
 def word_features(word: str) -> list[str]:
@@ -34,7 +38,7 @@ def word_features(word: str) -> list[str]:
         "w" + word,
         *("p" + word[:k] for k in (1, 2, 3)),
         *("s" + word[-k:] for k in (1, 2, 3)),
-        *("g" + edged[i : i + 3] for i in range(min(len(edged) - 2, 12))),
+        *("g" + edged[i : i + 3] for i in range(len(edged) - 2)),
     ]
 
 
@@ -98,9 +102,12 @@ def forward_backward(scores: np.ndarray, rows: np.ndarray, lengths: np.ndarray,
     return out
 
 
-def fit(texts: list[str], labels: list[str], rounds: int = 60, length: int = 48, seed: int = 7) -> LanguageModel:
+def fit(
+    texts: list[str], labels: list[str], rounds: int = 60, length: int = 48, seed: int = 7, max_sequences: int = 2000
+) -> LanguageModel:
     """Fit the field to labelled texts by gradient ascent on its exact likelihood.
 
+    At most ``max_sequences`` sequences of ``length`` words are learned from.
     Texts carry one language each, so code-switched training sequences are made
     by splicing runs of words from texts of different languages.
     """
@@ -114,7 +121,7 @@ def fit(texts: list[str], labels: list[str], rounds: int = 60, length: int = 48,
     filled = [k for k in range(kinds) if len(streams[k])]
     if not filled:
         return LanguageModel([], {}, np.zeros((1, 0)), np.zeros((0, 0)))
-    n = int(np.clip(sum(map(len, streams)) // length, 50, 2000))
+    n = int(np.clip(sum(map(len, streams)) // length, 50, max_sequences))
     rows, gold = np.empty((n, length), np.int64), np.empty((n, length), np.int64)
     for i in range(n):
         t = 0
@@ -180,19 +187,15 @@ def train(
     key: str = "doc_id",
     per_language: int = 300,
     excerpt: int = 2000,
-    max_languages: int = 64,
 ) -> LanguageModel:
     """Fit a model to a bounded sample of labelled rows.
 
-    About ``per_language`` texts of each of the ``max_languages`` most frequent
-    labels are read, chosen by a hash of ``key``, and up to ``excerpt``
-    characters of each.  The bounds hold for learning only.
+    About ``per_language`` texts of each label are read, chosen by a hash of
+    ``key``, and up to ``excerpt`` characters of each.  The bounds hold for
+    learning only.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    counts = (
-        rows.groupBy(F.col(label).alias("language")).count()
-        .orderBy(F.desc("count"), "language").limit(max_languages).collect()
-    )
+    counts = rows.groupBy(F.col(label).alias("language")).count().collect()  # one row per language
     if not counts:
         return fit([], [])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1 << 20)) / float(1 << 20)

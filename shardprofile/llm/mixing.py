@@ -135,6 +135,7 @@ def mix(
         F.col("source").alias("_source"), F.col("draw").alias("_draw"),
         "size", "source_size", "target", copies.alias("copies"),
     )
-    kept = docs.drop("size", "source_size", "target", "copies")
-    same = F.col(source).eqNullSafe(F.col("_source")) & (draw == F.col("_draw"))
-    return kept.join(taken, same).drop("_source", "_draw")
+    # The hash is a column of its own, so that a text nobody reads afterwards is not shuffled.
+    kept = docs.drop("size", "source_size", "target", "copies").withColumns({"_own_source": F.col(source), "_own_draw": draw})
+    same = F.col("_own_source").eqNullSafe(F.col("_source")) & (F.col("_own_draw") == F.col("_draw"))
+    return kept.join(taken, same).drop("_source", "_draw", "_own_source", "_own_draw")

@@ -54,9 +54,9 @@ def test_languages_of_held_out_texts_and_of_texts_without_letters(spark):
     known = [(sentence(rng, name, 40), name) for name in WORDS for _ in range(30)]
     model = language.fit(*zip(*known))
     mixed = sentence(rng, "de", 30) + " " + sentence(rng, "en", 8)
-    texts = [sentence(rng, "en", 12), sentence(rng, "de", 12).upper(), mixed, None, "12 !?"]
+    texts = [sentence(rng, "en", 12), sentence(rng, "de", 12).upper(), mixed, None, "12 !?", "½ ² ⅷ ①"]
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify(table(spark, texts), model).collect()}
-    assert [got[i][0] for i in range(1, 6)] == ["en", "de", "de", "und", "und"]
+    assert [got[i][0] for i in range(1, 7)] == ["en", "de", "de", "und", "und", "und"]
     assert got[4][1] == 0 and 0.6 < got[3][1] < 0.95 < got[1][1] <= 1
 
 
@@ -156,6 +156,18 @@ def test_shards_fit_and_are_no_smaller_than_needed(spark):
     assert all(sizes[a] + sizes[b] > 3000 for a, b in zip(names, names[1:]) if a[:-1] == b[:-1])
 
 
+def test_equal_rows_are_parted_where_they_are_too_large_together(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "x" * 100)] * 5 + [(2, "y" * 500)] * 2 + [(3, "z")] * 3, "doc_id long, text string").withColumn("_x", F.lit(1))
+    for most in (shards.CROWD_ROWS, 2):
+        monkeypatch.setattr(shards, "CROWD_ROWS", most)
+        rows = shards.deal_into_shards(docs, 200).collect()
+        sizes = {}
+        for r in rows:
+            sizes.setdefault(r["shard"], []).append(len(r["text"]))
+        assert len(rows) == 10 and all(sum(sizes[r["shard"]]) == r["shard_bytes"] for r in rows)
+        assert all(sum(s) <= 200 or len(s) == 1 for s in sizes.values())
+
+
 def test_sources_reach_their_targets_and_stop_at_three_repeats(spark):
     rows = [(i, "w " * (1 + i % 7), s) for s, a, n in (("a", 0, 100), ("b", 1000, 3000), (None, 9000, 2000)) for i in range(a, a + n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
