@@ -26,9 +26,16 @@ from pyspark.sql import functions as F
 from shardprofile.llm.batches import text_blocks, with_columns
 
 UNDETERMINED = "und"
-# Letters and nothing else: what Python counts as a word character also holds numerals such as ½ and ².
+WORD = re.compile(r"[^\W\d_]+")  # quick, but also takes numerals such as ½ and ² for letters
 NUMERALS = "".join(map(chr, (i for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) in ("Nl", "No"))))
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+
+
+def words_of_letters(text: str) -> list[str]:
+    """The runs of letters in ``text``, in lower case."""
+    lower = text.lower()
+    words = WORD.findall(lower)
+    return words if "".join(words).isalpha() else LETTERS.findall(lower)
 
 
 def word_features(word: str) -> list[str]:
@@ -114,7 +121,7 @@ def fit(
     languages = sorted(set(labels))
     words_of = [[] for _ in languages]
     for text, label in sorted(zip(texts, labels)):
-        words_of[languages.index(label)].extend(WORD.findall(text.lower()))
+        words_of[languages.index(label)].extend(words_of_letters(text))
     rng = np.random.default_rng(seed)
     table, kinds = _Rows(), len(languages)
     streams = [np.array([table[w] for w in words], np.int64) for words in words_of]
@@ -237,7 +244,7 @@ def _classify(model: LanguageModel, max_words: int, max_types: int):
 
         for texts in text_blocks(batch, "_text"):
             for value in texts:
-                words = WORD.findall(value.lower()) if model.languages else []
+                words = words_of_letters(value) if model.languages else []
                 rows.append(np.fromiter(map(table.__getitem__, words), np.int32, len(words)))
                 lengths.append(len(words))
                 held += len(words)
