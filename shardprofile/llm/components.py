@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardprofile.llm.groups import with_smallest
 from shardprofile.sources.storage import fresh_path, write_table
 
 
@@ -51,5 +52,5 @@ def components(links: DataFrame) -> DataFrame:
             .select("node", F.coalesce("last", "component").alias("component"))
         )
     result = written(result.select("node.id", "component"))
-    smallest = result.groupBy("component").agg(F.min("id").alias("smallest"))
-    return result.join(smallest, "component").select(F.col("id").alias("node"), F.col("smallest").alias("component"))
+    named = with_smallest(result, "component", F.col("id"), F.col("id"), "smallest")
+    return named.select(F.col("id").alias("node"), F.col("smallest").alias("component"))

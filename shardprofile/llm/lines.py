@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardprofile.llm.groups import PARTS
 from shardprofile.sources.storage import fresh_path, write_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -45,16 +46,21 @@ def drop_repeated_lines(
     line = normalised(F.col("col"))
     # Two hashes with different seeds: 128 bits tell lines apart at any corpus size.
     hashed = split.where(F.char_length(line) >= min_chars).select(
-        "key", "version", "pos", F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)).alias("line")
+        "key", "version", "pos", F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line)).alias("line"),
+        F.pmod(F.xxhash64("key"), F.lit(PARTS)).cast("tinyint").alias("part"),
     )
     lines = write_table(spark, hashed, fresh_path(spark, "lines"))
+    # A line's documents are dealt over parts, so that no task holds all of a very common line.
+    parts = (
+        lines.select("line", "part", "key").distinct()
+        .groupBy("line", "part").agg(F.count("key").alias("n"), F.min("key").alias("home"))
+    )
     repeated = (
-        lines.select("line", "key").distinct()
-        .groupBy("line").agg(F.count("key").alias("n"), F.min("key").alias("home"))
-        .where(F.col("n") >= min_docs)
+        parts.groupBy("line").agg(F.sum("n").alias("n"), F.min("home").alias("home"), F.collect_list("part").alias("parts"))
+        .where(F.col("n") >= min_docs).select("line", "home", F.explode("parts").alias("part"))
     )
     dropped = (
-        lines.join(repeated, "line").where(F.col("key") != F.col("home"))
+        lines.join(repeated, ["line", "part"]).where(F.col("key") != F.col("home"))
         .groupBy("key", "version").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
     )
     all_lines = split_lines(F.col(text))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shardprofile.llm.batches import text_blocks, with_columns
 from shardprofile.llm.components import components
+from shardprofile.llm.groups import with_smallest
 from shardprofile.sources.storage import fresh_path, write_table
 
 MAX_BITS = 3
@@ -111,8 +112,8 @@ def _grouped(docs: DataFrame, key: str, text: str, words_per_shingle: int) -> tu
     roots = classes.join(joined.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "first", F.coalesce("component", "simhash").alias("component")
     )
-    smallest = roots.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints, roots.join(smallest, "component").select("simhash", "component_id")
+    named = with_smallest(roots, "component", F.col("simhash"), F.col("first"), "component_id")
+    return prints, named.select("simhash", "component_id")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words_per_shingle: int = 3) -> DataFrame:
@@ -132,7 +133,7 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     It is the one of smallest ``key``; documents without key come last.  Of rows
     equal in key and text one stays.
     """
-    content = F.xxhash64(key, text)
+    content = F.struct(F.xxhash64(key, text).alias("h1"), F.xxhash64(F.lit(1), key, text).alias("h2"))
     rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), content.alias("content"))
     _, named = _grouped(docs.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", 3)
     firsts = named.select(F.col("component_id.content").alias("_content")).distinct()

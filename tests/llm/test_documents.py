@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shardprofile.llm import contamination, language, lines, mixing, shards, simhash, tokens, toxicity
 from shardprofile.llm.components import components
+from shardprofile.llm.groups import with_smallest
 
 SCHEMA = "doc_id long, text string, source string, score string, n_lines string, size string, shard string"
 WORDS = {"en": ["the", "house", "with", "walking", "thing"], "de": ["der", "haus", "mit", "gehen", "schön"]}
@@ -203,3 +204,10 @@ def test_kept_lines_keep_their_bytes(spark):
     text = "é\r\n\n  tail \n"
     row = lines.drop_repeated_lines(table(spark, [text])).select(F.sha2(F.col("text").cast("binary"), 256)).first()
     assert row[0] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_smallest_value_of_groups_larger_than_their_parts(spark):
+    rows = [("big", i, i * 7919 % 1000) for i in range(1, 900)] + [("one", 5, 8), ("two", 6, None), ("two", 7, 3), (None, 8, 1)]
+    got = with_smallest(spark.createDataFrame(rows, "g string, i long, v long"), "g", F.col("i"), F.col("v"), "least")
+    least = {"big": min(v for g, _, v in rows if g == "big"), "one": 8, "two": 3}
+    assert sorted(tuple(r) for r in got.select("g", "i", "least").collect()) == sorted((g, i, least[g]) for g, i, _ in rows if g)
