@@ -14,10 +14,16 @@ import argparse
 import sys
 import time
 
-from shardprofile.plans import approx, csv_jobs, datasets, incremental, landing, people, streams
+from shardprofile.plans import (
+    approx, column_relations, csv_jobs, data_dictionary, datasets, deliveries, drift, incremental, landing, landing_run, names,
+    people, streams,
+)
 
 CSV_FOLDER = "profile-csv-folder"
-MODULES = (people, csv_jobs, datasets, landing, incremental, approx, streams)
+MODULES = (
+    people, csv_jobs, datasets, landing, incremental, approx, streams, column_relations, data_dictionary, deliveries, drift,
+    landing_run, names,
+)
 
 
 def find_job(name: str):

@@ -44,16 +44,25 @@ def approx_unique_names_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _profile_with_estimates(records: DataFrame, *keys: str) -> DataFrame:
+    df = with_number_parts(records, NUMERICS)
+    aggs = [approx_unique(F.col("name")).alias("name_unique_count"), F.count(F.lit(1)).alias("name_total_count")]
+    for n in NUMERICS:
+        aggs += numeric_state(df, n)
+    return df.groupBy(*keys).agg(*aggs).select(
+        *keys, "name_unique_count", "name_total_count", *[c for n in NUMERICS for c in finish_numeric(n)]
+    )
+
+
 def approx_people_profile(spark: SparkSession, folder: str) -> DataFrame:
     """people_profile with the distinct name count estimated, in one pass.
 
     Without an exact distinct count the aggregation needs no shuffle by
     name: every task folds its rows into one sketch and one numeric state.
     """
-    df = with_number_parts(person_records(spark, folder), NUMERICS)
-    aggs = [approx_unique(F.col("name")).alias("name_unique_count"), F.count(F.lit(1)).alias("name_total_count")]
-    for n in NUMERICS:
-        aggs += numeric_state(df, n)
-    return df.agg(*aggs).select(
-        "name_unique_count", "name_total_count", *[c for n in NUMERICS for c in finish_numeric(n)]
-    )
+    return _profile_with_estimates(person_records(spark, folder))
+
+
+def approx_people_profile_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """people_profile_by_file with distinct names estimated: one shuffled row per task and file, however many names."""
+    return _profile_with_estimates(person_records(spark, folder), "file_id")

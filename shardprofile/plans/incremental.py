@@ -122,11 +122,6 @@ def incremental_people_profile(spark: SparkSession, folder: str, state_dir: str
     return profile
 
 
-def _max_committed(spark: SparkSession, path: str, column: str):
-    commits = read_commits(spark, path)
-    return None if commits is None else commits.agg(F.max(column)).collect()[0][0]
-
-
 # Landing batches per partition of the staged rows.
 BATCHES_PER_BLOCK = 64
 
@@ -135,71 +130,86 @@ def batch_block(batch_id: F.Column) -> F.Column:
     return F.floor(batch_id / F.lit(BATCHES_PER_BLOCK)).cast("bigint")
 
 
-def stage_by_batch(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
-    """Person rows tagged with their file's batch, staged once, partitioned by blocks of batches.
+def stage_new_files(spark: SparkSession, folder: str, state_dir: str) -> list[tuple[int, str]]:
+    """Stage the rows of files not staged yet; (number, path) of every pass that did so.
 
-    Batches beyond the last staged one are staged in one pass into a folder
-    of their own (rows whose file is not in the manifest drop out), and the
-    pass is committed with the last batch it holds; a pass stopped
-    half-way is never committed, and the next run stages those batches
-    again into a new folder.  Each step of a run then reads only the blocks
-    covering its batches instead of the whole person table.
+    A pass writes its files' rows, partitioned by blocks of landing batches, and
+    the row count of each file into a new folder, and is committed afterwards; a
+    pass stopped half-way is never committed.  Files are told apart one by one, so
+    a file that lands late in an old batch is staged by the next pass.  Rows whose
+    file is not in the manifest wait until it is.
     """
-    commits = f"{state_dir}/staged_commits"
-    upto = _max_committed(spark, commits, "upto_batch")
+    commits = read_commits(spark, f"{state_dir}/staged_commits")
+    passes = [] if commits is None else [tuple(r) for r in commits.select("pass", "path").orderBy("pass").collect()]
     files = source_files(spark, folder).select("file_id", "batch_id")
-    if upto is not None:
-        files = files.where(F.col("batch_id") > F.lit(upto))
-    newest = files.agg(F.max("batch_id")).collect()[0][0]
-    if newest is not None:
-        rows = person_records(spark, folder).join(files, "file_id").withColumn("batch_block", batch_block(F.col("batch_id")))
-        path = new_folder(f"{state_dir}/staged")
-        rows.hint("rebalance", "batch_block").write.partitionBy("batch_block").parquet(path)
-        append_commit(spark, commits, [(newest, path)], "upto_batch bigint, path string")
-    paths = [r["path"] for r in spark.read.parquet(commits).collect()]
-    return spark.read.parquet(*paths)
+    if passes:
+        files = files.join(spark.read.parquet(*[f"{path}/files" for _, path in passes]), "file_id", "left_anti")
+    path = new_folder(f"{state_dir}/staged")
+    rows = person_records(spark, folder).join(files, "file_id").withColumn("batch_block", batch_block(F.col("batch_id")))
+    rows.hint("rebalance", "batch_block").write.partitionBy("batch_block").parquet(f"{path}/rows")
+    if passes and spark.read.schema(rows.schema).parquet(f"{path}/rows").isEmpty():
+        return passes
+    staged = spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    staged.groupBy("file_id", "batch_id").agg(F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{path}/files")
+    passes.append((len(passes), path))
+    append_commit(spark, f"{state_dir}/staged_commits", passes[-1:], "pass bigint, path string")
+    return passes
+
+
+def steps_of(batches: list[tuple[int, int]], rows_per_step: int) -> list[tuple[int, int]]:
+    """(first, last) batch of each step, for (batch, rows) in batch order.
+
+    A step ends with the batch that brings it to ``rows_per_step`` rows, so a batch
+    of that size or more never waits for a later one.
+    """
+    steps, first, rows = [], None, 0
+    for batch, n in batches:
+        first, rows = batch if first is None else first, rows + n
+        if rows >= rows_per_step:
+            steps.append((first, batch))
+            first, rows = None, 0
+    return steps if first is None else [*steps, (first, batches[-1][0])]
 
 
 def restartable_profile(
     spark: SparkSession,
     folder: str,
     state_dir: str,
-    batches_per_step: int = 32,
+    rows_per_step: int = 100_000,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
-    """Profile person records step by step with durable progress.
-
-    Landing batches are taken in batch_id order, ``batches_per_step`` at a
-    time.  Each step writes its partial profile to a folder of its own, then
-    commits a row naming the step's last batch and that folder; a restarted
-    run reads the commits and resumes after the last finished batch, so no
-    file counts twice and none is skipped.  Folders of steps that never
-    committed are ignored, and nothing written before is rewritten.  Rows
-    are staged by batch first (``stage_by_batch``), so a step reads only its
-    own batches.  The final profile is merged from the committed partials
-    and committed as a new version of the profile table.
+    """Profile person records batch by batch with durable progress.
+
+    Each landing batch is profiled and committed in batch_id order; only batches so
+    small that a commit would take longer than their rows share one, up to
+    ``rows_per_step`` rows (1: every batch commits on its own).  A step writes its
+    partial profile to a folder of its own, then commits a row naming its last
+    batch and that folder.  A restarted run resumes after the last commit, so no
+    file counts twice and none is skipped, files that landed since included
+    (``stage_new_files``).  Folders of steps that never committed are ignored, and
+    nothing written before is rewritten.  The final profile is merged from the
+    committed partials and committed as a new version of the profile table.
     ``stop_after_steps`` stops the run after that many new steps.
     """
     commits = f"{state_dir}/commits"
-    last = _max_committed(spark, commits, "last_batch")
-    records = stage_by_batch(spark, folder, state_dir)
-    pending = records.select("batch_id").distinct()
-    if last is not None:
-        pending = pending.where(F.col("batch_id") > F.lit(last))
-    batch_ids = [r[0] for r in pending.orderBy("batch_id").collect()]
-    steps = [batch_ids[i:i + batches_per_step] for i in range(0, len(batch_ids), batches_per_step)]
-    for n, step in enumerate(steps):
-        if stop_after_steps is not None and n >= stop_after_steps:
-            return _final_profile(spark, state_dir, False, records)
-        first, final = step[0], step[-1]
-        in_blocks = F.col("batch_block").between(first // BATCHES_PER_BLOCK, final // BATCHES_PER_BLOCK)
-        rows = records.where(in_blocks & F.col("batch_id").between(first, final))
-        parts = partial_profiles(rows.withColumn("step", F.lit(first).cast("bigint")), "step", STRINGS, NUMERICS)
-        path = new_folder(f"{state_dir}/steps")
-        parts.states.write.parquet(f"{path}/states")
-        parts.values.write.parquet(f"{path}/values")
-        append_commit(spark, commits, [(first, final, path)], "step bigint, last_batch bigint, path string")
-    return _final_profile(spark, state_dir, True, records)
+    passes = stage_new_files(spark, folder, state_dir)
+    progress = read_commits(spark, commits)
+    done = {} if progress is None else dict(tuple(r) for r in progress.groupBy("pass").agg(F.max("last_batch")).collect())
+    taken = 0
+    for number, path in passes:
+        sizes = spark.read.parquet(f"{path}/files").groupBy("batch_id").agg(F.sum("n_rows")).orderBy("batch_id").collect()
+        for first, last in steps_of([(b, n) for b, n in sizes if number not in done or b > done[number]], rows_per_step):
+            if taken == stop_after_steps:
+                return _final_profile(spark, state_dir, False, person_records(spark, folder))
+            in_blocks = F.col("batch_block").between(first // BATCHES_PER_BLOCK, last // BATCHES_PER_BLOCK)
+            rows = spark.read.parquet(f"{path}/rows").where(in_blocks & F.col("batch_id").between(first, last))
+            parts = partial_profiles(rows.withColumn("step", F.lit(last).cast("bigint")), "step", STRINGS, NUMERICS)
+            step = new_folder(f"{state_dir}/steps")
+            parts.states.write.parquet(f"{step}/states")
+            parts.values.write.parquet(f"{step}/values")
+            append_commit(spark, commits, [(number, last, step)], "pass bigint, last_batch bigint, path string")
+            taken += 1
+    return _final_profile(spark, state_dir, True, person_records(spark, folder))
 
 
 def _final_profile(spark: SparkSession, state_dir: str, write: bool, records: DataFrame) -> DataFrame:

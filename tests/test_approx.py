@@ -49,6 +49,14 @@ def test_approx_profile_is_exact_apart_from_the_estimate(spark, sf001):
     assert got == want
 
 
+def test_approx_file_profiles_are_exact_apart_from_the_estimate(spark, sf001):
+    got, want = ({r["file_id"]: r.asDict() for r in job(spark, sf001).collect()} for job in (
+        approx.approx_people_profile_by_file, people.people_profile_by_file
+    ))
+    within_bounds([(f, r.pop("name_unique_count"), want[f].pop("name_unique_count")) for f, r in got.items()])
+    assert got == want
+
+
 def test_dataset_column_estimates(spark, sf001):
     exact = datasets.dataset_column_profiles(spark, sf001).where("kind = 'string'").select(
         "dataset_id", "column_name", F.col("unique_count").alias("exact")

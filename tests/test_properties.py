@@ -81,15 +81,36 @@ def test_stream_of_many_batches_equals_batch_profile(spark):
     assert rows(streamed) == rows(batch)
 
 
-def test_restart_after_stop_equals_uninterrupted_run(spark, sf0001):
-    first = tempfile.mkdtemp(prefix="run-")
-    stopped = incremental.restartable_profile(spark, sf0001, first, batches_per_step=3, stop_after_steps=2)
-    resumed = incremental.restartable_profile(spark, sf0001, first, batches_per_step=5)
-    again = incremental.restartable_profile(spark, sf0001, first, batches_per_step=5)
-    once = incremental.restartable_profile(spark, sf0001, tempfile.mkdtemp(prefix="run-"))
-    running = incremental.incremental_people_profile(spark, sf0001).orderBy(F.desc("batch_id")).drop("batch_id")
-    assert rows(stopped)[0][1] < rows(once)[0][1]
-    assert rows(resumed) == rows(once) == rows(again) == [tuple(running.collect()[0])]
+def test_restart_after_any_batch_equals_uninterrupted_run(spark, tmp_path):
+    """Stopped after each batch in turn; before the last start one more file lands in an old batch."""
+    data = people_rows(5, 240)
+    files = [(i, i % 4 + 1) for i in sorted({r[1] for r in data})]
+    late = files[0]
+
+    def land(folder, held):
+        kept = [r for r in data if r[1] in {f for f, _ in held}]
+        spark.createDataFrame(kept, SCHEMA).write.parquet(f"{folder}/person_records.parquet")
+        spark.createDataFrame(held, "file_id long, batch_id long").write.parquet(f"{folder}/source_files.parquet")
+        return folder
+
+    before, after, state = land(f"{tmp_path}/before", files[1:]), land(f"{tmp_path}/after", files), f"{tmp_path}/state"
+    counts = [incremental.restartable_profile(spark, before, state, 1, stop_after_steps=1).first()["name_total_count"] for _ in range(2)]
+    incremental.restartable_profile(spark, before, state, 1)
+    steps = spark.read.parquet(f"{state}/commits")
+    n_batches = len({b for _, b in files[1:]})
+    assert counts[0] < counts[1] and steps.count() == steps.select("last_batch").distinct().count() == n_batches
+    resumed = incremental.restartable_profile(spark, after, state, 1)
+    again = incremental.restartable_profile(spark, after, state, 1)
+    running = incremental.incremental_people_profile(spark, after).orderBy(F.desc("batch_id")).drop("batch_id")
+    assert rows(resumed) == rows(again) == [tuple(running.collect()[0])]
+    last = spark.read.parquet(f"{state}/commits").where("pass = 1").collect()
+    assert [r["last_batch"] for r in last] == [late[1]]
+
+
+def test_only_small_batches_share_a_step():
+    assert incremental.steps_of([(1, 5), (2, 50), (4, 3), (5, 4), (7, 1)], 10) == [(1, 2), (4, 7)]
+    assert incremental.steps_of([(1, 5), (2, 50)], 1) == [(1, 1), (2, 2)]
+    assert incremental.steps_of([], 1) == []
 
 
 def test_upsert_by_path_does_not_depend_on_merge_order(spark):
