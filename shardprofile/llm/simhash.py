@@ -133,9 +133,9 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     It is the one of smallest ``key``; documents without key come last.  Of rows
     equal in key and text one stays.
     """
-    content = F.struct(F.xxhash64(key, text).alias("h1"), F.xxhash64(F.lit(1), key, text).alias("h2"))
-    rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), content.alias("content"))
+    content = {"_h1": F.xxhash64(key, text), "_h2": F.xxhash64(F.lit(1), key, text)}
+    rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), *(h.alias(name) for name, h in content.items()))
     _, named = _grouped(docs.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", 3)
-    firsts = named.select(F.col("component_id.content").alias("_content")).distinct()
-    kept = docs.withColumn("_content", content).join(firsts, "_content", "left_semi").dropDuplicates(["_content"])
+    firsts = named.select("component_id._h1", "component_id._h2").distinct()
+    kept = docs.withColumns(content).join(firsts, list(content), "left_semi").dropDuplicates(list(content))
     return kept.select(*(f"`{c}`" for c in docs.columns))
