@@ -81,7 +81,11 @@ def _within_chain_budgets(difference: str) -> Column:
 
 
 def close_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the distinct ``simhash`` values that differ in one to ``MAX_BITS`` bits."""
+    """Pairs (a, b) of the distinct ``simhash`` values that differ in one to ``MAX_BITS`` bits.
+
+    Every value has 24 keys, far more than Spark expects from the size of its
+    table, so the join is told to shuffle them and not to gather them in the driver.
+    """
     keys = (
         distinct.select("simhash", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("start"))
         .withColumn("ring", F.expr(_turned("simhash")))
@@ -92,7 +96,7 @@ def close_pairs(distinct: DataFrame) -> DataFrame:
     )
     left, right = (keys.withColumnsRenamed({"simhash": s, "ring": f"ring_{s}"}) for s in ("a", "b"))
     return (
-        left.join(right, "key")
+        left.join(right.hint("merge"), "key")
         .where(F.col("a") < F.col("b"))
         .where(_within_chain_budgets("(ring_a ^ ring_b)"))
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
@@ -109,7 +113,7 @@ def _grouped(docs: DataFrame, key: str, text: str, words_per_shingle: int) -> tu
     )
     classes = prints.groupBy("simhash").agg(F.min(key).alias("first"))
     joined = components(close_pairs(classes.select("simhash")))
-    roots = classes.join(joined.withColumnRenamed("node", "simhash"), "simhash", "left").select(
+    roots = classes.join(joined.withColumnRenamed("node", "simhash").hint("merge"), "simhash", "left").select(
         "simhash", "first", F.coalesce("component", "simhash").alias("component")
     )
     named = with_smallest(roots, "component", F.col("simhash"), F.col("first"), "component_id")
@@ -124,7 +128,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     so form one group.  Rows of equal key are kept, each in the group of its text.
     """
     prints, named = _grouped(docs, key, text, words_per_shingle)
-    return prints.join(named, "simhash").select(key, "simhash", "component_id")
+    return prints.join(named.hint("merge"), "simhash").select(key, "simhash", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,5 +141,5 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
     rank = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), *(h.alias(name) for name, h in content.items()))
     _, named = _grouped(docs.select(rank.alias("rank"), F.col(text).alias("text")), "rank", "text", 3)
     firsts = named.select("component_id._h1", "component_id._h2").distinct()
-    kept = docs.withColumns(content).join(firsts, list(content), "left_semi").dropDuplicates(list(content))
+    kept = docs.withColumns(content).join(firsts.hint("merge"), list(content), "left_semi").dropDuplicates(list(content))
     return kept.select(*(f"`{c}`" for c in docs.columns))

@@ -211,3 +211,10 @@ def test_smallest_value_of_groups_larger_than_their_parts(spark):
     got = with_smallest(spark.createDataFrame(rows, "g string, i long, v long"), "g", F.col("i"), F.col("v"), "least")
     least = {"big": min(v for g, _, v in rows if g == "big"), "one": 8, "two": 3}
     assert sorted(tuple(r) for r in got.select("g", "i", "least").collect()) == sorted((g, i, least[g]) for g, i, _ in rows if g)
+
+
+def test_near_duplicate_search_gathers_no_fingerprints_in_the_driver(spark):
+    docs = table(spark, ODD)
+    prints = simhash.fingerprints(docs).select("simhash").distinct()
+    for result in (simhash.close_pairs(prints), simhash.first_of_each_group(docs)):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
