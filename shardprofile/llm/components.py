@@ -18,7 +18,8 @@ def components(links: DataFrame) -> DataFrame:
     is as good as random, so a constant part of the nodes goes each turn even
     along a chain.  The turns' steps are then joined back to front.  Steps and
     remaining links are written to the session's checkpoint folder each turn,
-    which keeps plans short and survives lost executors.
+    which keeps plans short and survives lost executors.  Both grow with the links,
+    so their joins shuffle them and never gather them in the driver.
     """
     spark = links.sparkSession
 
@@ -36,8 +37,8 @@ def components(links: DataFrame) -> DataFrame:
         )
         steps.append(step)
         links = written(
-            links.join(step.withColumnsRenamed({"node": "a", "component": "a2"}), "a")
-            .join(step.withColumnsRenamed({"node": "b", "component": "b2"}), "b")
+            links.join(step.withColumnsRenamed({"node": "a", "component": "a2"}).hint("merge"), "a")
+            .join(step.withColumnsRenamed({"node": "b", "component": "b2"}).hint("merge"), "b")
             .where("a2 <> b2")
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()
@@ -48,7 +49,7 @@ def components(links: DataFrame) -> DataFrame:
     while steps:
         later = result.select(F.col("node").alias("component"), F.col("component").alias("last"))
         result = (
-            steps.pop().join(later, "component", "left")
+            steps.pop().join(later.hint("merge"), "component", "left")
             .select("node", F.coalesce("last", "component").alias("component"))
         )
     result = written(result.select("node.id", "component"))

@@ -18,4 +18,5 @@ def with_smallest(rows: DataFrame, group: str, spread: Column, value: Column, na
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(PARTS)))
     parts = dealt.groupBy(group, "_part").agg(F.min(value).alias(name))
     whole = parts.groupBy(group).agg(F.min(name).alias(name), F.collect_list("_part").alias("_parts"))
-    return dealt.join(whole.select(group, name, F.explode("_parts").alias("_part")), [group, "_part"]).drop("_part")
+    smallest = whole.select(group, name, F.explode("_parts").alias("_part"))
+    return dealt.join(smallest.hint("merge"), [group, "_part"]).drop("_part")  # as many groups as rows, at worst

@@ -218,3 +218,8 @@ def test_near_duplicate_search_gathers_no_fingerprints_in_the_driver(spark):
     prints = simhash.fingerprints(docs).select("simhash").distinct()
     for result in (simhash.close_pairs(prints), simhash.first_of_each_group(docs)):
         assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_components_gather_no_links_in_the_driver(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")
+    assert "Broadcast" not in components(links)._jdf.queryExecution().executedPlan().toString()
