@@ -7,9 +7,11 @@ Python code per row: everything stays in Spark's own operators.
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from shardprofile.operators.partials import finish_partials, partial_profiles
 from shardprofile.plans import approx, csv_jobs, data_dictionary, datasets, deliveries, landing, people
 
 # Jobs that write tables or run streams execute when called; their plans are
@@ -96,3 +98,21 @@ def test_rows_are_scanned_once(spark, sf0001, job, table):
     final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [line for line in final.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
     assert len(scans) == 1
+
+
+def aggregates(df):
+    """(keys, functions) of every aggregation in the physical plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[(.*)\]", plan)
+
+
+@pytest.mark.parametrize("job", [people.people_profile_by_batch, people.daily_landing_profile])
+def test_merged_profiles_hold_no_numbers_beside_distinct_values(spark, sf0001, job):
+    found = aggregates(job(spark, sf0001))
+    assert found and not any("value#" in keys and "age__n" in functions for keys, functions in found)
+
+
+def test_profiles_of_single_files_hold_no_numbers_beside_distinct_values(spark, sf0001):
+    parts = partial_profiles(people.person_records(spark, sf0001), "file_id", people.STRINGS, people.NUMERICS)
+    found = aggregates(finish_partials(parts))
+    assert found and not any("value#" in keys and "age__n" in functions for keys, functions in found)
