@@ -116,3 +116,8 @@ def test_profiles_of_single_files_hold_no_numbers_beside_distinct_values(spark,
     parts = partial_profiles(people.person_records(spark, sf0001), "file_id", people.STRINGS, people.NUMERICS)
     found = aggregates(finish_partials(parts))
     assert found and not any("value#" in keys and "age__n" in functions for keys, functions in found)
+
+
+def test_the_text_of_a_profile_is_gathered_once(spark, sf0001):
+    found = aggregates(people.people_profile_text(spark, sf0001))
+    assert found and not any("merge_collect_list(piece" in functions for _, functions in found)
