@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardprofile.operators.aggregates import finish_numeric, merge_numeric_state
-from shardprofile.operators.partials import PartialProfiles, merge_profiles, partial_profiles
+from shardprofile.operators.partials import PartialProfiles, fold_partials, merge_profiles, partial_profiles, regroup
 from shardprofile.sources.storage import (
     append_commit,
     committed_rows,
@@ -42,8 +42,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jvm_path).isDirectory()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``, a few files per micro-batch.
+def table_stream(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Stream the Parquet files of table ``name`` in ``folder``, about ``bytes_per_batch`` per micro-batch.
+
+    Every micro-batch costs a commit and a look at the state kept so far, whatever
+    it holds, so its size is set in bytes: many small files share one.
 
     A table stored as a folder of part files is streamed as that folder; a
     table stored as one file is streamed from its parent folder, filtered to
@@ -51,7 +54,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -78,9 +81,16 @@ def write_partials(
     strings: Sequence[str],
     numerics: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    mapping: DataFrame | None = None,
+    mapping_key: str = "file_id",
 ) -> StreamingQuery:
     """Start a query folding each micro-batch into per-epoch partial profiles.
 
+    With a ``mapping`` the rows carry ``mapping_key`` and the mapping gives their
+    group keys.  Rows are profiled by ``mapping_key`` first and only these partial
+    profiles meet the mapping, which is shuffled to them: broadcast, it would pass
+    through the driver with every micro-batch.
+
     Each attempt at an epoch writes to a folder of its own and then commits
     (epoch, folder); a retried epoch adds another complete copy rather than
     rewriting the first, and readers take exactly one committed copy per
@@ -91,7 +101,9 @@ def write_partials(
     def fold(batch: DataFrame, epoch: int) -> None:
         rows = prepare(batch) if prepare else batch
         shard = rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
-        parts = partial_profiles(shard, ["epoch", *keys], strings, numerics)
+        parts = partial_profiles(shard, ["epoch", *(keys if mapping is None else [mapping_key])], strings, numerics)
+        if mapping is not None:
+            parts = fold_partials(regroup(parts, mapping.hint("merge"), mapping_key, keys), ["epoch", *keys])
         path = new_folder(f"{state_dir}/epochs")
         parts.states.write.parquet(f"{path}/states")
         if parts.values is not None:

@@ -290,3 +290,19 @@ def test_stream_recovers_from_a_failed_batch_and_counts_a_retried_epoch_once(spa
     epoch = spark.read.parquet(f"{folder}/state/commits").where(f"path = '{first}'").collect()[0]["epoch"]
     append_commit(spark, f"{folder}/state/commits", [(epoch, copy)], "epoch bigint, path string")
     assert rows(read_profile(spark, f"{folder}/state", [], ["name"], ["age", "salary"])) == rows(batch)
+
+
+def test_a_streamed_table_is_taken_by_size_and_not_file_by_file(spark, sf0001):
+    from shardprofile.streaming.profiles import committed_epochs, table_stream
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    records = spark.read.parquet(f"{sf0001}/person_records.parquet")
+    records.repartition(3).write.parquet(f"{folder}/person_records.parquet")
+    for options, epochs in (({}, 1), ({"bytes_per_batch": 1}, 3)):
+        state = tempfile.mkdtemp(prefix="run-")
+        stream = table_stream(spark, folder, "person_records", **options)
+        run_to_end(write_partials(stream, f"{state}/state", f"{state}/cp", [], ["name"], ["age", "salary"]))
+        assert len(committed_epochs(spark, f"{state}/state")) == epochs
+        assert rows(read_profile(spark, f"{state}/state", [], ["name"], ["age", "salary"])) == rows(
+            profile(records, ["name"], ["age", "salary"])
+        )
