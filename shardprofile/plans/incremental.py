@@ -156,6 +156,11 @@ def stage_new_files(spark: SparkSession, folder: str, state_dir: str) -> list[tu
     return passes
 
 
+# A step takes at least so many rows, and a pass at most about so many steps.
+ROWS_PER_STEP = 100_000
+STEPS_PER_PASS = 64
+
+
 def steps_of(batches: list[tuple[int, int]], rows_per_step: int) -> list[tuple[int, int]]:
     """(first, last) batch of each step, for (batch, rows) in batch order.
 
@@ -175,14 +180,16 @@ def restartable_profile(
     spark: SparkSession,
     folder: str,
     state_dir: str,
-    rows_per_step: int = 100_000,
+    rows_per_step: int | None = None,
     stop_after_steps: int | None = None,
 ) -> DataFrame:
     """Profile person records batch by batch with durable progress.
 
     Each landing batch is profiled and committed in batch_id order; only batches so
     small that a commit would take longer than their rows share one, up to
-    ``rows_per_step`` rows (1: every batch commits on its own).  A step writes its
+    ``rows_per_step`` rows (1: every batch commits on its own).  By default that is
+    ``ROWS_PER_STEP`` or, if larger, a ``STEPS_PER_PASS``-th of the rows of a pass, so
+    commits do not grow in number with the input and a stop loses a small part of it.  A step writes its
     partial profile to a folder of its own, then commits a row naming its last
     batch and that folder.  A restarted run resumes after the last commit, so no
     file counts twice and none is skipped, files that landed since included
@@ -198,7 +205,8 @@ def restartable_profile(
     taken = 0
     for number, path in passes:
         sizes = spark.read.parquet(f"{path}/files").groupBy("batch_id").agg(F.sum("n_rows")).orderBy("batch_id").collect()
-        for first, last in steps_of([(b, n) for b, n in sizes if number not in done or b > done[number]], rows_per_step):
+        size = rows_per_step or max(ROWS_PER_STEP, sum(n for _, n in sizes) // STEPS_PER_PASS)
+        for first, last in steps_of([(b, n) for b, n in sizes if number not in done or b > done[number]], size):
             if taken == stop_after_steps:
                 return _final_profile(spark, state_dir, False, person_records(spark, folder))
             in_blocks = F.col("batch_block").between(first // BATCHES_PER_BLOCK, last // BATCHES_PER_BLOCK)

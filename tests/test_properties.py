@@ -306,3 +306,12 @@ def test_a_streamed_table_is_taken_by_size_and_not_file_by_file(spark, sf0001):
         assert rows(read_profile(spark, f"{state}/state", [], ["name"], ["age", "salary"])) == rows(
             profile(records, ["name"], ["age", "salary"])
         )
+
+
+def test_a_restartable_profile_of_many_rows_takes_a_bounded_number_of_steps(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_STEP", 1)
+    monkeypatch.setattr(incremental, "STEPS_PER_PASS", 3)
+    state = tempfile.mkdtemp(prefix="run-")
+    got = incremental.restartable_profile(spark, sf0001, state)
+    assert 1 < spark.read.parquet(f"{state}/commits").count() <= 4
+    assert rows(got) == rows(incremental.restartable_profile(spark, sf0001, tempfile.mkdtemp(prefix="run-"), rows_per_step=10**9))
