@@ -10,9 +10,11 @@ consumed.  The current profile is the
 merge of all epochs' partials, which equals the profile of all rows however
 they were split into micro-batches.
 
-Stateless jobs (scans, quarantines) use Spark's own streaming
-de-duplication, so a row captured twice counts once even when its copies
-arrive in different micro-batches.
+Scans append their rows as they arrive, and readers of the landed table drop
+repeated captures; a stream that did so would keep every key it has ever seen
+in memory.  Quarantines, whose rows are few, use Spark's own streaming
+de-duplication.  Either way a row captured twice counts once even when its
+copies arrive in different micro-batches.
 """
 
 from __future__ import annotations

@@ -315,3 +315,30 @@ def test_a_restartable_profile_of_many_rows_takes_a_bounded_number_of_steps(spar
     got = incremental.restartable_profile(spark, sf0001, state)
     assert 1 < spark.read.parquet(f"{state}/commits").count() <= 4
     assert rows(got) == rows(incremental.restartable_profile(spark, sf0001, tempfile.mkdtemp(prefix="run-"), rows_per_step=10**9))
+
+
+def test_landing_streams_drop_repeats_without_keeping_every_key(spark, tmp_path, monkeypatch):
+    from functools import partial
+
+    from shardprofile.plans import datasets, streams
+
+    def land(name, columns, *parts):
+        for part in parts:
+            spark.createDataFrame(part, columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}.parquet")
+
+    land("csv_lines", "file_id long, line_no long, line string",
+         [(1, 1, "Name,age,salary"), (1, 2, "Ada,1,2")], [(1, 2, "Ada,1,2"), (1, 3, "Bo,3,4\r")])
+    land("field_cells", "file_id long, line_no long, column_name string, raw_value string",
+         [(2, 2, "City", "Oslo"), (2, 2, "temp", "1"), (2, 3, "city", None)], [(2, 2, "City", "Oslo"), (2, 3, "temp", "2.5")])
+    land("person_records", SCHEMA, [(1, 3, 2, "Ada", "1", "2")])
+    land("source_files", "file_id long, dataset_id long", [(1, 1), (2, 2), (3, 1)])
+    land("datasets", "dataset_id long, string_columns array<string>, numeric_columns array<string>", [(1, ["name"], []), (2, ["city"], ["temp"])])
+    monkeypatch.setattr(streams, "fresh_path", lambda _, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(streams, "table_stream", partial(streams.table_stream, bytes_per_batch=1))
+    assert rows(streams.stream_csv_scan(spark, f"{tmp_path}/in")) == [(1, 2, "Ada", "1", "2"), (1, 3, "Bo", "3", "4")]
+    profiles = streams.stream_dataset_column_profiles(spark, f"{tmp_path}/in").orderBy("kind").collect()
+    assert profiles == datasets.dataset_column_profiles(spark, f"{tmp_path}/in").orderBy("kind").collect()
+    assert [(r["column_name"], r["total_count"], r["unique_count"], r["sum"]) for r in profiles] == [("temp", 2, None, 3.5), ("city", 2, 2, None)]
+    for job in ("stream-csv-scan", "stream-dataset-columns"):
+        checkpoint = tmp_path / job / "checkpoint"
+        assert len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()]) == 2 and not (checkpoint / "state").exists()
