@@ -1,4 +1,4 @@
-"""Exact nearest vectors by cosine among sparse vectors, with a block-max inverted index."""
+"""Exact nearest vectors by cosine among sparse vectors, with an inverted index."""
 
 from __future__ import annotations
 
@@ -6,17 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 64  # vectors per block of the index
-SLACK = 1e-5  # more than single precision can lose in a cosine
+DENSE = 32  # a term that one vector in so many has is kept as a full row
+QUERIES = 64  # queries whose frequent terms are multiplied at a time
+ROUNDING = 2.0**-23  # twice what single precision loses in a step of a sum that is 1 at most
 
 
 class CosineIndex:
     """Index of sparse unit vectors, given end to end: their terms in order, weights and sizes.
 
-    Postings list each term's vectors; block maxima tell the largest weight that
-    a term has in each block of neighbouring vectors.  A query adds up its terms
-    from the one that can matter most.  It stops once the terms left over cannot
-    lift any but a few vectors to the nearest ones, and computes those exactly.
+    Postings list each term's vectors.  The few terms that many vectors have make up
+    most of them and are kept as full rows instead, which a query adds up without
+    looking up places.  These sums are in single precision; they leave the nearest
+    vectors and any that rounding could hide among them, which are computed exactly.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
@@ -26,41 +27,34 @@ class CosineIndex:
         rows = np.repeat(np.arange(self.size), sizes)
         order = np.argsort(self.terms, kind="stable")
         self.rows, self.weights = rows[order], self.values[order]
-        sorted_terms, blocks = self.terms[order], self.rows // BLOCK
-        self.bounds = np.searchsorted(sorted_terms, np.arange(n_terms + 1))
-        firsts = np.flatnonzero(np.concatenate([[True], (np.diff(sorted_terms) != 0) | (np.diff(blocks) != 0)])) if len(order) else order
-        self.blocks = blocks[firsts]
-        self.block_max = np.maximum.reduceat(self.weights, firsts) if len(order) else self.weights
-        self.block_bounds = np.searchsorted(firsts, self.bounds)
-        self.term_max = np.zeros(n_terms, np.float32)
-        np.maximum.at(self.term_max, sorted_terms, self.weights)
+        self.bounds = np.searchsorted(self.terms[order], np.arange(n_terms + 1))
+        frequent = np.flatnonzero(np.diff(self.bounds) * DENSE > self.size)
+        self.dense_row = np.full(n_terms, -1, np.int32)
+        self.dense_row[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), self.size), np.float32)
+        places = self.dense_row[self.terms]
+        self.dense[places[places >= 0], rows[places >= 0]] = self.values[places >= 0]
 
-    def _sums(self, terms, weights, bounds, places, values, size: int) -> np.ndarray:
-        """Per place the sum of ``weights`` times the values that the terms have there."""
-        starts = bounds[terms]
-        sizes = bounds[terms + 1] - starts
+    def _sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Per vector the sum of ``weights`` times its own weights of the terms."""
+        starts = self.bounds[terms]
+        sizes = self.bounds[terms + 1] - starts
         at = _ranges(starts, sizes)
-        return np.bincount(places[at], np.repeat(weights, sizes) * values[at], minlength=size)
+        return np.bincount(self.rows[at], np.repeat(weights, sizes) * self.weights[at], minlength=self.size)
 
-    def _candidates(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        """Rows that may be among the ``k`` nearest."""
-        order = np.argsort(-weights * self.term_max[terms], kind="stable")
-        terms, weights = terms[order], weights[order]
-        scores, done, step = np.zeros(self.size), 0, 8
-        while True:
-            part = slice(done, done + step)
-            scores += self._sums(terms[part], weights[part], self.bounds, self.rows, self.weights, self.size)
-            done, step = done + step, step * 16
-            least = np.partition(scores, -k)[-k] - SLACK if self.size > k else 0.0
-            if done >= len(terms):
-                return np.flatnonzero((scores >= least) & (scores > 0))
-            if least <= 0:
-                continue
-            n_blocks = -(-self.size // BLOCK)
-            more = self._sums(terms[done:], weights[done:], self.block_bounds, self.blocks, self.block_max, n_blocks)
-            able = np.flatnonzero(scores + np.repeat(more, BLOCK)[: self.size] >= least)
-            if len(able) <= 4 * k:
-                return able
+    def _scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each query its cosine with every vector, as exact as single precision is."""
+        for start in range(0, len(queries), QUERIES):
+            some = queries[start : start + QUERIES]
+            frequent = np.zeros((len(some), len(self.dense)), np.float32)
+            rare = []
+            for row, (terms, weights) in zip(frequent, some):
+                places = self.dense_row[terms]
+                full = places >= 0
+                row[places[full]] = weights[full]
+                rare.append((terms[~full], weights[~full]))
+            for scores, few in zip(frequent @ self.dense, rare):
+                yield scores + self._sums(*few)
 
     def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the ``k`` nearest vectors that share a term, nearest first, and their cosines.
@@ -68,8 +62,9 @@ class CosineIndex:
         Vectors equally near come in order of their number.
         """
         query = np.zeros(self.n_terms)
-        for terms, weights in queries:
-            rows = self._candidates(terms, weights, k)
+        for (terms, weights), scores in zip(queries, self._scores(queries)):
+            least = np.partition(scores, -k)[-k] - ROUNDING * (len(terms) + 2) if self.size > k else 0.0
+            rows = np.flatnonzero((scores >= least) & (scores > 0))
             query[terms] = weights
             starts, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
             at = _ranges(starts, sizes)

@@ -10,6 +10,7 @@ examples themselves, each scored without its own label.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,12 +22,28 @@ from pyspark.sql import functions as F
 from shardprofile.llm.batches import ROWS, text_blocks, with_columns
 from shardprofile.llm.cosine_index import CosineIndex
 
-WORD = re.compile(r"[^\W\d_]+")
+LETTER = re.compile(r"[^\W\d_]")
 BEGINNINGS = (4, 6)
 MOST_WORDS = 200_000  # words whose terms a task remembers
 EVIDENCE = pa.list_(pa.struct([("key", pa.int64()), ("cosine", pa.float64()), ("toxic_share", pa.float64())]))
 
 
+class _Gaps(dict):
+    """Translation of characters that leaves letters and turns all others into spaces."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = found = code if LETTER.match(chr(code)) else 32
+        return found
+
+
+GAPS = _Gaps()
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    return text.lower().translate(GAPS).split()
+
+
 def word_terms(word: str) -> list[str]:
     """The word and its beginnings, which end in ``*``."""
     return [word, *(word[:k] + "*" for k in BEGINNINGS if len(word) > k)]
@@ -36,7 +53,7 @@ def _terms_of_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Every term of the texts, repeats within a block removed."""
     for batch in batches:
         for texts in text_blocks(batch):
-            words = {w for text in texts for w in WORD.findall(text.lower())}
+            words = {w for text in texts for w in words_of(text)}
             yield pa.RecordBatch.from_pydict({"term": pa.array({t for w in words for t in word_terms(w)}, pa.string())})
 
 
@@ -49,26 +66,25 @@ class _TermNumbers(dict):
         self.size = len(numbers)
         self.beginnings = {term[:-1]: i for term, i in numbers.items() if term[-1] == "*"}
         self.words = {term: i for term, i in numbers.items() if term[-1] != "*"}
-        self.table = np.full((MOST_WORDS, 1 + len(BEGINNINGS)), -1, np.int32)
+        self.table = array("i")
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
-        if row >= len(self.table):  # one block may hold more words than are remembered
-            self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
-        whole, beginning, length = self.words.get(word, -1), self.beginnings.get, len(word)
-        found = [beginning(word[:k], -1) if length > k else -1 for k in BEGINNINGS]
-        if whole >= 0 or max(found) >= 0:
-            self.table[row] = whole, *found
+        beginning, length = self.beginnings.get, len(word)
+        self.table.append(self.words.get(word, -1))
+        for k in BEGINNINGS:
+            self.table.append(beginning(word[:k], -1) if length > k else -1)
         return row
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, term, count) of the known terms of each text, in order of text and term."""
         if len(self) > MOST_WORDS:
             self.clear()
-            self.table = np.full((MOST_WORDS, 1 + len(BEGINNINGS)), -1, np.int32)
-        words = [np.fromiter(map(self.__getitem__, found), np.int32, len(found)) for found in (WORD.findall(t.lower()) for t in texts)]
+            self.table = array("i")
+        words = [np.fromiter(map(self.__getitem__, found), np.int32, len(found)) for found in map(words_of, texts)]
         rows = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-        terms = self.table[np.concatenate([*words, np.empty(0, np.int32)])]
+        table = np.array(self.table, np.int32).reshape(-1, 1 + len(BEGINNINGS))
+        terms = table[np.concatenate([*words, np.empty(0, np.int32)])]
         known = terms >= 0
         width = max(1, self.size)
         entries, counts = np.unique((rows[:, None] * width + terms)[known], return_counts=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from shardprofile.llm import toxicity
@@ -24,7 +26,26 @@ def test_skipping_loses_no_neighbour():
     for query, (rows, cosines) in zip(queries, index.nearest([(np.flatnonzero(q), q[q > 0]) for q in queries], 15), strict=True):
         want = np.sort(dense @ query)[::-1][:15]
         assert np.allclose(cosines, want[want > 0], atol=1e-6) and np.allclose((dense @ query)[rows], cosines, atol=1e-6)
-    assert sum(taken) < 1.9 * sum((q > 0).sum() for q in queries)  # block maxima end some searches early
+    assert sum(taken) < 1.9 * sum((q > 0).sum() for q in queries)  # most terms need no look-up of places
+
+
+def test_frequent_terms_are_added_up_without_their_postings():
+    rng = np.random.default_rng(7)
+    dense = rng.random((500, 40)) * (rng.random((500, 40)) < 0.3)
+    dense = dense[dense.any(axis=1)]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = CosineIndex(np.nonzero(dense)[1], dense[dense > 0], (dense > 0).sum(axis=1), 40)
+    looked_up = []
+    sums = index._sums
+    index._sums = lambda terms, *rest: looked_up.extend(terms) or sums(terms, *rest)
+    for query, (_, cosines) in zip(dense[:9], index.nearest([(np.flatnonzero(q), q[q > 0]) for q in dense[:9]], 5), strict=True):
+        assert np.allclose(cosines, np.sort(dense @ query)[::-1][:5], atol=1e-6)
+    assert looked_up == []
+
+
+def test_words_are_runs_of_letters_in_any_script():
+    text = "Ab1c_\u00c9t\u00e9 x\u00b2 \u0130z\u00a0\u4f60\u597d-\u0663\u0905\u0902 \u01c5"
+    assert toxicity.words_of(text) == re.findall(r"[^\W\d_]+", text.lower())
 
 
 def test_scores_without_any_label(spark):
