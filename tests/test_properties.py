@@ -342,3 +342,22 @@ def test_landing_streams_drop_repeats_without_keeping_every_key(spark, tmp_path,
     for job in ("stream-csv-scan", "stream-dataset-columns"):
         checkpoint = tmp_path / job / "checkpoint"
         assert len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()]) == 2 and not (checkpoint / "state").exists()
+
+
+def test_a_stream_joined_to_the_manifest_never_broadcasts_it(spark, tmp_path, monkeypatch):
+    from functools import partial
+
+    from shardprofile.plans import people, streams
+
+    for part in (people_rows(7, 40), people_rows(8, 40)):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/person_records.parquet")
+    files = spark.createDataFrame([(i, 86_400 * (i // 2)) for i in range(1, 6)], "file_id long, second long")  # file 6 is not listed
+    files.select("file_id", F.timestamp_seconds("second").alias("landed_at")).write.parquet(f"{tmp_path}/source_files.parquet")
+    expected = rows(people.daily_landing_profile(spark, str(tmp_path)))
+    assert len(expected) == 3
+    monkeypatch.setattr(streams, "table_stream", partial(streams.table_stream, bytes_per_batch=1))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert rows(streams.stream_daily_landing_profile(spark, str(tmp_path))) == expected
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
